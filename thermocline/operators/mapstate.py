@@ -22,22 +22,49 @@ def normalized_op(op: Column) -> Column:
     return F.lower(F.regexp_replace(op, r"^\s+|\s+$", ""))
 
 
+def map_registers(ops: DataFrame, key: str = "sensor", seq: str = "op_seq",
+                  op: str = "op", entry_key: str = "entry_key",
+                  entry_value: str = "entry_value") -> DataFrame:
+    """Last-writer-wins registers of a key's map, one aggregation for batch
+    and stream alike.
+
+    Rows: (key, _is_clear, entry_key, _last struct<kind, value>, _last_seq).
+    Put/remove rows with an entry name form one register per entry; clear
+    rows form one register per key (entry_key null) holding the last clear.
+    Everything else (get, unknown operations, null names) is ignored.
+    """
+    kind = normalized_op(F.col(op))
+    relevant = ops.where((kind == CLEAR) | (kind.isin(PUT, REMOVE) & F.col(entry_key).isNotNull()))
+    is_clear = kind == CLEAR
+    return (relevant
+            .select(key, is_clear.alias("_is_clear"),
+                    F.when(~is_clear, F.col(entry_key)).alias(entry_key),
+                    F.struct(kind.alias("kind"), F.col(entry_value).alias("value")).alias("_op"),
+                    F.col(seq).alias("_seq"))
+            .groupBy(key, "_is_clear", entry_key)
+            .agg(F.max_by("_op", "_seq").alias("_last"), F.max("_seq").alias("_last_seq")))
+
+
+def maps_from_registers(registers: DataFrame, key: str = "sensor",
+                        entry_key: str = "entry_key",
+                        entry_value: str = "entry_value") -> DataFrame:
+    """Entries present: the entry's last write is a put after the key's last
+    clear."""
+    clears = (registers.where(F.col("_is_clear"))
+              .select(key, F.col("_last_seq").alias("_last_clear")))
+    entries = registers.where(~F.col("_is_clear"))
+    joined = entries.join(clears, on=key, how="left")
+    present = (F.col("_last.kind") == PUT) & (
+        F.col("_last_clear").isNull() | (F.col("_last_seq") > F.col("_last_clear")))
+    return joined.where(present).select(key, entry_key,
+                                        F.col("_last.value").alias(entry_value))
+
+
 def final_maps(ops: DataFrame, key: str = "sensor", seq: str = "op_seq",
                op: str = "op", entry_key: str = "entry_key",
                entry_value: str = "entry_value") -> DataFrame:
     """One row per entry present after all operations: key, entry_key,
     entry_value (a put of null stores null).  get, unknown operations and
     put/remove without an entry name change nothing."""
-    kind = normalized_op(F.col(op))
-    clears = (ops.where(kind == CLEAR)
-              .groupBy(key).agg(F.max(seq).alias("_last_clear")))
-    writes = (ops.where(kind.isin(PUT, REMOVE) & F.col(entry_key).isNotNull())
-              .groupBy(key, entry_key)
-              .agg(F.max_by(F.struct(kind.alias("kind"), F.col(entry_value).alias("value")),
-                            F.col(seq)).alias("_last"),
-                   F.max(seq).alias("_last_seq")))
-    joined = writes.join(clears, on=key, how="left")
-    present = (F.col("_last.kind") == PUT) & (
-        F.col("_last_clear").isNull() | (F.col("_last_seq") > F.col("_last_clear")))
-    return joined.where(present).select(key, entry_key,
-                                        F.col("_last.value").alias(entry_value))
+    registers = map_registers(ops, key, seq, op, entry_key, entry_value)
+    return maps_from_registers(registers, key, entry_key, entry_value)

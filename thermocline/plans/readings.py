@@ -21,6 +21,9 @@ from thermocline.operators.udfs import TaskHooks, map_with_task_hooks
 from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
                                               seconds_to_timestamp, window_end_seconds,
                                               with_max_seen)
+from thermocline.session import scratch_folder
+from thermocline.sinks.files import read_headerless_csv, write_headerless_csv
+from thermocline.sources.files import register_reading_csv
 from thermocline.sources.tables import read_table
 
 HIGH_THRESHOLD = 30.0
@@ -365,3 +368,18 @@ def upsert_last_values(target: DataFrame, updates: DataFrame) -> DataFrame:
 def db_last_temperature_upsert(spark: SparkSession, base: str) -> DataFrame:
     target = read_table(spark, base, "sensor_temps")
     return upsert_last_values(target, last_finite_per_id(readings(spark, base), ["line_seq"]))
+
+
+# --- CSV table in, CSV file out --------------------------------------------------
+
+def csv_table_filter_to_csv(spark: SparkSession, base: str, sensor: str = "sensor_6") -> DataFrame:
+    """Register the reading lines as a headerless CSV table, select one
+    sensor's id and temperature with SQL and write headerless CSV whose
+    columns (id, temperature) take the result by position; returns the
+    written files read back."""
+    lines = raw_lines(spark, base, ["value"])
+    register_reading_csv(lines, "sensor_csv")
+    result = spark.sql(f"SELECT id, temp FROM sensor_csv WHERE id = '{sensor}'")
+    out = scratch_folder(spark, "csv_table_filter_to_csv")
+    write_headerless_csv(result, out, ["id", "temperature"])
+    return read_headerless_csv(spark, out, "id string, temperature double")

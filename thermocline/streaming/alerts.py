@@ -1,0 +1,70 @@
+"""Live (wall-clock) rising-temperature alerts on a stream.
+
+State per key: the last value, the pending deadline and when it was armed.
+Rows of a micro-batch share the batch's processing time.  A pending
+deadline is registered as a processing-time timeout, so a sensor that goes
+silent still alerts when its deadline passes.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from thermocline.streaming.stateful import _sorted
+
+SMALLEST_POSITIVE_DOUBLE = 4.9e-324
+OUTPUT_SCHEMA = "id string, armed_at timestamp, alert_at timestamp, interval_s bigint"
+
+
+def _alerts(rows: list[tuple], interval_seconds: int) -> pd.DataFrame:
+    return pd.DataFrame({
+        "id": pd.Series([r[0] for r in rows], dtype="object"),
+        "armed_at": pd.to_datetime([r[1] for r in rows], unit="ms", utc=True),
+        "alert_at": pd.to_datetime([r[2] for r in rows], unit="ms", utc=True),
+        "interval_s": pd.Series([interval_seconds] * len(rows), dtype="int64"),
+    })
+
+
+def rising_alert_live(stream: DataFrame, key: str, order: list[str], value: str,
+                      interval_seconds: int = 10,
+                      initial: float = SMALLEST_POSITIVE_DOUBLE,
+                      timers: bool = True) -> DataFrame:
+    """With ``timers`` a pending deadline fires on its own when it passes
+    (processing-time timeout), which keeps the query scheduling batches; a
+    query that must stop once caught up runs without timers, and a deadline
+    then fires when the sensor's next message arrives after it."""
+    interval_ms = interval_seconds * 1000
+
+    def fn(k, pdfs, state: GroupState):
+        fired: list[tuple] = []
+        last, deadline, armed = state.get if state.exists else (initial, -1, -1)
+        if state.hasTimedOut:
+            if deadline >= 0:
+                fired.append((k[0], armed, deadline))
+            state.update((last, -1, -1))
+            yield _alerts(fired, interval_seconds)
+            return
+        now = state.getCurrentProcessingTimeMs()
+        pdf = _sorted(pdfs, order)
+        for t in (pdf[value].tolist() if not pdf.empty else []):
+            if 0 <= deadline <= now:
+                fired.append((k[0], armed, deadline))
+                deadline = -1
+            comparable = not (math.isnan(t) or math.isnan(last))
+            if comparable and t >= last and deadline < 0:
+                deadline, armed = now + interval_ms, now
+            elif comparable and t < last and deadline >= 0:
+                deadline = -1
+            last = t
+        state.update((float(last), int(deadline), int(armed)))
+        if timers and deadline >= 0:
+            state.setTimeoutDuration(max(1, deadline - now))
+        yield _alerts(fired, interval_seconds)
+
+    return stream.groupBy(key).applyInPandasWithState(
+        fn, OUTPUT_SCHEMA, "last double, deadline long, armed long", "append",
+        GroupStateTimeout.ProcessingTimeTimeout if timers else GroupStateTimeout.NoTimeout)

@@ -1,0 +1,141 @@
+"""Per-key ordered state for streams (``applyInPandasWithState``).
+
+Spark rejects ordered window functions on streams, so the order-dependent
+per-key results (previous value, best value so far, running count) keep a
+few values of state per key.  Within a micro-batch a key's rows are sorted
+by the order columns and processed with vectorised numpy; across
+micro-batches, batch order is arrival order.  A key's rows in one
+micro-batch are bounded by the trigger size (``maxOffsetsPerTrigger`` /
+``maxFilesPerTrigger``), never by the key's whole history.  State is
+checkpointed, so results continue across restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _sorted(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable",
+                                                            ignore_index=True)
+
+
+def restore_nan(value: str) -> Column:
+    """Pandas-to-Arrow conversion turns NaN into null, so stateful outputs
+    carry a ``<value>_is_nan`` flag; this puts the NaN back."""
+    return F.when(F.col(f"{value}_is_nan"), F.lit(float("nan"))).otherwise(F.col(value))
+
+
+def _plain(v):
+    """numpy scalar to the matching Python value for state tuples."""
+    return v.item() if hasattr(v, "item") else v
+
+
+def best_so_far_index(values: np.ndarray, carry: float | None) -> np.ndarray:
+    """Index of the running best value per position (-1 = the carried best).
+
+    Highest value wins, NaN above every number, the earliest row among
+    equals.  ``carry`` is the best value before the batch (None if none).
+    """
+    n = len(values)
+    idx = np.arange(n)
+    if carry is not None and np.isnan(carry):
+        return np.full(n, -1)
+    nan_pos = np.flatnonzero(np.isnan(values))
+    first_nan = nan_pos[0] if len(nan_pos) else n
+    head = values[:first_nan]
+    start = -np.inf if carry is None else carry
+    before = np.concatenate([[start], np.maximum.accumulate(head)[:-1]]) if len(head) else head
+    is_new = head > before
+    if carry is None and len(head):
+        is_new[0] = True
+    best = np.maximum.accumulate(np.where(is_new, idx[:first_nan], -1)) if len(head) else head
+    out = np.full(n, first_nan)
+    out[:first_nan] = best
+    return out
+
+
+def previous_value_stream(stream: DataFrame, key: str, order: list[str], value: str,
+                          out_schema: str, threshold: float) -> DataFrame:
+    """Jump alerts on a stream: rows whose value differs from the key's
+    previous one by at least ``threshold`` (NaN differences never alert).
+    State: the key's last value."""
+    def fn(k, pdfs, state: GroupState):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        vals = pdf[value].to_numpy(dtype="float64")
+        prev = np.empty(len(vals))
+        prev[1:] = vals[:-1]
+        has_prev = np.ones(len(vals), dtype=bool)
+        if state.exists:
+            prev[0] = state.get[0]
+        else:
+            prev[0] = np.nan
+            has_prev[0] = False
+        diff = np.abs(vals - prev)
+        with np.errstate(invalid="ignore"):
+            hit = has_prev & ~np.isnan(diff) & (diff >= threshold)
+        state.update((float(vals[-1]),))
+        res = pdf.loc[hit, [*order, key]].copy()
+        res["previous"] = prev[hit]
+        res["current"] = vals[hit]
+        yield res
+    return stream.groupBy(key).applyInPandasWithState(
+        fn, out_schema, "last double", "append", GroupStateTimeout.NoTimeout)
+
+
+def best_so_far_stream(stream: DataFrame, key: str, order: list[str], value: str,
+                       payload: list[str], out_schema: str, state_schema: str) -> DataFrame:
+    """For every row, the key's best row so far (highest value, NaN first,
+    earliest among equals): the row's order columns and key, then the best
+    row's ``payload`` columns and value.  State: the best row."""
+    def fn(k, pdfs, state: GroupState):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        vals = pdf[value].to_numpy(dtype="float64")
+        carry = state.get if state.exists else None
+        best = best_so_far_index(vals, None if carry is None else carry[-1])
+        res = pdf[[*order, key]].copy()
+        pick = np.maximum(best, 0)
+        for i, col in enumerate(payload):
+            picked = pdf[col].to_numpy()[pick]
+            if carry is not None:
+                picked = np.where(best < 0, carry[i], picked)
+            res[f"best_{col}"] = picked
+        picked_v = vals[pick]
+        if carry is not None:
+            picked_v = np.where(best < 0, carry[-1], picked_v)
+        res[value] = picked_v
+        res[f"{value}_is_nan"] = np.isnan(picked_v)
+        last = res.iloc[-1]
+        state.update(tuple([_plain(last[f"best_{c}"]) for c in payload] + [float(last[value])]))
+        yield res
+    return stream.groupBy(key).applyInPandasWithState(
+        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_stream(stream: DataFrame, key: str, order: list[str], out_schema: str,
+                         columns: list[str], out: str = "n") -> DataFrame:
+    """Running count per key on a stream (1-based).  State: the count."""
+    def fn(k, pdfs, state: GroupState):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        start = state.get[0] if state.exists else 0
+        res = pdf[columns].copy()
+        res[out] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
+        state.update((int(start + len(pdf)),))
+        yield res
+    return stream.groupBy(key).applyInPandasWithState(
+        fn, out_schema, "count long", "append", GroupStateTimeout.NoTimeout)
