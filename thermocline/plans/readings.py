@@ -16,7 +16,8 @@ from thermocline.operators import alerts, rolling, routing, tables, windows
 from thermocline.operators.formatting import reading_message
 from thermocline.operators.parsing import (drop_key_lines, line_fields, line_lengths,
                                            parse_lines, reject_lines, validation_report)
-from thermocline.operators.prefix import DEFAULT_ROWS_PER_BUCKET, Bucketed, plan_buckets
+from thermocline.operators import prefix
+from thermocline.operators.prefix import Bucketed, plan_buckets
 from thermocline.operators.udfs import TaskHooks, map_with_task_hooks
 from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
                                               seconds_to_timestamp, window_end_seconds,
@@ -43,11 +44,11 @@ def readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> Dat
 
 
 def keyed_scan(spark: SparkSession, base: str, df: DataFrame, keys: list[str],
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Bucketed:
+               rows_per_bucket: int | None = None) -> Bucketed:
     """Bucket readings by arrival order for a per-key (or global) scan; the
     bucket plan reads only the raw line_seq column."""
     return plan_buckets(df, keys, ["line_seq"], stats_source=raw_lines(spark, base, ["line_seq"]),
-                        rows_per_bucket=rows_per_bucket)
+                        rows_per_bucket=rows_per_bucket or prefix.DEFAULT_ROWS_PER_BUCKET)
 
 
 # --- parsing and line-level jobs ----------------------------------------------

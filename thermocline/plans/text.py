@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.operators import words
-from thermocline.operators.prefix import DEFAULT_ROWS_PER_BUCKET, plan_buckets
+from thermocline.operators import prefix
+from thermocline.operators.prefix import plan_buckets
 from thermocline.sources.tables import read_table
 
 
@@ -22,12 +23,12 @@ def batch_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rolling_word_count(spark: SparkSession, base: str,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """Running count per word over all tokens in (line_id, pos) order."""
     tokens = words.tokenize(word_lines(spark, base))
     b = plan_buckets(tokens, ["word"], ["line_id", "pos"],
                      stats_source=word_lines(spark, base, ["line_id"]),
-                     rows_per_bucket=rows_per_bucket)
+                     rows_per_bucket=rows_per_bucket or prefix.DEFAULT_ROWS_PER_BUCKET)
     return words.rolling_word_count(b).select("line_id", "pos", "word", "n")
 
 
