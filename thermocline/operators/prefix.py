@@ -9,8 +9,8 @@ the order column (*buckets*) instead:
    range, sized so a bucket holds at most ``rows_per_bucket`` rows overall,
    and hash-partitions the rows by (key, bucket) once.
 2. A small per-(key, bucket) summary (count, max, last value, ...) is
-   aggregated from that same shuffle (the exchange is reused, the input is
-   read and parsed once).
+   aggregated from the same partitioned rows (Spark reuses the exchange when
+   both passes need the same columns).
 3. A window over the summary, ordered by bucket, turns summaries into the
    *carry* each bucket starts from; a hot key has at most one summary row per
    bucket, so this window is small.
@@ -83,6 +83,9 @@ class Bucketed:
         return Window.partitionBy(*self.part).orderBy(*self.order)
 
     def summarize(self, *aggs: Column) -> DataFrame:
+        """Per-(key, bucket) aggregates of the partitioned rows.  When the
+        summary needs the same columns as the main pass, Spark reuses the
+        (key, bucket) exchange and the input is read once."""
         return self.df.groupBy(*self.part).agg(*aggs)
 
     def over_buckets(self) -> Window:

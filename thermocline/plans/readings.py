@@ -43,6 +43,12 @@ def readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> Dat
     return parse_lines(lines, keep=["line_seq", *extra])
 
 
+def _columns(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Readings narrowed to line_seq and ``columns``: a scan's two passes then
+    carry the same columns and share one shuffle."""
+    return readings(spark, base).select("line_seq", *columns)
+
+
 def keyed_scan(spark: SparkSession, base: str, df: DataFrame, keys: list[str],
                rows_per_bucket: int | None = None) -> Bucketed:
     """Bucket readings by arrival order for a per-key (or global) scan; the
@@ -211,33 +217,33 @@ def rolling_reduce_latest_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_running_count(spark: SparkSession, base: str) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    b = keyed_scan(spark, base, readings(spark, base).select("line_seq", "id"), ["id"])
     return rolling.running_count(b, "n").select("line_seq", "id", "n")
 
 
 def operator_state_running_count(spark: SparkSession, base: str) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), [])
+    b = keyed_scan(spark, base, readings(spark, base).select("line_seq"), [])
     return rolling.running_count(b, "n").select("line_seq", "n")
 
 
 def keyed_recent_history(spark: SparkSession, base: str, cap: int = 10) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return rolling.recent_history(b, "temperature", cap).select("line_seq", "id", "history")
 
 
 def temperature_jump_alert(spark: SparkSession, base: str) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return alerts.jump_alerts(b, "id", ["line_seq"], threshold=JUMP_THRESHOLD)
 
 
 def count_window_average(spark: SparkSession, base: str, size: int = 10, slide: int = 2) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return (rolling.sliding_count_average(b, "temperature", size, slide)
             .select("line_seq", "id", "k", "avg_temp"))
 
 
 def retract_changelog_count_avg(spark: SparkSession, base: str) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return rolling.count_avg_changelog(b, "id", "temperature", "line_seq")
 
 
@@ -250,13 +256,13 @@ def _global_max_seen(spark: SparkSession, base: str, df: DataFrame, inclusive: b
 
 def watermark_bounded(spark: SparkSession, base: str,
                       delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    df = _global_max_seen(spark, base, readings(spark, base), inclusive=True)
+    df = _global_max_seen(spark, base, _columns(spark, base, "timestamp"), inclusive=True)
     return df.select("line_seq", seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
                      safe_watermark(F.col("_max_seen"), delay_seconds * 1_000_000).alias("watermark"))
 
 
 def watermark_ascending(spark: SparkSession, base: str) -> DataFrame:
-    df = _global_max_seen(spark, base, readings(spark, base), inclusive=True)
+    df = _global_max_seen(spark, base, _columns(spark, base, "timestamp"), inclusive=True)
     return df.select("line_seq", seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
                      safe_watermark(F.col("_max_seen"), 1_000).alias("watermark"))
 
@@ -270,14 +276,15 @@ def keyed_process_context(spark: SparkSession, base: str) -> DataFrame:
                                     WATERMARK_DELAY_SECONDS * 1_000_000).alias("watermark"))
 
 
-def _lateness(spark: SparkSession, base: str) -> DataFrame:
-    df = _global_max_seen(spark, base, readings(spark, base), inclusive=False)
+def _lateness(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    source = _columns(spark, base, *columns) if columns else readings(spark, base)
+    df = _global_max_seen(spark, base, source, inclusive=False)
     return lateness_flags(df, "timestamp", "_max_seen", WATERMARK_DELAY_SECONDS,
                           EVENT_WINDOW_SECONDS)
 
 
 def late_row_drop(spark: SparkSession, base: str) -> DataFrame:
-    df = _lateness(spark, base).where("_dropped")
+    df = _lateness(spark, base, "id", "timestamp").where("_dropped")
     return df.select("line_seq", "id", seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
                      seconds_to_timestamp(window_end_seconds(F.col("timestamp"), EVENT_WINDOW_SECONDS))
                      .alias("window_end"),
@@ -286,7 +293,7 @@ def late_row_drop(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_row_summary(spark: SparkSession, base: str) -> DataFrame:
-    return (_lateness(spark, base).groupBy("id")
+    return (_lateness(spark, base, "id", "timestamp").groupBy("id")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("_behind"), F.lit(1))).alias("behind"),
                  F.count(F.when(F.col("_dropped"), F.lit(1))).alias("dropped")))
@@ -302,7 +309,9 @@ def event_time_coldest_per_window(spark: SparkSession, base: str) -> DataFrame:
 # --- alerts and timers -------------------------------------------------------------
 
 def rising_temperature_alert(spark: SparkSession, base: str, interval_seconds: int = 10) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base, ("arrived_at",)), ["id"])
+    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "arrived_at",
+                                                           "temperature")
+    b = keyed_scan(spark, base, source, ["id"])
     return alerts.rising_alerts(b, "id", "arrived_at", interval_seconds=interval_seconds)
 
 
@@ -341,7 +350,8 @@ def write_alerts(b: Bucketed, jump_path: str, rising_path: str, interval_seconds
 
 
 def processing_time_timer_deadlines(spark: SparkSession, base: str, delay_seconds: int = 5) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base, ("arrived_at",)), ["id"])
+    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "arrived_at")
+    b = keyed_scan(spark, base, source, ["id"])
     return alerts.processing_time_deadlines(b, "id", "line_seq", "arrived_at", delay_seconds)
 
 
