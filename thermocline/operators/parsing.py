@@ -22,22 +22,17 @@ READING_COLUMNS = ["id", "timestamp", "temperature"]
 def reading_struct(value: Column) -> Column:
     """Parse one line into ``struct(id, timestamp, temperature)``, or null.
 
-    Only the first three fields matter, so the line is cut with
-    ``substring_index`` instead of materialising the whole split array; the
-    trailing-empty-field rule cannot change a line whose third field is
-    non-empty, and an empty third field is invalid anyway.
+    One ``split`` with limit 4 yields the first three fields (the fourth
+    element holds any rest, which is ignored).  Dropping trailing empty
+    fields cannot change a line whose third field is non-empty, and an empty
+    third field is invalid anyway, so no other splitting is needed.
     """
-    field1 = first_field(value, ",")
-    rest1 = F.substring(value, F.length(field1) + 2, 1 << 30)
-    field2 = F.substring_index(rest1, ",", 1)
-    rest2 = F.substring(rest1, F.length(field2) + 2, 1 << 30)
-    field3 = F.substring_index(rest2, ",", 1)
-    has_three = F.size(F.split(value, ",", 3)) >= 3
-    ts = parse_bigint(field2)
-    temp = parse_double(field3)
-    ok = has_three & ts.isNotNull() & temp.isNotNull()
-    return F.when(ok, F.struct(field1.alias("id"), ts.alias("timestamp"),
-                               temp.alias("temperature")))
+    parts = F.split(value, ",", 4)
+    ts = parse_bigint(F.try_element_at(parts, F.lit(2)))
+    temp = parse_double(F.try_element_at(parts, F.lit(3)))
+    ok = (F.size(parts) >= 3) & ts.isNotNull() & temp.isNotNull()
+    return F.when(ok, F.struct(F.try_element_at(parts, F.lit(1)).alias("id"),
+                               ts.alias("timestamp"), temp.alias("temperature")))
 
 
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -35,10 +35,13 @@ def rolling_word_count(b: Bucketed) -> DataFrame:
     return running_count(b, "n")
 
 
-def approx_distinct(tokens: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens.
+def approx_distinct(tokens: DataFrame, lg_config_k: int = 18) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct tokens.
 
-    ``relative_sd`` 0.005 keeps the estimate within 2% at four standard
-    errors; each task merges a fixed-size sketch, whatever the input size.
+    Each task builds a fixed-size sketch (2^``lg_config_k`` buckets, about
+    256 KB at 18) that is merged after the shuffle, so memory does not grow
+    with the input.  At 18 the relative standard error is about 0.2%, so a
+    2% error bound holds with a margin of about ten standard errors.
     """
-    return tokens.agg(F.approx_count_distinct("word", relative_sd).alias("distinct_words"))
+    sketch = F.hll_sketch_agg("word", lg_config_k)
+    return tokens.agg(F.hll_sketch_estimate(sketch).alias("distinct_words"))
