@@ -54,7 +54,7 @@ def best_so_far_index(values: np.ndarray, carry: float | None) -> np.ndarray:
     first_nan = nan_pos[0] if len(nan_pos) else n
     head = values[:first_nan]
     start = -np.inf if carry is None else carry
-    before = np.concatenate([[start], np.maximum.accumulate(head)[:-1]]) if len(head) else head
+    before = np.maximum.accumulate(np.concatenate([[start], head]))[:-1]
     is_new = head > before
     if carry is None and len(head):
         is_new[0] = True
@@ -78,7 +78,8 @@ def previous_value_stream(stream: DataFrame, key: str, order: list[str], value:
         prev[1:] = vals[:-1]
         has_prev = np.ones(len(vals), dtype=bool)
         if state.exists:
-            prev[0] = state.get[0]
+            last = state.get[0]
+            prev[0] = float("nan") if last is None else last
         else:
             prev[0] = np.nan
             has_prev[0] = False
@@ -104,7 +105,11 @@ def best_so_far_stream(stream: DataFrame, key: str, order: list[str], value: str
         if pdf.empty:
             return
         vals = pdf[value].to_numpy(dtype="float64")
-        carry = state.get if state.exists else None
+        carry = None
+        if state.exists:
+            carry = list(state.get)
+            # a NaN best may come back from the state store as null
+            carry[-1] = float("nan") if carry[-1] is None else float(carry[-1])
         best = best_so_far_index(vals, None if carry is None else carry[-1])
         res = pdf[[*order, key]].copy()
         pick = np.maximum(best, 0)
