@@ -25,7 +25,7 @@ from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
 from thermocline.session import scratch_folder
 from thermocline.sinks.files import read_headerless_csv, write_headerless_csv
 from thermocline.sources.files import register_reading_csv
-from thermocline.sources.tables import read_table
+from thermocline.sources.tables import read_table, spread_for_cpu
 
 HIGH_THRESHOLD = 30.0
 JUMP_THRESHOLD = 10.0
@@ -39,7 +39,7 @@ def raw_lines(spark: SparkSession, base: str, columns: list[str] | None = None)
 
 def readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as typed readings (plus any ``extra`` raw columns)."""
-    lines = raw_lines(spark, base, ["line_seq", *extra, "value"])
+    lines = spread_for_cpu(raw_lines(spark, base, ["line_seq", *extra, "value"]))
     return parse_lines(lines, keep=["line_seq", *extra])
 
 
@@ -64,11 +64,11 @@ def parse_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reading_line_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return reject_lines(raw_lines(spark, base, ["line_seq", "value"]))
+    return reject_lines(spread_for_cpu(raw_lines(spark, base, ["line_seq", "value"])))
 
 
 def reading_file_validation_report(spark: SparkSession, base: str) -> DataFrame:
-    return validation_report(raw_lines(spark, base, ["source", "line_no", "value"]))
+    return validation_report(spread_for_cpu(raw_lines(spark, base, ["source", "line_no", "value"])))
 
 
 def line_lengths_job(spark: SparkSession, base: str) -> DataFrame:

@@ -69,6 +69,17 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the
+    scan yields fewer splits than the session's parallelism (a few large
+    row groups).  Large inputs already have more splits than cores and are
+    returned unchanged, so no shuffle is added to them."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a raw table as a file stream.
