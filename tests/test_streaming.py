@@ -119,3 +119,17 @@ def test_topic_messages_decode_with_replacement(spark, small):
     for r in raw:
         want = None if r.value is None else bytes(r.value).decode("utf-8", errors="replace")
         assert got[(r.partition, r.offset)] == want
+
+
+def test_rolling_word_count_survives_restart(spark, small, tmp_path):
+    from thermocline.plans import text_sql
+    holder = {}
+
+    def run(base, p):
+        holder["paths"] = p
+        ingest.rolling_word_count_stream(spark, base, max_files_per_trigger=1, paths=p)
+
+    paths = landed_in_two_runs(spark, small, tmp_path, "word_lines", "line_id", run)
+    got = runner.read_batches(spark, paths.output()).select("line_id", "pos", "word", "n")
+    extra, missing = compare(got, duck_connection(small), text_sql.RUNNING_WORD_COUNTS_SQL)
+    assert not extra and not missing

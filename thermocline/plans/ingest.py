@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from thermocline.operators import words
 from thermocline.operators.mapstate import map_registers, maps_from_registers
 from thermocline.operators.parsing import reading_struct
+from thermocline.operators.prefix import plan_buckets
+from thermocline.operators.rolling import running_count
 from thermocline.sources.tables import SCHEMAS
-from thermocline.streaming import runner, stateful
+from thermocline.streaming import runner
 
 READINGS_SCHEMA = "line_seq bigint, id string, timestamp bigint, temperature double"
 
@@ -85,17 +87,64 @@ def word_count_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     return current_word_totals(spark, paths)
 
 
+def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The newest word-totals snapshot written before ``batch_id``."""
+    try:
+        snapshots = spark.read.parquet(path)
+    except Exception:
+        return None
+    earlier = snapshots.where(F.col(runner.BATCH_ID) < batch_id)
+    newest = earlier.agg(F.max(runner.BATCH_ID)).first()[0]
+    if newest is None:
+        return None
+    return earlier.where(F.col(runner.BATCH_ID) == newest).select("word", "total")
+
+
+def running_word_counts(spark: SparkSession, paths: runner.StreamPaths):
+    """``foreachBatch`` body: running counts of one micro-batch of lines.
+
+    The batch's tokens get a skew-proof bucketed running count per word
+    (hot words are split over order-range buckets), offset by each word's
+    total from earlier micro-batches (a snapshot written per batch).  Both
+    outputs go to ``batch_id=<n>`` folders, so a replayed batch overwrites
+    its own results and reads the same earlier snapshot.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            tokens = words.tokenize(batch)
+            b = plan_buckets(tokens, ["word"], ["line_id", "pos"],
+                             stats_source=batch.select("line_id"))
+            counted = running_count(b, "_n")
+            prev = _previous_totals(spark, paths.output("totals"), batch_id)
+            if prev is not None:
+                counted = counted.join(prev, "word", "left")
+            else:
+                counted = counted.withColumn("total", F.lit(None).cast("bigint"))
+            out = counted.select("line_id", "pos", "word",
+                                 (F.coalesce("total", F.lit(0)) + F.col("_n")).alias("n"))
+            (out.write.mode("overwrite")
+             .parquet(f"{paths.output()}/{runner.BATCH_ID}={batch_id}"))
+            added = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+            totals = added if prev is None else prev.unionByName(added)
+            (totals.groupBy("word").agg(F.sum("total").alias("total"))
+             .write.mode("overwrite")
+             .parquet(f"{paths.output('totals')}/{runner.BATCH_ID}={batch_id}"))
+        finally:
+            batch.unpersist()
+    return run
+
+
 def rolling_word_count_stream(spark: SparkSession, base: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              paths: runner.StreamPaths | None = None) -> DataFrame:
     """Running count per word over a stream of lines; each occurrence gets
-    the word's count so far (state: one count per word)."""
-    paths = runner.new_paths(spark, "rolling_word_count")
-    tokens = words.tokenize(file_stream(spark, base, "word_lines", max_files_per_trigger))
-    counted = stateful.running_count_stream(
-        tokens, "word", ["line_id", "pos"], "line_id bigint, pos int, word string, n bigint",
-        ["line_id", "pos", "word"])
-    runner.run_to_files(counted, paths.output(), paths.checkpoint)
-    return spark.read.schema("line_id bigint, pos int, word string, n bigint").parquet(paths.output())
+    the word's count so far, in (line_id, position) order."""
+    paths = paths or runner.new_paths(spark, "rolling_word_count")
+    lines = file_stream(spark, base, "word_lines", max_files_per_trigger).select("line_id", "value")
+    runner.run_foreach_batch(lines, running_word_counts(spark, paths), paths.checkpoint)
+    return (runner.read_batches(spark, paths.output(), "line_id bigint, pos int, word string, n bigint")
+            .select("line_id", "pos", "word", "n"))
 
 
 def update_map_state(spark: SparkSession, base: str, paths: runner.StreamPaths,

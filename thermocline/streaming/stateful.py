@@ -134,11 +134,14 @@ def running_count_stream(stream: DataFrame, key: str, order: list[str], out_sche
                          columns: list[str], out: str = "n") -> DataFrame:
     """Running count per key on a stream (1-based).  State: the count."""
     def fn(k, pdfs, state: GroupState):
-        pdf = _sorted(pdfs, order)
-        if pdf.empty:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
             return
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        # lexsort sorts by the last key first
+        rank = np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
         start = state.get[0] if state.exists else 0
-        res = pdf[columns].copy()
+        res = pd.DataFrame({c: pdf[c].to_numpy()[rank] for c in columns})
         res[out] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
         state.update((int(start + len(pdf)),))
         yield res
