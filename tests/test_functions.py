@@ -165,3 +165,19 @@ def test_labelled_text(spark):
 def test_tokenize_helper_matches_module(spark):
     df = spark.createDataFrame([(1, "a b")], "line_id long, value string")
     assert [r.word for r in words.tokenize(df).collect()] == ["a", "b"]
+
+
+def test_generated_sources(spark):
+    from thermocline.sources.generated import (generated_readings, readings_from_rows,
+                                               values_from_elements)
+    rows = readings_from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)])
+    assert rows.count() == 2 and rows.schema.simpleString().startswith("struct<id:string")
+    assert [r.value for r in values_from_elements(spark, 1, 4, 3, 76, 43).collect()] == [1, 4, 3, 76, 43]
+    gen = generated_readings(spark, ticks=2000, sensors=10, start_seconds=100)
+    stats = gen.agg(F.count("*").alias("n"), F.countDistinct("id").alias("ids"),
+                    F.avg("temperature").alias("m"), F.stddev("temperature").alias("s"),
+                    F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")).first()
+    assert (stats.n, stats.ids, stats.t0, stats.t1) == (20000, 10, 100, 2099)
+    assert abs(stats.m) < 0.05 and abs(stats.s - 1) < 0.05
+    again = generated_readings(spark, ticks=2000, sensors=10, start_seconds=100).repartition(7)
+    assert sorted(gen.collect()) == sorted(again.collect())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from thermocline.operators import words
 from thermocline.operators.mapstate import map_registers, maps_from_registers
-from thermocline.operators.parsing import reading_struct
+from thermocline.operators import tables
+from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
 from thermocline.operators.rolling import running_count
 from thermocline.sources.tables import SCHEMAS
@@ -40,6 +41,17 @@ def text_file_stream_once(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("line_seq bigint, value string").parquet(paths.output())
 
 
+def stream_table_select(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:
+    """Register the reading stream as the named table ``readings`` and emit
+    id and temperature of one sensor as an append-only stream."""
+    paths = runner.new_paths(spark, "stream_table_select")
+    lines = file_stream(spark, base, "reading_lines").select("line_seq", "value")
+    tables.register_readings(parse_lines(lines), "readings", temperature_as="temperature")
+    selected = spark.sql(f"SELECT id, temperature FROM readings WHERE id = '{sensor}'")
+    runner.run_to_files(selected, paths.output(), paths.checkpoint, output_mode="append")
+    return spark.read.schema("id string, temperature double").parquet(paths.output())
+
+
 def ingest_readings(spark: SparkSession, base: str, paths: runner.StreamPaths,
                     max_files_per_trigger: int | None = None) -> None:
     """Parse newly landed lines into the ``readings`` table and quarantine
