@@ -52,6 +52,8 @@ def copy_split(spark, src_base: str, name: str, dest, parts: int, order_col: str
         chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         p = os.path.join(str(dest), f"{name}-{i:03d}.parquet")
         pq.write_table(chunk, p)
+        # file streams take files in modification-time order: land in order
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(p)
     return paths
 

@@ -25,10 +25,10 @@ def landed_in_two_runs(spark, small, tmp_path, table, order_col, run):
     landing.mkdir()
     paths = runner.new_paths(spark, f"test-{table}")
     for p in parts[:2]:
-        shutil.copy(p, landing)
+        shutil.copy2(p, landing)
     run(str(landing), paths)
     for p in parts[2:]:
-        shutil.copy(p, landing)
+        shutil.copy2(p, landing)
     run(str(landing), paths)
     return paths
 
