@@ -155,6 +155,9 @@ def test_user_aggregate_matches_builtin(spark):
     got = {r.k: r.result for r in count_mean_aggregate(df, ["k"], "v").collect()}
     want = {r.k: r.m for r in df.groupBy("k").agg(F.avg("v").alias("m")).collect()}
     assert got == pytest.approx(want)
+    with_nan = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("b", 2.0)], "k string, v double")
+    got = {r.k: r.result for r in count_mean_aggregate(with_nan, ["k"], "v").collect()}
+    assert math.isnan(got["a"]) and got["b"] == 2.0
 
 
 def test_labelled_text(spark):

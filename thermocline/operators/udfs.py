@@ -85,11 +85,16 @@ def mergeable_aggregate(df: DataFrame, keys: list[str], value: str,
         acc = create()
         for enc in pdf["_acc"]:
             acc = merge(acc, partial_decode(list(enc)))
-        return pd.DataFrame([[*pdf.iloc[0][keys].tolist(), result(acc)]],
-                            columns=[*keys, "result"])
+        value_out = result(acc)
+        # pandas-to-Arrow conversion turns NaN into null; carry a flag
+        return pd.DataFrame([[*pdf.iloc[0][keys].tolist(), value_out, value_out != value_out]],
+                            columns=[*keys, "result", "_is_nan"])
 
     partials = df.select(*keys, value).mapInPandas(partial, f"{key_schema}, _acc array<double>")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, result double")
+    finals = partials.groupBy(*keys).applyInPandas(
+        final, f"{key_schema}, result double, _is_nan boolean")
+    return finals.select(*keys, F.when(F.col("_is_nan"), F.lit(float("nan")))
+                         .otherwise(F.col("result")).alias("result"))
 
 
 def count_mean_aggregate(df: DataFrame, keys: list[str], value: str) -> DataFrame:
