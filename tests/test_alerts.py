@@ -14,7 +14,7 @@ from tests.helpers import write_table
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
-def model(rows, interval_us=10_000_000, initial=4.9e-324):
+def model(rows, interval_us=10_000_000, initial=4.9e-324, fire_at_end=True):
     """rows: (id, seq, now_us, temp) -> alerts (id, armed_us, alert_us)."""
     out = []
     by_id = {}
@@ -32,7 +32,7 @@ def model(rows, interval_us=10_000_000, initial=4.9e-324):
             elif comparable and t < last and deadline is not None:
                 deadline = None
             last = t
-        if deadline is not None:
+        if deadline is not None and fire_at_end:
             out.append((sid, armed, deadline))
     return sorted(out)
 
@@ -113,3 +113,21 @@ def test_event_time_timers_fire_once_per_time(spark, tmp_path):
     assert got == [("j", 110), ("k", 110), ("k", 111)]
 
 
+
+
+def test_topic_replay_alerts_follow_the_rule(spark, data_dir):
+    from thermocline.plans import topic as topic_jobs
+    base = f"{data_dir}/sf0.001"
+    got = sorted((r.id, to_us(r.armed_at) // 1000, to_us(r.alert_at) // 1000)
+                 for r in topic_jobs.topic_rising_alert_live(spark, base).collect())
+    raw = spark.read.parquet(f"{base}/topic_records.parquet").where("topic = 'sensor'")
+    from thermocline.sources.topic import message_reading
+    from pyspark.sql import functions as F
+    parsed = (raw.withColumn("r", message_reading(F.col("value"))).where("r IS NOT NULL")
+              .select("offset", "partition", "timestamp", "r.id", "r.temperature").collect())
+    order = {(r.offset, r.partition): i for i, r in
+             enumerate(sorted(parsed, key=lambda r: (r.offset, r.partition)))}
+    rows = [(r.id, order[(r.offset, r.partition)], to_us(r.timestamp) // 1000, r.temperature)
+            for r in parsed]
+    want = model(rows, interval_us=10_000, fire_at_end=False)
+    assert got == want

@@ -141,13 +141,18 @@ def topic_coldest_window_stream(spark: SparkSession, base: str, size: str = "15
 
 
 def topic_rising_alert_live(spark: SparkSession, base: str, interval_seconds: int = 10) -> DataFrame:
-    """Rising-temperature alerts on wall-clock (micro-batch) time, run until
-    the available messages are processed; deadlines still pending when the
-    stream stops are not emitted."""
+    """Rising-temperature alerts from the topic.  Replaying recorded
+    messages, each message's broker timestamp stands in for the wall clock at
+    which it arrived; the query runs until the available messages are
+    processed, and deadlines still pending then are not emitted.  A live
+    deployment calls :func:`rising_alert_live` with timers on the wall clock."""
     paths = runner.new_paths(spark, "topic_rising_alert_live")
-    valid, _ = _parsed(spark, base)
+    records = sensor_stream(spark, base).withColumn(
+        "_reading", topic_src.message_reading(F.col("value")))
+    valid = records.where(F.col("_reading").isNotNull()).select(
+        "partition", "offset", F.col("timestamp").alias("received_at"), "_reading.*")
     alerts = rising_alert_live(valid, "id", ARRIVAL_ORDER, "temperature", interval_seconds,
-                               timers=False)
+                               timers=False, clock="received_at")
     runner.run_to_files(alerts, paths.output(), paths.checkpoint)
     return spark.read.schema("id string, armed_at timestamp, alert_at timestamp, "
                              "interval_s bigint").parquet(paths.output())

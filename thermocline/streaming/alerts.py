@@ -32,11 +32,15 @@ def _alerts(rows: list[tuple], interval_seconds: int) -> pd.DataFrame:
 def rising_alert_live(stream: DataFrame, key: str, order: list[str], value: str,
                       interval_seconds: int = 10,
                       initial: float = SMALLEST_POSITIVE_DOUBLE,
-                      timers: bool = True) -> DataFrame:
+                      timers: bool = True, clock: str | None = None) -> DataFrame:
     """With ``timers`` a pending deadline fires on its own when it passes
     (processing-time timeout), which keeps the query scheduling batches; a
     query that must stop once caught up runs without timers, and a deadline
-    then fires when the sensor's next message arrives after it."""
+    then fires when the sensor's next message arrives after it.
+
+    ``clock`` names a timestamp column to use as each row's processing time
+    (e.g. the broker timestamp when replaying recorded messages); by default
+    all rows of a micro-batch share the batch's wall-clock time."""
     interval_ms = interval_seconds * 1000
 
     def fn(k, pdfs, state: GroupState):
@@ -48,9 +52,15 @@ def rising_alert_live(stream: DataFrame, key: str, order: list[str], value: str,
             state.update((last, -1, -1))
             yield _alerts(fired, interval_seconds)
             return
-        now = state.getCurrentProcessingTimeMs()
+        batch_now = state.getCurrentProcessingTimeMs()
         pdf = _sorted(pdfs, order)
-        for t in (pdf[value].tolist() if not pdf.empty else []):
+        temps = pdf[value].tolist() if not pdf.empty else []
+        if clock and temps:
+            nows = (pd.to_datetime(pdf[clock], utc=True).astype("int64") // 1_000_000).tolist()
+        else:
+            nows = [batch_now] * len(temps)
+        now = batch_now
+        for t, now in zip(temps, nows):
             if 0 <= deadline <= now:
                 fired.append((k[0], armed, deadline))
                 deadline = -1
