@@ -8,7 +8,6 @@ import pytest
 
 from thermocline.operators import prefix
 from thermocline.plans import readings as R
-from thermocline.sources.tables import read_table
 from tests.helpers import write_table
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)

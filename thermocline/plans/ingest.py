@@ -18,7 +18,7 @@ from thermocline.operators import tables
 from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
 from thermocline.operators.rolling import running_count
-from thermocline.sources.tables import SCHEMAS
+from thermocline.sources.tables import stream_table
 from thermocline.streaming import runner
 
 READINGS_SCHEMA = "line_seq bigint, id string, timestamp bigint, temperature double"
@@ -27,10 +27,7 @@ READINGS_SCHEMA = "line_seq bigint, id string, timestamp bigint, temperature dou
 def file_stream(spark: SparkSession, base: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of ``table`` landed under ``base``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    return stream_table(spark, base, table, max_files_per_trigger)
 
 
 def text_file_stream_once(spark: SparkSession, base: str) -> DataFrame:

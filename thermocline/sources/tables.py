@@ -82,15 +82,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay a raw table as a file stream.
+    """Stream the files of one raw table landing under ``base``.
 
-    The folder may hold other tables too, so the stream watches ``base`` and
-    only picks files named like the table (``<name>.parquet`` or part files
-    inside a ``<name>.parquet`` folder).
+    The folder may hold other tables too, so only files named
+    ``<name>*.parquet`` are picked; files are taken in modification-time
+    order, ``max_files_per_trigger`` at a time when given.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.option("pathGlobFilter", f"{name}*.parquet")
-            .option("recursiveFileLookup", "true")
-            .parquet(base))
+    return reader.parquet(base)
