@@ -24,7 +24,7 @@ SENSOR_SAMPLE = [
 ]
 
 WORD_SAMPLE = (["hello world", "hello scala"] + ["hello spark"] * 2 + ["hello hive"] * 2
-               + ["hello flink"] * 4 + ["hello hive"] * 4 + ["scala world"] * 4
+               + ["hello river"] * 4 + ["hello hive"] * 4 + ["scala world"] * 4
                + ["spark scala"] * 3)
 
 READING_LINES_DDL = ("line_seq bigint, arrived_at timestamp, source string, line_no bigint, "

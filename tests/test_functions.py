@@ -94,10 +94,10 @@ def test_word_sample_counts(spark, tmp_path):
     base = write_table(tmp_path, "word_lines",
                        [(i + 1, "f", i + 1, v) for i, v in enumerate(WORD_SAMPLE)])
     got = {r.word: r["count"] for r in T.batch_word_count(spark, base).collect()}
-    assert got == {"hello": 14, "scala": 8, "hive": 6, "spark": 5, "world": 5, "flink": 4}
+    assert got == {"hello": 14, "scala": 8, "hive": 6, "spark": 5, "world": 5, "river": 4}
     rolling = T.rolling_word_count(spark, base, rows_per_bucket=3).collect()
     assert len(rolling) == 42
-    assert sorted(r.n for r in rolling if r.word == "flink") == [1, 2, 3, 4]
+    assert sorted(r.n for r in rolling if r.word == "river") == [1, 2, 3, 4]
 
 
 def test_tokens_of_odd_lines(spark, tmp_path):
