@@ -9,8 +9,10 @@ the order column (*buckets*) instead:
    range, sized so a bucket holds at most ``rows_per_bucket`` rows overall,
    and hash-partitions the rows by (key, bucket) once.
 2. A small per-(key, bucket) summary (count, max, last value, ...) is
-   aggregated from the same partitioned rows (Spark reuses the exchange when
-   both passes need the same columns).
+   aggregated from the same partitioned rows.  Spark reuses the exchange
+   (one read and parse of the input) when both passes need the same
+   columns, so callers narrow the input first and summaries reference the
+   order column.
 3. A window over the summary, ordered by bucket, turns summaries into the
    *carry* each bucket starts from; a hot key has at most one summary row per
    bucket, so this window is small.

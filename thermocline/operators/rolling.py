@@ -26,7 +26,10 @@ def running_count(b: Bucketed, out: str = "n", where: Column | None = None) -> D
     """1-based position of each row within its key (or of rows matching
     ``where``: then the count of matching rows up to and including this row)."""
     one = F.lit(1) if where is None else F.when(where, F.lit(1)).otherwise(F.lit(0))
-    summary = b.summarize(F.sum(one).alias("_cnt"))
+    # counting the order column (never null) keeps it in the summary pass, so
+    # both passes need the same columns and share one exchange
+    counted = F.count(b.order[0]) if where is None else F.sum(one)
+    summary = b.summarize(counted.alias("_cnt"))
     carry = summary.select(*b.part, F.coalesce(F.sum("_cnt").over(_prev_frame(b)),
                                                F.lit(0)).cast("long").alias("_carry_n"))
     running = F.sum(one).over(b.within().rowsBetween(_UNB, 0))
@@ -145,7 +148,7 @@ def sliding_count_average(b: Bucketed, value: str, size: int, slide: int,
 def running_count_sum(b: Bucketed, value: str) -> DataFrame:
     """Adds ``_cnt`` (rows so far), ``_sum`` (sum so far) and ``_sum_before``
     (sum of the earlier rows) per key."""
-    summary = b.summarize(F.count(F.lit(1)).alias("_c"), F.sum(value).alias("_s"))
+    summary = b.summarize(F.count(b.order[0]).alias("_c"), F.sum(value).alias("_s"))
     prev = _prev_frame(b)
     carry = summary.select(*b.part,
                            F.coalesce(F.sum("_c").over(prev), F.lit(0)).alias("_carry_c"),

@@ -31,8 +31,10 @@ def micros_to_timestamp(micros: Column) -> Column:
 def with_max_seen(b: Bucketed, seconds: str, out: str, inclusive: bool) -> DataFrame:
     """Add ``out``: the largest ``seconds`` among rows up to (``inclusive``) or
     strictly before each row in scan order; null when there is none."""
-    summary = b.summarize(F.max(seconds).alias("_mx"))
-    carry = summary.select(*b.part, F.max("_mx").over(
+    # the row count keeps the order column in the summary pass, so both
+    # passes need the same columns and share one exchange
+    summary = b.summarize(F.max(seconds).alias("_mx"), F.count(b.order[0]).alias("_n"))
+    carry = summary.select(*b.part, F.max(F.when(F.col("_n") > 0, F.col("_mx"))).over(
         b.over_buckets().rowsBetween(Window.unboundedPreceding, -1)
     ).alias("_carry_mx"))
     end = 0 if inclusive else -1
