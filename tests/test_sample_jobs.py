@@ -104,3 +104,20 @@ def test_upsert_keeps_unmatched_and_takes_last_arrived(spark, tmp_path):
     write_table(tmp_path, "sensor_temps", [("a", 9.0), ("z", None), ("b", 4.0)])
     got = {r.id: r.temp for r in R.db_last_temperature_upsert(spark, base).collect()}
     assert got == {"a": 2.0, "z": None, "b": 4.0, "c": 3.0}
+
+
+def test_outputs_written_separately(spark, sample, tmp_path):
+    from thermocline.operators import routing
+
+    R.write_fan_out(R.fan_out_branches(spark, sample), str(tmp_path / "fan"))
+    for label, n in [("high", 8), ("low", 18), ("connect", 26)]:
+        assert spark.read.parquet(str(tmp_path / "fan" / f"label={label}")).count() == n
+    routed = R.side_output_low_temperature(spark, sample)
+    routing.write_routes(routed, str(tmp_path / "routes"))
+    assert spark.read.parquet(str(tmp_path / "routes" / "route=lowTemp")).count() == 18
+    b = R.keyed_scan(spark, sample, R.readings(spark, sample, ("arrived_at",)), ["id"])
+    R.write_alerts(b, str(tmp_path / "jump"), str(tmp_path / "rising"))
+    jumps = sorted(r.line_seq for r in spark.read.parquet(str(tmp_path / "jump")).collect())
+    assert jumps == [2, 3, 8, 18, 19, 21]
+    assert spark.read.parquet(str(tmp_path / "rising")).count() == R.rising_temperature_alert(
+        spark, sample).count()
