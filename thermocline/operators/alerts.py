@@ -127,15 +127,16 @@ def rising_alerts(b: Bucketed, key: str, now: str, value: str = "temperature",
 
 
 def next_value(b: Bucketed, value: str, out: str) -> DataFrame:
-    """``value`` of the key's next row in scan order (null for its last)."""
+    """``value`` of the key's next row in scan order (null for its last).
+
+    ``value`` must never be null: a null ``lead`` marks the last row of a
+    bucket, which takes the first value of the key's next bucket instead.
+    """
     order_struct = F.struct(*[F.col(c) for c in b.order])
     summary = b.summarize(F.min_by(F.col(value), order_struct).alias("_first"))
     carry = summary.select(*b.part, F.lead("_first").over(b.over_buckets()).alias("_carry_next"))
-    w = b.within()
-    last_in_bucket = F.row_number().over(w.orderBy(*[F.col(c).desc() for c in b.order])) == 1
     return (b.attach(b.df, carry)
-            .withColumn(out, F.when(last_in_bucket, F.col("_carry_next"))
-                        .otherwise(F.lead(value).over(w)))
+            .withColumn(out, F.coalesce(F.lead(value).over(b.within()), F.col("_carry_next")))
             .drop("_carry_next"))
 
 
