@@ -101,12 +101,16 @@ def test_topic_best_so_far_across_micro_batches(spark, small, topic_files):
     assert not extra and not missing
 
 
-def test_registered_topic_jobs_match_statements(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_registered_topic_jobs_match_statements(spark, data_dir, scale):
+    small = f"{data_dir}/{scale}"
     duck = duck_connection(small)
     for job, sql in [(topic_jobs.topic_parse_readings_stream, topic_sql.VALID_MESSAGES_SQL),
                      (topic_jobs.topic_group_count_avg_stream, topic_sql.MESSAGE_COUNT_AVG_SQL),
                      (topic_jobs.topic_upsert_last_temperature,
-                      topic_sql.MESSAGE_LAST_TEMPERATURE_TABLE_SQL)]:
+                      topic_sql.MESSAGE_LAST_TEMPERATURE_TABLE_SQL),
+                     (topic_jobs.topic_jump_alert_stream, topic_sql.MESSAGE_JUMPS_OF_TEN_SQL),
+                     (topic_jobs.topic_rolling_max_by_stream, topic_sql.RUNNING_BEST_MESSAGE_SQL)]:
         extra, missing = compare(job(spark, small), duck, sql)
         assert not extra and not missing, job.__name__
 
