@@ -184,3 +184,14 @@ def test_generated_sources(spark):
     assert abs(stats.m) < 0.05 and abs(stats.s - 1) < 0.05
     again = generated_readings(spark, ticks=2000, sensors=10, start_seconds=100).repartition(7)
     assert sorted(gen.collect()) == sorted(again.collect())
+
+
+def test_messages_on_odd_tables(spark, data_dir):
+    base = f"{data_dir}/odd"
+    readings = {r.line_seq: r for r in R.parse_readings(spark, base).collect()}
+    messages = {r.line_seq: r.message for r in R.format_reading_messages(spark, base).collect()}
+    assert set(messages) == set(readings)
+    for seq, r in readings.items():
+        want = (f"SensorReading{{id='{r.id}', timestamp={r.timestamp}, "
+                f"temperature={java_layout(r.temperature)}}}")
+        assert messages[seq] == want
