@@ -244,7 +244,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     with_bands = grouped.join(single, "id").select("group", "id", "band", "block", "crossing", "bands")
     pairs = (with_bands.repartition("group").sortWithinPartitions("group")
              .mapInArrow(_candidates(least_matches(threshold, tolerance)), "group long, id long, partners array<long>"))
-    verified = written(written(pairs, "candidates").join(source, "id").select("group", "id", "partners", "text")
+    # texts meet their candidates in the same kind of join at every size
+    verified = written(written(pairs, "candidates").hint("merge").join(source, "id").select("group", "id", "partners", "text")
                        .repartition("group").sortWithinPartitions("group")
                        .mapInArrow(_verified(words, threshold), "id long, root long, links long"), "verified")
     classes = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
