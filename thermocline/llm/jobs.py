@@ -3,11 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thermocline.llm.decontamination import find_contamination
+from thermocline.llm.language_model import score_documents
 from thermocline.llm.near_duplicates import near_duplicate_classes
+from thermocline.llm.packing import pack_documents
+from thermocline.llm.secret_scan import ACCESS, ASSIGN, HEX, find_secrets
 from thermocline.llm.tables import corpus_table
 
 
+def fold(parts: int):
+    """A stable fold number of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into training sequences of 2048 tokens."""
+    return pack_documents(corpus_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicate_classes(corpus_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in documents, edited ones included."""
+    return find_contamination(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: numbers by kind, a digest of the spans of the
+    base kinds, and all spans as kind:start:end."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    base = [ASSIGN.kind, ACCESS.kind, HEX.kind]
+    found = find_secrets(corpus_table(spark, folder, "documents"))
+    # a helper row keeps the scan from running once for each column
+    return found.select("doc_id", F.explode(F.array("spans")).alias("spans")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models learnt from the others'
+    folds; fold 2 of 7 is held out."""
+    return score_documents(corpus_table(spark, folder, "documents"), fold(7) == 2)

@@ -52,12 +52,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def column_chunks(texts: pa.Array) -> Iterator[TextChunk]:
+    """The same for a single column, as a function over columns gets it."""
+    return text_chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+
+
 def byte_table(keep) -> np.ndarray:
     """For each byte its lower-case form, or 0 where ``keep`` says it is no
     part of a word."""
     return np.array([(b + 32 if 65 <= b <= 90 else b) if keep(b) else 0 for b in range(256)], np.uint8)
 
 
+LOWER = byte_table(lambda b: True)
+
 #: Letters, digits and everything outside ASCII make up words.
 WORD_BYTES = byte_table(lambda b: b >= 128 or chr(b).isalnum())
 
@@ -111,3 +118,20 @@ def scan_words(chunk: TextChunk, table: np.ndarray = WORD_BYTES) -> Words:
     np.cumsum(low * power[:len(low)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, chunk.offsets))
+
+
+def byte_triples(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte and each text's end together with the two bytes before it, as
+    24-bit codes, and where each row's codes end."""
+    ends = chunk.offsets[1:] + np.arange(1, len(chunk) + 1)
+    rows = np.repeat(np.arange(len(chunk)), np.diff(chunk.offsets))
+    data = np.zeros(len(chunk.data) + len(chunk), np.int32)
+    data[np.arange(len(rows)) + rows] = LOWER[chunk.data]
+    codes = data.copy()
+    codes[1:] |= data[:-1] << 8
+    codes[2:] |= data[:-2] << 16
+    starts = np.concatenate([[0], ends[:-1]])
+    codes[starts] &= 0xFF
+    second = starts[ends - starts > 1] + 1
+    codes[second] &= 0xFFFF
+    return codes, ends
