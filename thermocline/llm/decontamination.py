@@ -109,8 +109,9 @@ class PassageIndex:
                 short = np.concatenate([window, np.zeros(max(0, len(item) - len(window)) + budget, np.uint8)])
                 edits, last = best_alignment(item, short)
                 last = min(last, len(window))
-                back = np.concatenate([short[:last][::-1], np.zeros(max(0, len(item) - last) + budget, np.uint8)])
-                first = max(0, last - best_alignment(item[::-1], back)[1])
+                margin = np.zeros(budget, np.uint8)
+                back = np.concatenate([margin, short[:last][::-1], np.zeros(max(0, len(item) - last), np.uint8), margin])
+                first = max(0, last + budget - best_alignment(item[::-1], back)[1])
             if edits <= budget:
                 key = (owner, (start + first) // max(1, len(item)))
                 near = [k for k in (key, (owner, key[1] - 1), (owner, key[1] + 1)) if k in best[row]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.llm.components import connected_components
-from thermocline.llm.tables import written
+from thermocline.llm.tables import whole_groups, written
 from thermocline.llm.textscan import TextChunk, Words, mix, scan_words, text_chunks
 
 BANDS, BAND_VALUES = 20, 4
@@ -136,29 +136,9 @@ def surviving_pairs(bands: np.ndarray, band: np.ndarray, group_end: np.ndarray,
         at = stop
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no group (first column) is cut."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        groups = batch.column(0).to_numpy()
-        cut = int(np.searchsorted(groups, groups[-1]))
-        if cut or (rest and rest[-1].column(0)[-1].as_py() != groups[0]):
-            if cut == 0:
-                yield pa.concat_batches(rest)
-                rest = []
-            else:
-                yield pa.concat_batches([*rest, batch.slice(0, cut)])
-                rest = []
-        rest.append(batch.slice(cut))
-    if rest:
-        yield pa.concat_batches(rest)
-
-
 def _candidates(needed: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
+        for batch in whole_groups(batches):
             group, ids, band, block, crossing = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
             bands = batch.column(5).flatten().to_numpy().reshape(-1, BANDS)
             group_end = np.searchsorted(group, group, "right")
@@ -204,7 +184,7 @@ def _verified(n: int, threshold: float):
         return ((key, find(key), c) for key, c in count.items() if c)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
+        for batch in whole_groups(batches):
             group = batch.column(0).to_numpy()
             cuts = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
             found = [x for a, b in zip(cuts[:-1], cuts[1:]) for x in links(int(group[a]), batch.slice(a, b - a))]
