@@ -1,39 +1,25 @@
-"""Small input rows built by the tests.
-
-SENSOR_SAMPLE is a 26-line sensor file (ids, epoch-second times, one-decimal
-temperatures) in arrival order; it is not time ordered and repeats lines.
-"""
+"""Small invented input rows for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-BASE_TIME = 1547718000
+BASE_TIME = 1_790_000_000
 
-# (seq, id, t, temperature) with timestamp = BASE_TIME + t
+# (seq, id, t, temperature) with timestamp = BASE_TIME + t, in order of arrival:
+# times run back, temperatures tie, and one equals the threshold of 30
 SENSOR_SAMPLE = [
-    (1, "sensor_1", 199, 35.8), (2, "sensor_1", 205, 14.8), (3, "sensor_1", 169, 37.8),
-    (4, "sensor_6", 212, 15.4), (5, "sensor_7", 202, 6.7), (6, "sensor_10", 205, 38.1),
-    (7, "sensor_1", 214, 39.8), (8, "sensor_6", 201, 28.4), (9, "sensor_7", 212, 11.7),
-    (10, "sensor_5", 212, 11.7), (11, "sensor_3", 212, 11.7), (12, "sensor_5", 212, 11.7),
-    (13, "sensor_3", 212, 11.7), (14, "sensor_5", 212, 11.7), (15, "sensor_3", 212, 11.7),
-    (16, "sensor_9", 208, 7.7), (17, "sensor_9", 212, 9.7), (18, "sensor_10", 212, 11.7),
-    (19, "sensor_10", 205, 38.1), (20, "sensor_1", 139, 39.8), (21, "sensor_6", -5799, 18.4),
-    (22, "sensor_7", 212, 11.7), (23, "sensor_10", 205, 38.1), (24, "sensor_1", 139, 39.8),
-    (25, "sensor_6", -5799, 18.4), (26, "sensor_7", 212, 11.7),
+    (1, "kiln_a", 40, 22.5), (2, "kiln_a", 43, 35.0), (3, "kiln_b", 41, 12.0), (4, "kiln_a", 38, 31.0),
+    (5, "vent_3", 60, 8.5), (6, "kiln_b", 47, 40.5), (7, "vent_3", 61, 8.5), (8, "kiln_a", 44, 35.0),
+    (9, "kiln_b", 20, 30.0), (10, "vent_3", 62, 19.0), (11, "kiln_a", 90, 30.5), (12, "vent_3", 59, -4.0),
 ]
 
-WORD_SAMPLE = (["hello world", "hello scala"] + ["hello spark"] * 2 + ["hello hive"] * 2
-               + ["hello river"] * 4 + ["hello hive"] * 4 + ["scala world"] * 4
-               + ["spark scala"] * 3)
-
-READING_LINES_DDL = ("line_seq bigint, arrived_at timestamp, source string, line_no bigint, "
-                     "value string")
+WORD_SAMPLE = ["red fox", "red owl", "blue owl", "red", "owl owl fox"]
 
 
 def sample_line(row) -> str:
-    seq, sid, t, temp = row
-    return f"{sid},{BASE_TIME + t},{temp}"
+    _, sensor, t, temperature = row
+    return f"{sensor},{BASE_TIME + t},{temperature}"
 
 
 def reading_lines_rows(values, start=dt.datetime(2026, 3, 2), step_ms=1000, source="s"):

@@ -5,6 +5,7 @@ carried state crosses many bucket boundaries."""
 import pytest
 
 from thermocline.operators import prefix
+from thermocline.plans import ingest as I
 from thermocline.plans import readings as R
 from thermocline.plans import readings_sql as RS
 from thermocline.plans import state as S
@@ -22,7 +23,7 @@ CASES = [
     (R.high_low_connect, RS.CONNECTED_WARNINGS_SQL),
     (R.fan_out_branches, RS.BRANCH_OUTPUTS_SQL),
     (R.side_output_low_temperature, RS.TEMPERATURE_ROUTES_SQL),
-    (R.stream_table_select, RS.SENSOR_1_SELECTION_SQL),
+    (I.stream_table_select, RS.SENSOR_1_SELECTION_SQL),
     (R.sql_select_where, RS.SENSOR_6_SELECTION_SQL),
     (R.table_group_count_avg, RS.COUNT_AVG_PER_ID_SQL),
     (R.sql_group_count_avg, RS.COUNT_AVG_PER_ID_SQL),
@@ -36,6 +37,7 @@ CASES = [
     (R.line_lengths_job, RS.LINE_LENGTHS_SQL),
     (R.line_fields_job, RS.LINE_FIELDS_SQL),
     (R.lines_without_sensor, RS.LINES_WITHOUT_SENSOR_1_SQL),
+    (R.csv_reading_files, RS.LINES_BY_SOURCE_SQL),
     (S.keyed_map_state, SS.FINAL_MAP_ENTRIES_SQL),
     (T.tokenize_words, TS.TOKENS_SQL),
     (T.batch_word_count, TS.WORD_TOTALS_SQL),
@@ -57,6 +59,8 @@ SCANS = [
     (R.late_row_drop, RS.DROPPED_LATE_ROWS_SQL),
     (R.late_row_summary, RS.LATENESS_PER_ID_SQL),
     (R.event_time_coldest_per_window, RS.COLDEST_KEPT_PER_15S_WINDOW_SQL),
+    (R.late_window_corrections, RS.LATE_WINDOW_CORRECTIONS_SQL),
+    (R.alarm_limit_breaches, RS.LIMIT_BREACHES_SQL),
     (R.processing_time_timer_deadlines, RS.FIVE_SECOND_DEADLINES_SQL),
     (T.rolling_word_count, TS.RUNNING_WORD_COUNTS_SQL),
 ]

@@ -112,21 +112,19 @@ def test_event_time_timers_fire_once_per_time(spark, tmp_path):
     assert got == [("j", 110), ("k", 110), ("k", 111)]
 
 
-
-
 def test_topic_replay_alerts_follow_the_rule(spark, data_dir):
+    from pyspark.sql import functions as F
+
     from thermocline.plans import topic as topic_jobs
+    from thermocline.sources.topic import message_reading
     base = f"{data_dir}/sf0.001"
-    got = sorted((r.id, to_us(r.armed_at) // 1000, to_us(r.alert_at) // 1000)
-                 for r in topic_jobs.topic_rising_alert_live(spark, base).collect())
     raw = spark.read.parquet(f"{base}/topic_records.parquet").where("topic = 'sensor'")
-    from thermocline.sources.topic import message_reading
-    from pyspark.sql import functions as F
     parsed = (raw.withColumn("r", message_reading(F.col("value"))).where("r IS NOT NULL")
               .select("offset", "partition", "timestamp", "r.id", "r.temperature").collect())
-    order = {(r.offset, r.partition): i for i, r in
-             enumerate(sorted(parsed, key=lambda r: (r.offset, r.partition)))}
-    rows = [(r.id, order[(r.offset, r.partition)], to_us(r.timestamp) // 1000, r.temperature)
-            for r in parsed]
-    want = model(rows, interval_us=10_000, fire_at_end=False)
-    assert got == want
+    clock, rows = {}, []
+    for seq, r in enumerate(sorted(parsed, key=lambda r: (r.offset, r.partition))):
+        clock[r.id] = max(clock.get(r.id, 0), to_us(r.timestamp))  # it never runs back
+        rows.append((r.id, seq, clock[r.id], r.temperature))
+    for job in (topic_jobs.topic_rising_alert_replay, topic_jobs.topic_rising_alert_live):
+        got = sorted((r.id, to_us(r.armed_at), to_us(r.alert_at)) for r in job(spark, base).collect())
+        assert got == model(rows)

@@ -46,7 +46,6 @@ def test_java_double_string(spark):
               + [struct.unpack("d", struct.pack("Q", rnd.getrandbits(62)))[0] for _ in range(300)]
               + [30.0, 1e7, 9999999.0, 0.001, 0.00099, 2.5e-4, 1e23, 5e-324, -0.0, 0.0,
                  float("nan"), float("inf"), float("-inf"), 0.1 + 0.2])
-    values = [v for v in values if math.isnan(v) or abs(v) < 1e17]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, x double")
     got = {r.i: r.s for r in df.select("i", java_double_string(F.col("x")).alias("s")).collect()}
     bad = [(values[i], s, java_layout(values[i])) for i, s in got.items() if s != java_layout(values[i])]
@@ -55,9 +54,9 @@ def test_java_double_string(spark):
 
 def test_messages(spark, tmp_path):
     from tests.helpers import write_lines
-    base = write_lines(tmp_path, ["sensor_1,1547718199,35.8", "x ,5,30", "y,-1,1e7"])
+    base = write_lines(tmp_path, ["kiln_a,1790000040,22.5", "x ,5,30", "y,-1,1e7"])
     got = sorted(r.message for r in R.format_reading_messages(spark, base).collect())
-    assert got == ["SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}",
+    assert got == ["SensorReading{id='kiln_a', timestamp=1790000040, temperature=22.5}",
                    "SensorReading{id='x ', timestamp=5, temperature=30.0}",
                    "SensorReading{id='y', timestamp=-1, temperature=1.0E7}"]
 
@@ -88,16 +87,22 @@ def test_distinct_words_within_two_percent(spark, data_dir):
     assert abs(row.distinct_words - exact) <= 0.02 * exact
 
 
+def test_the_empty_word_counts_as_a_distinct_one(spark):
+    lines = spark.createDataFrame([(1, ""), (2, "a  b")], "line_id long, value string")
+    for part, distinct in ((lines.where("line_id = 1"), 1), (lines, 3)):
+        assert words.approx_distinct(words.tokenize(part)).first().distinct_words == distinct
+
+
 def test_word_sample_counts(spark, tmp_path):
     from tests.fixtures import WORD_SAMPLE
     from tests.helpers import write_table
     base = write_table(tmp_path, "word_lines",
                        [(i + 1, "f", i + 1, v) for i, v in enumerate(WORD_SAMPLE)])
     got = {r.word: r["count"] for r in T.batch_word_count(spark, base).collect()}
-    assert got == {"hello": 14, "scala": 8, "hive": 6, "spark": 5, "world": 5, "river": 4}
+    assert got == {"red": 3, "owl": 4, "fox": 2, "blue": 1}
     rolling = T.rolling_word_count(spark, base, rows_per_bucket=3).collect()
-    assert len(rolling) == 42
-    assert sorted(r.n for r in rolling if r.word == "river") == [1, 2, 3, 4]
+    assert len(rolling) == 10
+    assert sorted(r.n for r in rolling if r.word == "owl") == [1, 2, 3, 4]
 
 
 def test_tokens_of_odd_lines(spark, tmp_path):
@@ -173,9 +178,9 @@ def test_tokenize_helper_matches_module(spark):
 def test_generated_sources(spark):
     from thermocline.sources.generated import (generated_readings, readings_from_rows,
                                                values_from_elements)
-    rows = readings_from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)])
+    rows = readings_from_rows(spark, [("kiln_a", 1790000040, 22.5), ("vent_3", 1790000060, 8.5)])
     assert rows.count() == 2 and rows.schema.simpleString().startswith("struct<id:string")
-    assert [r.value for r in values_from_elements(spark, 1, 4, 3, 76, 43).collect()] == [1, 4, 3, 76, 43]
+    assert [r.value for r in values_from_elements(spark, 5, 2, 9).collect()] == [5, 2, 9]
     gen = generated_readings(spark, ticks=2000, sensors=10, start_seconds=100)
     stats = gen.agg(F.count("*").alias("n"), F.countDistinct("id").alias("ids"),
                     F.avg("temperature").alias("m"), F.stddev("temperature").alias("s"),

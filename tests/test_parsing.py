@@ -1,7 +1,6 @@
 """Line parsing, field splitting and line filters on rows built here."""
 
 from thermocline.plans import readings as R
-from tests.fixtures import SENSOR_SAMPLE, sample_line
 from tests.helpers import write_lines, write_sensor_sample
 
 # made-up raw lines covering the valid and invalid shapes
@@ -77,12 +76,10 @@ def test_line_fields_drop_trailing_empty_fields(spark, tmp_path):
 
 def test_sample_line_lengths_fields_and_filter(spark, tmp_path):
     base = write_sensor_sample(tmp_path)
-    lengths = sorted(r.length for r in R.line_lengths_job(spark, base).collect())
-    assert lengths.count(23) == 3 and lengths.count(24) == 19 and lengths.count(25) == 4
-    assert R.line_fields_job(spark, base).count() == 78
-    kept = R.lines_without_sensor(spark, base).collect()
-    assert len(kept) == 20
-    assert sum(1 for r in kept if r.value.startswith("sensor_10,")) == 4
+    assert sorted(r.length for r in R.line_lengths_job(spark, base).collect()) == [21] * 2 + [22] * 10
+    assert R.line_fields_job(spark, base).count() == 36
+    kept = R.lines_without_sensor(spark, base, "kiln_a").collect()
+    assert sorted(r.value.split(",")[0] for r in kept) == ["kiln_b"] * 3 + ["vent_3"] * 4
 
 
 def test_exclusion_is_exact(spark, tmp_path):
@@ -90,8 +87,3 @@ def test_exclusion_is_exact(spark, tmp_path):
                                   "Sensor_1,1,1.0", " sensor_1,1,1.0", "sensor_1​,1,1.0"])
     kept = {r.line_seq for r in R.lines_without_sensor(spark, base).collect()}
     assert kept == {3, 4, 5, 6}
-
-
-def test_sample_is_what_it_claims():
-    assert len(SENSOR_SAMPLE) == 26
-    assert sample_line(SENSOR_SAMPLE[0]) == "sensor_1,1547718199,35.8"

@@ -1,13 +1,11 @@
-"""Jobs over a 26-line sensor sample with hand-derived expected results."""
+"""Jobs over a small sensor sample with results worked out by hand."""
 
 import pytest
 
 from thermocline.plans import readings as R
-from tests.fixtures import SENSOR_SAMPLE
+from tests.fixtures import BASE_TIME
 from tests.helpers import write_lines, write_sensor_sample
 
-SEQ_ID = {seq: sid for seq, sid, _, _ in SENSOR_SAMPLE}
-
 
 @pytest.fixture(scope="module")
 def sample(tmp_path_factory):
@@ -23,34 +21,31 @@ def per_id(rows, key="id"):
 
 def test_count_and_mean(spark, sample):
     got = {r.id: (r.cnt, r.avgTemp) for r in R.table_group_count_avg(spark, sample).collect()}
-    assert got["sensor_1"][0] == 6 and got["sensor_1"][1] == pytest.approx(34.633333, abs=1e-6)
-    assert got["sensor_6"] == (4, pytest.approx(20.15))
-    assert got["sensor_10"] == (4, pytest.approx(31.5))
+    assert got == {"kiln_a": (5, pytest.approx(30.8)), "kiln_b": (3, 27.5), "vent_3": (4, 8.0)}
     sql = {r.id: (r.cnt, r.avgTemp) for r in R.sql_group_count_avg(spark, sample).collect()}
     assert sql == got
 
 
 def test_rolling_max_by_winners(spark, sample):
     rows = per_id(R.rolling_max_by_reading(spark, sample).collect())
-    assert [r.best_seq for r in rows["sensor_1"]] == [1, 1, 3, 7, 7, 7]
-    assert [r.best_seq for r in rows["sensor_6"]] == [4, 8, 8, 8]
-    assert [r.best_seq for r in rows["sensor_7"]] == [5, 9, 9, 9]
-    assert [r.best_seq for r in rows["sensor_10"]] == [6, 6, 6, 6]
+    assert {k: [r.best_seq for r in v] for k, v in rows.items()} == {
+        "kiln_a": [1, 2, 2, 2, 2], "kiln_b": [3, 6, 6], "vent_3": [5, 5, 10, 10]}
 
 
 def test_rolling_max_and_reduce_finals(spark, sample):
-    mx = per_id(R.rolling_max_temperature(spark, sample).collect())
-    red = per_id(R.rolling_reduce_latest_time(spark, sample).collect())
-    assert (mx["sensor_1"][-1].timestamp - 1547718000, mx["sensor_1"][-1].temperature) == (199, 39.8)
-    assert (red["sensor_1"][-1].timestamp - 1547718000, red["sensor_1"][-1].temperature) == (139, 39.8)
-    assert (red["sensor_6"][-1].timestamp - 1547718000, red["sensor_6"][-1].temperature) == (-5799, 28.4)
+    def last(rows):
+        return {k: (v[-1].timestamp - BASE_TIME, v[-1].temperature) for k, v in per_id(rows).items()}
+
+    assert last(R.rolling_max_temperature(spark, sample).collect()) == {
+        "kiln_a": (40, 35.0), "kiln_b": (41, 40.5), "vent_3": (60, 19.0)}
+    assert last(R.rolling_reduce_latest_time(spark, sample).collect()) == {
+        "kiln_a": (90, 35.0), "kiln_b": (20, 40.5), "vent_3": (59, 19.0)}
 
 
 def test_count_window_means(spark, sample):
     rows = per_id(R.count_window_average(spark, sample).collect())
-    assert [round(r.avg_temp, 6) for r in rows["sensor_1"]] == [25.3, 32.05, 34.633333]
-    assert [round(r.avg_temp, 6) for r in rows["sensor_6"]] == [21.9, 20.15]
-    assert "sensor_9" in rows and [r.k for r in rows["sensor_9"]] == [2]
+    assert {k: [(r.k, r.avg_temp) for r in v] for k, v in rows.items()} == {
+        "kiln_a": [(2, 28.75), (4, 30.875)], "kiln_b": [(2, 26.25)], "vent_3": [(2, 8.5), (4, 8.0)]}
 
 
 def test_count_window_values_one_to_thirteen(spark, tmp_path):
@@ -62,34 +57,33 @@ def test_count_window_values_one_to_thirteen(spark, tmp_path):
 
 def test_jump_alerts(spark, sample):
     seqs = sorted(r.line_seq for r in R.temperature_jump_alert(spark, sample).collect())
-    assert seqs == [2, 3, 8, 18, 19, 21]
+    assert seqs == [2, 6, 9, 10, 12]
 
 
 def test_high_low_routes(spark, sample):
     high = sorted(r.line_seq for r in R.high_low_split(spark, sample).collect() if r.tag == "high")
-    assert high == [1, 3, 6, 7, 19, 20, 23, 24]
+    assert high == [2, 4, 6, 8, 11]
     routes = {r.line_seq: r.route for r in R.side_output_low_temperature(spark, sample).collect()}
     assert sorted(k for k, v in routes.items() if v == "highTemp") == high
     connect = R.high_low_connect(spark, sample).collect()
-    assert sum(1 for r in connect if r.id is None) == 18
+    assert sum(1 for r in connect if r.id is None) == 7
 
 
 def test_changelog_message_count(spark, sample):
     msgs = R.retract_changelog_count_avg(spark, sample).collect()
-    assert len(msgs) == 45
-    assert sum(1 for m in msgs if m.is_add) == 26
+    assert len(msgs) == 21
+    assert sum(1 for m in msgs if m.is_add) == 12
 
 
 def test_fan_out_rows(spark, sample):
     rows = R.fan_out_branches(spark, sample).collect()
     labels = [r.label for r in rows]
-    assert labels.count("high") == 8 and labels.count("low") == 18 and labels.count("connect") == 26
+    assert (labels.count("high"), labels.count("low"), labels.count("connect")) == (5, 7, 12)
 
 
-def test_csv_round_trip_selects_sensor_6(spark, sample):
-    rows = R.csv_table_filter_to_csv(spark, sample).collect()
-    assert sorted(r.temperature for r in rows) == sorted([15.4, 28.4, 18.4, 18.4])
-    assert {r.id for r in rows} == {"sensor_6"}
+def test_csv_round_trip_selects_one_sensor(spark, sample):
+    rows = R.csv_table_filter_to_csv(spark, sample, "vent_3").collect()
+    assert sorted((r.id, r.temperature) for r in rows) == [("vent_3", t) for t in (-4.0, 8.5, 8.5, 19.0)]
 
 
 def test_nan_and_threshold_edges(spark, tmp_path):
@@ -110,14 +104,14 @@ def test_outputs_written_separately(spark, sample, tmp_path):
     from thermocline.operators import routing
 
     R.write_fan_out(R.fan_out_branches(spark, sample), str(tmp_path / "fan"))
-    for label, n in [("high", 8), ("low", 18), ("connect", 26)]:
+    for label, n in [("high", 5), ("low", 7), ("connect", 12)]:
         assert spark.read.parquet(str(tmp_path / "fan" / f"label={label}")).count() == n
     routed = R.side_output_low_temperature(spark, sample)
     routing.write_routes(routed, str(tmp_path / "routes"))
-    assert spark.read.parquet(str(tmp_path / "routes" / "route=lowTemp")).count() == 18
+    assert spark.read.parquet(str(tmp_path / "routes" / "route=lowTemp")).count() == 7
     b = R.keyed_scan(spark, sample, R.readings(spark, sample, ("arrived_at",)), ["id"])
     R.write_alerts(b, str(tmp_path / "jump"), str(tmp_path / "rising"))
     jumps = sorted(r.line_seq for r in spark.read.parquet(str(tmp_path / "jump")).collect())
-    assert jumps == [2, 3, 8, 18, 19, 21]
+    assert jumps == [2, 6, 9, 10, 12]
     assert spark.read.parquet(str(tmp_path / "rising")).count() == R.rising_temperature_alert(
         spark, sample).count()

@@ -1,139 +1,146 @@
-"""Streams cut into several micro-batches and runs (stop, then restart from
-the checkpoint) give the batch results."""
+"""Streams give the same rows however their tables are stored and cut, and go on
+after a stop."""
 
+import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from thermocline.plans import ingest, readings, state, text
-from thermocline.plans import topic as topic_jobs
-from thermocline.plans import topic_sql
-from thermocline.sources import topic as topic_src
-from thermocline.streaming import runner, stateful
 from tests.compare import compare, duck_connection, multiset_diff
 from tests.helpers import copy_split
+from thermocline.operators import prefix
+from thermocline.plans import ingest, readings, state, text, text_sql, topic, topic_sql
+from thermocline.plans import readings_sql as rsql
+from thermocline.streaming import runner
 
+TABLES = ["reading_lines", "topic_records", "word_lines", "state_ops", "sensor_temps"]
 
-def rows(df, cols):
-    return [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
 
+def rows(df, columns=None):
+    return [tuple(r) for r in df.select(*(columns or df.columns)).collect()]
 
-def landed_in_two_runs(spark, small, tmp_path, table, order_col, run):
+
+def same(got, want):
+    columns = want.columns
+    return not any(multiset_diff(rows(got, columns), rows(want, columns)))
+
+
+# every job that reads a stream
+STREAMS = [ingest.text_file_stream_once, ingest.stream_table_select, ingest.checkpointed_ingest_restart, ingest.word_count_stream_restart,
+           ingest.rolling_word_count_stream, ingest.keyed_map_state_stream, ingest.keyed_running_count_stream, topic.topic_sensor_messages,
+           topic.topic_parse_readings_stream, topic.topic_reformat_to_topic, topic.topic_group_count_avg_stream,
+           topic.topic_rolling_max_by_stream, topic.topic_jump_alert_stream, topic.topic_coldest_window_stream, topic.topic_rising_alert_live,
+           topic.topic_rising_alert_replay, topic.topic_upsert_last_temperature, topic.topic_distinct_readings_stream, topic.topic_sensor_status]
+
+
+@pytest.fixture(scope="module")
+def as_folders(small, tmp_path_factory):
+    """The small tables, each a folder of part files, beside an older copy."""
+    base = tmp_path_factory.mktemp("folders")
+    for name in TABLES:
+        table = pq.read_table(f"{small}/{name}.parquet")
+        os.mkdir(base / f"{name}.parquet")
+        for k in range(3):
+            a, b = k * table.num_rows // 3, (k + 1) * table.num_rows // 3
+            pq.write_table(table.slice(a, b - a), base / f"{name}.parquet" / f"part-{k}.parquet")
+        pq.write_table(table, base / f"{name}_old.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_folders_of_part_files_are_read_whole(spark, small, as_folders, job):
+    found = job(spark, as_folders)
+    assert found.count() > 0 and same(found, job(spark, small))
+
+
+def landed_in_two_runs(spark, small, folder, table, order_col, run):
     """Land the first half of the files, run, land the rest, run again."""
-    parts = copy_split(spark, small, table, tmp_path / "all", 4, order_col)
-    landing = tmp_path / "landing"
+    parts = copy_split(spark, small, table, folder / "all", 4, order_col)
+    landing = folder / "landing"
     landing.mkdir()
+    shutil.copy2(f"{small}/sensor_temps.parquet", landing)
     paths = runner.new_paths(spark, f"test-{table}")
-    for p in parts[:2]:
-        shutil.copy2(p, landing)
-    run(str(landing), paths)
-    for p in parts[2:]:
-        shutil.copy2(p, landing)
-    run(str(landing), paths)
-    return paths
+    for some in (parts[:2], parts[2:]):
+        for p in some:
+            shutil.copy2(p, landing)
+        result = run(str(landing), paths)
+    return paths, result
 
 
 def test_ingest_survives_restart(spark, small, tmp_path):
-    paths = landed_in_two_runs(
-        spark, small, tmp_path, "reading_lines", "line_seq",
-        lambda base, p: ingest.ingest_readings(spark, base, p, max_files_per_trigger=1))
-    cols = ["line_seq", "id", "timestamp", "temperature"]
-    got = rows(ingest.ingested_readings(spark, paths), cols)
-    want = rows(readings.parse_readings(spark, small), cols)
-    assert not any(multiset_diff(got, want))
-    assert len(got) == len({r[0] for r in got})
+    paths, _ = landed_in_two_runs(spark, small, tmp_path, "reading_lines", "line_seq",
+                                  lambda base, p: ingest.ingest_readings(spark, base, p, max_files_per_trigger=1))
+    assert same(ingest.ingested_readings(spark, paths), readings.parse_readings(spark, small))
+
+
+def test_running_count_takes_late_lines_in_their_place(spark, small, tmp_path):
+    # files are cut by text, so later files hold lines with smaller numbers
+    _, counts = landed_in_two_runs(spark, small, tmp_path, "reading_lines", "value",
+                                   lambda base, p: ingest.keyed_running_count_stream(spark, base, p, max_files_per_trigger=1))
+    assert same(counts, readings.keyed_running_count(spark, small))
 
 
 def test_word_totals_survive_restart(spark, small, tmp_path):
-    paths = landed_in_two_runs(
-        spark, small, tmp_path, "word_lines", "line_id",
-        lambda base, p: ingest.update_word_totals(spark, base, p, max_files_per_trigger=1))
-    got = rows(ingest.current_word_totals(spark, paths), ["word", "count"])
-    want = rows(text.batch_word_count(spark, small), ["word", "count"])
-    assert not any(multiset_diff(got, want))
+    paths, _ = landed_in_two_runs(spark, small, tmp_path, "word_lines", "line_id",
+                                  lambda base, p: ingest.update_word_totals(spark, base, p, max_files_per_trigger=1))
+    assert same(ingest.word_totals(paths).read(spark), text.batch_word_count(spark, small))
 
 
 def test_map_state_survives_restart(spark, small, tmp_path):
-    paths = landed_in_two_runs(
-        spark, small, tmp_path, "state_ops", "op_seq",
-        lambda base, p: ingest.update_map_state(spark, base, p, max_files_per_trigger=1))
-    cols = ["sensor", "entry_key", "entry_value"]
-    got = rows(ingest.current_maps(spark, paths), cols)
-    want = rows(state.keyed_map_state(spark, small), cols)
-    assert not any(multiset_diff(got, want))
-
-
-@pytest.fixture()
-def topic_files(spark, small, tmp_path):
-    copy_split(spark, small, "topic_records", tmp_path / "topic", 3, "offset")
-    return str(tmp_path / "topic")
-
-
-def test_topic_jump_alerts_across_micro_batches(spark, small, topic_files):
-    valid, _ = topic_src.parse_messages(topic_src.of_topic(
-        topic_src.topic_replay_stream(spark, topic_files, max_files_per_trigger=1)))
-    alerts = stateful.previous_value_stream(
-        valid, "id", ["offset", "partition"], "temperature",
-        "offset bigint, partition int, id string, previous double, current double", 10.0)
-    paths = runner.new_paths(spark, "test-topic-jumps")
-    runner.run_to_files(alerts, paths.output(), paths.checkpoint)
-    got = spark.read.parquet(paths.output()).select("partition", "offset", "id", "previous",
-                                                    "current")
-    extra, missing = compare(got, duck_connection(small), topic_sql.MESSAGE_JUMPS_OF_TEN_SQL)
-    assert not extra and not missing
-
-
-def test_topic_best_so_far_across_micro_batches(spark, small, topic_files):
-    valid, _ = topic_src.parse_messages(topic_src.of_topic(
-        topic_src.topic_replay_stream(spark, topic_files, max_files_per_trigger=1)))
-    best = stateful.best_so_far_stream(
-        valid, "id", ["offset", "partition"], "temperature", ["partition", "offset", "timestamp"],
-        "offset bigint, partition int, id string, best_partition int, best_offset bigint, "
-        "best_timestamp bigint, temperature double, temperature_is_nan boolean",
-        "partition int, offset bigint, timestamp bigint, temperature double")
-    paths = runner.new_paths(spark, "test-topic-best")
-    runner.run_to_files(best, paths.output(), paths.checkpoint)
-    out = spark.read.parquet(paths.output())
-    got = out.select("partition", "offset", "id", "best_partition", "best_offset",
-                     out.best_timestamp.alias("timestamp"),
-                     stateful.restore_nan("temperature").alias("temperature"))
-    extra, missing = compare(got, duck_connection(small), topic_sql.RUNNING_BEST_MESSAGE_SQL)
-    assert not extra and not missing
+    paths, _ = landed_in_two_runs(spark, small, tmp_path, "state_ops", "op_seq",
+                                  lambda base, p: ingest.update_map_state(spark, base, p, max_files_per_trigger=1))
+    assert same(ingest.map_tables(paths)[1].read(spark), state.keyed_map_state(spark, small))
+
+
+def test_rolling_word_count_survives_restart(spark, small, tmp_path):
+    _, found = landed_in_two_runs(
+        spark, small, tmp_path, "word_lines", "line_id",
+        lambda base, p: ingest.rolling_word_count_stream(spark, base, max_files_per_trigger=1, paths=p))
+    assert not any(compare(found, duck_connection(small), text_sql.RUNNING_WORD_COUNTS_SQL))
+
+
+@pytest.mark.parametrize("job", [j for j in STREAMS if j.__name__.startswith("topic_")], ids=lambda job: job.__name__)
+def test_topic_jobs_resume_and_ignore_the_cuts(spark, small, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(prefix, "DEFAULT_ROWS_PER_BUCKET", 101)
+    # one file per stretch of partitions: order over the topic differs from the order of reading
+    _, found = landed_in_two_runs(spark, small, tmp_path, "topic_records", "partition",
+                                  lambda base, p: job(spark, base, p, max_files_per_trigger=1))
+    assert same(found, job(spark, small))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_registered_topic_jobs_match_statements(spark, data_dir, scale):
-    small = f"{data_dir}/{scale}"
-    duck = duck_connection(small)
-    for job, sql in [(topic_jobs.topic_parse_readings_stream, topic_sql.VALID_MESSAGES_SQL),
-                     (topic_jobs.topic_group_count_avg_stream, topic_sql.MESSAGE_COUNT_AVG_SQL),
-                     (topic_jobs.topic_upsert_last_temperature,
-                      topic_sql.MESSAGE_LAST_TEMPERATURE_TABLE_SQL),
-                     (topic_jobs.topic_jump_alert_stream, topic_sql.MESSAGE_JUMPS_OF_TEN_SQL),
-                     (topic_jobs.topic_rolling_max_by_stream, topic_sql.RUNNING_BEST_MESSAGE_SQL)]:
-        extra, missing = compare(job(spark, small), duck, sql)
+def test_topic_jobs_match_statements(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
+    duck = duck_connection(base)
+    for job, sql in [(topic.topic_parse_readings_stream, topic_sql.VALID_MESSAGES_SQL),
+                     (topic.topic_group_count_avg_stream, topic_sql.MESSAGE_COUNT_AVG_SQL),
+                     (topic.topic_upsert_last_temperature, topic_sql.MESSAGE_LAST_TEMPERATURE_TABLE_SQL),
+                     (topic.topic_jump_alert_stream, topic_sql.MESSAGE_JUMPS_OF_TEN_SQL),
+                     (topic.topic_rolling_max_by_stream, topic_sql.RUNNING_BEST_MESSAGE_SQL),
+                     (topic.topic_distinct_readings_stream, topic_sql.DISTINCT_MESSAGE_READINGS_SQL),
+                     (topic.topic_sensor_status, topic_sql.SENSOR_STATUS_SQL),
+                     (ingest.keyed_running_count_stream, rsql.RUNNING_COUNT_PER_ID_SQL)]:
+        extra, missing = compare(job(spark, base), duck, sql)
         assert not extra and not missing, job.__name__
 
 
 def test_topic_messages_decode_with_replacement(spark, small):
-    got = {(r.partition, r.offset): r.value
-           for r in topic_jobs.topic_sensor_messages(spark, small).collect()}
+    got = {(r.partition, r.offset): r.value for r in topic.topic_sensor_messages(spark, small).collect()}
     raw = spark.read.parquet(f"{small}/topic_records.parquet").where("topic = 'sensor'").collect()
-    assert len(got) == len(raw)
-    for r in raw:
-        want = None if r.value is None else bytes(r.value).decode("utf-8", errors="replace")
-        assert got[(r.partition, r.offset)] == want
+    assert got == {(r.partition, r.offset): None if r.value is None else bytes(r.value).decode("utf-8", errors="replace") for r in raw}
 
 
-def test_rolling_word_count_survives_restart(spark, small, tmp_path):
-    from thermocline.plans import text_sql
-    holder = {}
+def test_replayed_batches_change_nothing(spark, small):
+    target = runner.StoredTable(runner.new_paths(spark, "upsert").output(), "id string, temp double, arrival struct<line_seq:bigint>")
+    first = rows(readings.db_last_temperature_upsert(spark, small, target, batch_id=0))
+    for batch_id in (0, 1, 2, 3):
+        assert not any(multiset_diff(rows(readings.db_last_temperature_upsert(spark, small, target, batch_id)), first))
 
-    def run(base, p):
-        holder["paths"] = p
-        ingest.rolling_word_count_stream(spark, base, max_files_per_trigger=1, paths=p)
 
-    paths = landed_in_two_runs(spark, small, tmp_path, "word_lines", "line_id", run)
-    got = runner.read_batches(spark, paths.output()).select("line_id", "pos", "word", "n")
-    extra, missing = compare(got, duck_connection(small), text_sql.RUNNING_WORD_COUNTS_SQL)
-    assert not extra and not missing
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert runner.read_batches(spark, str(tmp_path / "none"), "a int").collect() == []
+    (tmp_path / "bad" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "bad" / "batch_id=0" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        runner.read_batches(spark, str(tmp_path / "bad"), "a int").collect()

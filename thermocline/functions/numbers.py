@@ -68,27 +68,29 @@ def java_double_string(x: Column) -> Column:
 
     Spark's string cast already prints this way except for some values whose
     output has 16 or more significant digits, where it can print one digit too
-    many.  Only those rows take the slower path: the shortest ``%.{p}e``
-    rendering that reads back exactly, re-laid out.
+    many.  Only those rows take the slower path: the fewest digits that read
+    back exactly, laid out anew.
     """
     cast_text = x.cast("string")
     mantissa = F.regexp_replace(F.substring_index(cast_text, "E", 1), r"[-.]", "")
     significant = F.length(F.regexp_replace(
         F.regexp_replace(mantissa, r"^0+", ""), r"0+$", ""))
-    # first precision p whose %.{p}e rendering reads back exactly; evaluated
-    # only on the rare rows that take this branch
-    def rendered(p: Column) -> Column:
-        return F.call_function("format_string",
-                               F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x)
-
-    sci = F.aggregate(
-        F.sequence(F.lit(0), F.lit(16)), F.lit(None).cast("string"),
-        lambda acc, p: F.coalesce(acc, F.when(rendered(p).try_cast("double") == x, rendered(p))))
-    sci_mantissa = F.substring_index(sci, "e", 1)
-    sci_digits = F.regexp_replace(F.regexp_replace(sci_mantissa, r"[-.]", ""), r"0+$", "")
-    sci_digits = F.when(sci_digits == "", F.lit("0")).otherwise(sci_digits)
-    sci_exp = F.substring_index(sci, "e", -1).cast("int")
+    # The first precision whose rendering, or that with its last digit one up or
+    # down, reads back exactly: the rendering may round an already rounded value.
+    # Evaluated only on the rare rows that take this branch.
+    def digits_at(p: Column) -> Column:
+        text = F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), absx)
+        whole = F.replace(F.substring_index(text, "e", 1), F.lit("."), F.lit("")).cast("long")
+        power = F.substring_index(text, "e", -1).cast("int") - p
+        tried = F.transform(F.array(F.lit(0), F.lit(-1), F.lit(1)), lambda d: F.struct(
+            (whole + d).cast("string").alias("digits"), power.alias("power")))
+        return F.get(F.filter(tried, lambda t: F.concat(t.digits, F.lit("E"), t.power).try_cast("double") == absx), F.lit(0))
+
     absx = F.abs(x)
+    found = F.aggregate(F.sequence(F.lit(0), F.lit(16)), F.lit(None).cast("struct<digits:string,power:int>"),
+                        lambda acc, p: F.coalesce(acc, digits_at(p)))
+    sci_digits = F.rtrim(found.digits, F.lit("0"))
+    sci_exp = F.length(found.digits) - 1 + found.power
     shortest = _java_layout(sci_digits, sci_exp, x < 0,
                             (absx >= F.lit(1e-3)) & (absx < F.lit(1e7)))
     special = F.isnan(x) | (absx == F.lit(float("inf"))) | (x == 0)

@@ -17,14 +17,12 @@ def split_dropping_trailing_empty(value: Column, delimiter: str) -> Column:
     - leading and doubled delimiters give empty tokens in place
       (``',a'`` -> ``['', 'a']``, ``'a,,b,,'`` -> ``['a', '', 'b']``).
 
-    Stays a JVM expression: one regex strip of the trailing delimiters and one
-    split.  ``\\z`` anchors at the true end of input, so a trailing carriage
-    return stays inside the last token.
+    Stays a JVM expression: trailing delimiters are trimmed, then one split.
     """
     if len(delimiter) != 1:
         raise ValueError("delimiter must be one character")
     quoted = re.escape(delimiter)
-    stripped = F.regexp_replace(value, f"[{quoted}]+\\z", "")
+    stripped = F.rtrim(value, F.lit(delimiter))
     empty = F.array().cast("array<string>")
     return (F.when(value.isNull(), F.lit(None).cast("array<string>"))
             .when(value == "", F.array(F.lit("")))

@@ -45,6 +45,12 @@ def map_registers(ops: DataFrame, key: str = "sensor", seq: str = "op_seq",
             .agg(F.max_by("_op", "_seq").alias("_last"), F.max("_seq").alias("_last_seq")))
 
 
+def merged_registers(registers: DataFrame, key: str = "sensor", entry_key: str = "entry_key") -> DataFrame:
+    """One register of each entry and key, the later write winning."""
+    return (registers.groupBy(key, "_is_clear", entry_key)
+            .agg(F.max_by("_last", "_last_seq").alias("_last"), F.max("_last_seq").alias("_last_seq")))
+
+
 def maps_from_registers(registers: DataFrame, key: str = "sensor",
                         entry_key: str = "entry_key",
                         entry_value: str = "entry_value") -> DataFrame:

@@ -5,14 +5,12 @@ one task.  When one sensor or one word holds a third of all rows, that task
 is the whole job.  The scans here split each key's sequence into ranges of
 the order column (*buckets*) instead:
 
-1. ``bucketize`` gives every row a bucket number from the order column's
-   range, sized so a bucket holds at most ``rows_per_bucket`` rows overall,
-   and hash-partitions the rows by (key, bucket) once.
+1. ``bucketize`` gives every row a bucket number from quantiles of the order
+   column, so that a bucket holds about ``rows_per_bucket`` rows overall, and
+   hash-partitions the rows by (key, bucket) once.
 2. A small per-(key, bucket) summary (count, max, last value, ...) is
-   aggregated from the same partitioned rows.  Spark reuses the exchange
-   (one read and parse of the input) when both passes need the same
-   columns, so callers narrow the input first and summaries reference the
-   order column.
+   aggregated from the same partitioned rows: one exchange, and so one read
+   and parse of the input, feeds both passes.
 3. A window over the summary, ordered by bucket, turns summaries into the
    *carry* each bucket starts from; a hot key has at most one summary row per
    bucket, so this window is small.
@@ -21,7 +19,7 @@ the order column (*buckets*) instead:
    (key, bucket) partitioning, so the large side is shuffled exactly once.
 
 Global scans (no key) use the same steps with an empty key list; their carry
-table has one row per bucket and is broadcast behind an explicit size check.
+table has one row per bucket.
 """
 
 from __future__ import annotations
@@ -37,35 +35,58 @@ BUCKET = "_bucket"
 # Rows per order-range bucket.  A bucket is the largest unit one task handles
 # in a scan, so it bounds per-task memory and time whatever the key skew.
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
-# Largest bucket table that is broadcast for a global scan (rows).
-MAX_BROADCAST_BUCKETS = 1 << 20
+# Quantiles that bucket bounds are taken from; with more buckets than that,
+# each stretch between two quantiles is cut into equal ranges.
+MAX_QUANTILES = 4096
 
 
 @dataclass(frozen=True)
 class BucketSpec:
-    low: int
-    width: int
-    count: int
+    """``bounds`` are the lower ends of all stretches but the first, ascending;
+    a stretch from ``lows[i]`` on is cut into ranges of ``widths[i]``."""
+    bounds: tuple[int, ...] = ()
+    lows: tuple[int, ...] = (0,)
+    widths: tuple[int, ...] = (0,)
+    ranges: int = 1
 
     def column(self, order_col: str) -> Column:
-        return F.expr(f"(`{order_col}` - {self.low}L) div {self.width}L")
+        """Bucket number, growing with the order column."""
+        if not self.bounds:
+            return F.lit(0).cast("long")
+        value = F.col(order_col)
+        bounds = F.array(*map(F.lit, self.bounds))
+        # binary search: try ever smaller steps and keep those that stay at or below the value
+        steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(self.bounds).bit_length()))])
+        stretch = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+            F.get(bounds, at + step - 1) <= value, step).otherwise(0))
+        if self.ranges == 1:
+            return stretch.cast("long")
+        lows, widths = (F.array(*map(F.lit, x)) for x in (self.lows, self.widths))
+        numbers = F.transform(F.array(stretch), lambda i: i * self.ranges + F.least(
+            F.lit(self.ranges - 1), F.greatest(F.lit(0), F.floor((value - F.get(lows, i)) / F.get(widths, i)))))
+        return F.get(numbers, F.lit(0)).cast("long")
 
 
 def bucket_spec(stats_source: DataFrame, order_col: str,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> BucketSpec:
-    """Plan order-range buckets from min, max and row count of ``order_col``.
+    """Plan buckets of about equal row counts from quantiles of ``order_col``.
 
-    One small aggregate job over a single column (the caller should pass the
-    raw table, pruned to that column, so nothing else is read).
+    The caller passes the raw table pruned to that column, so nothing else is
+    read; the rows are only counted when one bucket is enough.
     """
-    row = stats_source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                           F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return BucketSpec(0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    count = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / count))
-    return BucketSpec(lo, width, math.ceil((hi - lo + 1) / width))
+    buckets = math.ceil(stats_source.count() / max(1, rows_per_bucket))
+    if buckets <= 1:
+        return BucketSpec()
+    n = min(buckets, MAX_QUANTILES)
+    shares = [k / n for k in range(n + 1)]
+    ends = stats_source.agg(F.percentile_approx(order_col, shares, 10 * n)).first()[0]
+    if ends is None:
+        return BucketSpec()
+    bounds = sorted({int(x) for x in ends[1:-1]})
+    lows = [int(ends[0]), *bounds]
+    ranges = math.ceil(buckets / n)
+    widths = [max(1, math.ceil((high - low) / ranges)) for low, high in zip(lows, [*bounds, int(ends[-1]) + 1])]
+    return BucketSpec(tuple(bounds), tuple(lows), tuple(widths), ranges)
 
 
 @dataclass
@@ -85,10 +106,13 @@ class Bucketed:
         return Window.partitionBy(*self.part).orderBy(*self.order)
 
     def summarize(self, *aggs: Column) -> DataFrame:
-        """Per-(key, bucket) aggregates of the partitioned rows.  When the
-        summary needs the same columns as the main pass, Spark reuses the
-        (key, bucket) exchange and the input is read once."""
-        return self.df.groupBy(*self.part).agg(*aggs)
+        """Per-(key, bucket) aggregates of the partitioned rows.
+
+        The hash of all columns keeps them in the summary's input, so that it
+        is the same exchange as the main pass's and the source is read once.
+        """
+        summary = self.df.groupBy(*self.part).agg(*aggs, F.max(F.xxhash64(*self.df.columns)).alias("_row"))
+        return summary.where(F.col("_row").isNotNull()).drop("_row")
 
     def over_buckets(self) -> Window:
         """Window over a key's summary rows ordered by bucket."""
@@ -99,9 +123,6 @@ class Bucketed:
         """Join a per-(key, bucket) carry table onto ``target`` (null-safe)."""
         renamed = carry.select(*[F.col(c).alias(f"_c_{c}") for c in self.part],
                                *[c for c in carry.columns if c not in self.part])
-        if not self.keys and self.spec.count <= MAX_BROADCAST_BUCKETS:
-            # one row per bucket, and the bucket count is known and checked
-            renamed = F.broadcast(renamed)
         cond = reduce(lambda a, b: a & b,
                       [target[c].eqNullSafe(renamed[f"_c_{c}"]) for c in self.part])
         joined = target.join(renamed, cond, "left")

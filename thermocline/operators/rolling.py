@@ -22,14 +22,11 @@ def _prev_frame(b: Bucketed) -> Window:
     return b.over_buckets().rowsBetween(_UNB, -1)
 
 
-def running_count(b: Bucketed, out: str = "n", where: Column | None = None) -> DataFrame:
-    """1-based position of each row within its key (or of rows matching
-    ``where``: then the count of matching rows up to and including this row)."""
-    one = F.lit(1) if where is None else F.when(where, F.lit(1)).otherwise(F.lit(0))
-    # counting the order column (never null) keeps it in the summary pass, so
-    # both passes need the same columns and share one exchange
-    counted = F.count(b.order[0]) if where is None else F.sum(one)
-    summary = b.summarize(counted.alias("_cnt"))
+def running_count(b: Bucketed, out: str = "n", weight: Column | None = None) -> DataFrame:
+    """1-based position of each row within its key, or with ``weight`` the sum
+    of that whole number over the rows up to and including this one."""
+    one = F.lit(1) if weight is None else weight
+    summary = b.summarize(F.sum(one).alias("_cnt"))
     carry = summary.select(*b.part, F.coalesce(F.sum("_cnt").over(_prev_frame(b)),
                                                F.lit(0)).cast("long").alias("_carry_n"))
     running = F.sum(one).over(b.within().rowsBetween(_UNB, 0))
@@ -38,24 +35,34 @@ def running_count(b: Bucketed, out: str = "n", where: Column | None = None) -> D
             .drop("_carry_n"))
 
 
+def running_maxima(b: Bucketed, values: dict[str, str]) -> DataFrame:
+    """Add the largest value of the key so far (NaN wins, nulls don't count) of
+    each column in ``values`` under the name given there."""
+    summary = b.summarize(*[F.max(value).alias(f"_mx{out}") for value, out in values.items()])
+    carry = summary.select(*b.part, *[F.max(f"_mx{out}").over(_prev_frame(b)).alias(f"_carry{out}") for out in values.values()])
+    w = b.within().rowsBetween(_UNB, 0)
+    return (b.attach(b.df, carry)
+            .withColumns({out: F.greatest(F.col(f"_carry{out}"), F.max(value).over(w)) for value, out in values.items()})
+            .drop(*[f"_carry{out}" for out in values.values()]))
+
+
 def running_max(b: Bucketed, value: str, out: str) -> DataFrame:
     """Largest ``value`` of the key so far (NaN wins)."""
-    summary = b.summarize(F.max(value).alias("_mx"))
-    carry = summary.select(*b.part, F.max("_mx").over(_prev_frame(b)).alias("_carry_mx"))
-    running = F.max(value).over(b.within().rowsBetween(_UNB, 0))
-    return (b.attach(b.df, carry)
-            .withColumn(out, F.greatest(F.col("_carry_mx"), running))
-            .drop("_carry_mx"))
+    return running_maxima(b, {value: out})
 
 
-def first_of_key(b: Bucketed, df: DataFrame, value: str, out: str) -> DataFrame:
-    """Attach ``value`` of the key's first row (lowest order) to every row."""
-    first = F.min(F.struct(*[F.col(c) for c in b.order], F.col(value).alias("_v")))
-    summary = b.summarize(first.alias("_first"))
-    carry = summary.select(*b.part, F.min("_first").over(
-        Window.partitionBy(*b.keys) if b.keys else Window.partitionBy()
-    )["_v"].alias(out))
-    return b.attach(df, carry)
+def running_max_with_first(b: Bucketed, value: str, first: str, out: str, first_out: str) -> DataFrame:
+    """Largest ``value`` of the key so far (NaN wins), and ``first`` of the key's
+    first row, which is never null, from one summary."""
+    earliest = F.min(F.struct(*[F.col(c) for c in b.order], F.col(first).alias("_v")))
+    summary = b.summarize(F.max(value).alias("_mx"), earliest.alias("_first"))
+    carry = summary.select(*b.part, F.max("_mx").over(_prev_frame(b)).alias("_carry_mx"),
+                           F.min("_first").over(_prev_frame(b))["_v"].alias("_carry_first"))
+    w = b.within().rowsBetween(_UNB, 0)
+    return (b.attach(b.df, carry)
+            .withColumns({out: F.greatest(F.col("_carry_mx"), F.max(value).over(w)),
+                          first_out: F.coalesce(F.col("_carry_first"), F.first(first).over(w))})
+            .drop("_carry_mx", "_carry_first"))
 
 
 def running_best(b: Bucketed, value: str, payload: list[str], out: str = "_best") -> DataFrame:
@@ -89,31 +96,28 @@ def previous_value(b: Bucketed, value: str, out: str, df: DataFrame | None = Non
             .drop("_carry_prev"))
 
 
-def _carried_tail(b: Bucketed, value: str, cap: int, extra: list[Column]) -> DataFrame:
-    """Rows with in-bucket columns ``extra`` plus ``_carry_tail``: the last
-    ``cap`` values of the key before this row's bucket, oldest first."""
+def _with_tails(b: Bucketed, value: str, cap: int, counted: bool) -> DataFrame:
+    """Rows with ``_inside``, the last values of their bucket up to and including
+    their own (at most ``cap``), and ``_carry_tail``, the last ``cap - 1`` values
+    of the key before the bucket, oldest first; with ``counted`` also the row's
+    position ``_k`` within the key."""
     w = b.within()
-    windowed = b.df.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*b.part)).alias("_bucket_rows"),
-        *extra)
-    order_struct = F.struct(*[F.col(c) for c in b.order], F.col(value).alias("_v"))
-    tails = (windowed.where(F.col("_rn") > F.col("_bucket_rows") - cap)
-             .groupBy(*b.part)
-             .agg(F.sort_array(F.collect_list(order_struct))["_v"].alias("_tail")))
+    order = F.struct(*[F.col(c) for c in b.order])
+    # the last values of a bucket are the largest by order of its rows
+    inside = F.collect_list(F.col(value).cast("double")).over(w.rowsBetween(-(cap - 1), 0))
+    rows = b.df.select("*", inside.alias("_inside"), F.row_number().over(w).alias("_k"))
+    tails = rows.groupBy(*b.part).agg(F.max_by("_inside", order).alias("_tail"), F.max("_k").alias("_n"))
     # each non-empty bucket holds at least one row, so the previous `cap`
     # buckets hold at least `cap` values
     flat = F.flatten(F.collect_list("_tail").over(b.over_buckets().rowsBetween(-cap, -1)))
-    carry = tails.select(*b.part, F.slice(flat, F.greatest(F.size(flat) - cap + 1, F.lit(1)),
-                                          cap).alias("_carry_tail"))
-    return b.attach(windowed, carry)
+    carry = tails.select(*b.part, F.slice(flat, F.greatest(F.size(flat) - cap + 2, F.lit(1)), cap).alias("_carry_tail"),
+                         F.coalesce(F.sum("_n").over(_prev_frame(b)), F.lit(0)).alias("_before"))
+    joined = b.attach(rows, carry)
+    return joined.withColumn("_k", F.col("_k") + F.col("_before")).drop("_before") if counted else joined.drop("_k", "_before")
 
 
-def _last_n(carry: Column, need: Column) -> Column:
-    take = F.least(need, F.coalesce(F.size(carry), F.lit(0)))
-    empty = F.array().cast("array<double>")
-    return F.when(take > 0, F.slice(carry, F.size(carry) - take + 1, take)).otherwise(empty)
+def _last(values: Column, n: int | Column) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), F.lit(n) if isinstance(n, int) else n)
 
 
 def recent_history(b: Bucketed, value: str, cap: int, out: str = "history") -> DataFrame:
@@ -121,28 +125,21 @@ def recent_history(b: Bucketed, value: str, cap: int, out: str = "history") -> D
     current row.  Memory per row and per bucket summary is bounded by ``cap``."""
     if cap <= 0:
         return b.df.withColumn(out, F.array().cast("array<double>"))
-    inside = F.collect_list(F.col(value).cast("double")).over(b.within().rowsBetween(-cap, -1))
-    df = _carried_tail(b, value, cap, [inside.alias("_inside")])
-    need = F.lit(cap) - F.size("_inside")
-    return (df.withColumn(out, F.concat(_last_n(F.col("_carry_tail"), need), F.col("_inside")))
-            .drop("_inside", "_carry_tail", "_rn", "_bucket_rows"))
+    rows = _with_tails(b, value, cap + 1, counted=False)
+    both = F.concat("_carry_tail", "_inside")
+    earlier = F.slice(both, F.lit(1), F.size(both) - 1)
+    return rows.withColumn(out, _last(earlier, cap)).drop("_inside", "_carry_tail")
 
 
 def sliding_count_average(b: Bucketed, value: str, size: int, slide: int,
                           k_out: str = "k", out: str = "avg_temp") -> DataFrame:
     """Every ``slide``-th row of a key: the mean of its last ``size`` values
     (fewer at the start).  Rows between firings are dropped."""
-    counted = running_count(b, "_k")
-    cb = Bucketed(counted, b.keys, b.order, b.spec)
-    inside = F.collect_list(F.col(value).cast("double")).over(cb.within().rowsBetween(-(size - 1), 0))
-    df = _carried_tail(cb, value, size - 1, [inside.alias("_inside")])
-    need = F.least(F.col("_k"), F.lit(size)) - F.size("_inside")
-    window_values = F.concat(_last_n(F.col("_carry_tail"), need), F.col("_inside"))
+    rows = _with_tails(b, value, size, counted=True).where(F.col("_k") % slide == 0)
+    window_values = _last(F.concat("_carry_tail", "_inside"), size)
     total = F.aggregate(window_values, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    return (df.where(F.col("_k") % slide == 0)
-            .withColumn(out, total / F.size(window_values))
-            .withColumnRenamed("_k", k_out)
-            .drop("_inside", "_carry_tail", "_rn", "_bucket_rows"))
+    return (rows.withColumn(out, total / F.size(window_values))
+            .withColumn(k_out, F.col("_k").cast("long")).drop("_k", "_inside", "_carry_tail"))
 
 
 def running_count_sum(b: Bucketed, value: str) -> DataFrame:
@@ -180,6 +177,6 @@ def count_avg_changelog(b: Bucketed, key: str, value: str, seq_col: str) -> Data
                     F.col("_m.cnt").alias("cnt"), F.col("_m.avg_temp").alias("avg_temp")))
 
 
-__all__ = ["running_count", "running_max", "first_of_key", "running_best",
+__all__ = ["running_count", "running_max", "running_maxima", "running_max_with_first", "running_best",
            "previous_value", "recent_history", "sliding_count_average",
            "running_count_sum", "count_avg_changelog", "BUCKET"]

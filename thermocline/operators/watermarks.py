@@ -21,7 +21,8 @@ MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null where the value is out of range."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(seconds))
+    in_range = seconds.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS)
+    return F.when(in_range, F.timestamp_seconds(seconds.cast("long")))
 
 
 def micros_to_timestamp(micros: Column) -> Column:
@@ -31,10 +32,8 @@ def micros_to_timestamp(micros: Column) -> Column:
 def with_max_seen(b: Bucketed, seconds: str, out: str, inclusive: bool) -> DataFrame:
     """Add ``out``: the largest ``seconds`` among rows up to (``inclusive``) or
     strictly before each row in scan order; null when there is none."""
-    # the row count keeps the order column in the summary pass, so both
-    # passes need the same columns and share one exchange
-    summary = b.summarize(F.max(seconds).alias("_mx"), F.count(b.order[0]).alias("_n"))
-    carry = summary.select(*b.part, F.max(F.when(F.col("_n") > 0, F.col("_mx"))).over(
+    summary = b.summarize(F.max(seconds).alias("_mx"))
+    carry = summary.select(*b.part, F.max("_mx").over(
         b.over_buckets().rowsBetween(Window.unboundedPreceding, -1)
     ).alias("_carry_mx"))
     end = 0 if inclusive else -1
@@ -48,13 +47,18 @@ def watermark_micros(max_seen_seconds: Column, delay_micros: int) -> Column:
 
 
 def safe_watermark(max_seen_seconds: Column, delay_micros: int) -> Column:
-    in_range = F.abs(max_seen_seconds) <= F.lit(MAX_TIMESTAMP_SECONDS - 1)
+    in_range = max_seen_seconds.between(1 - MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS - 1)
     return F.when(in_range, micros_to_timestamp(watermark_micros(max_seen_seconds, delay_micros)))
 
 
+def exact(seconds: Column) -> Column:
+    """Wide enough that differences and window ends of any BIGINT fit."""
+    return seconds.cast("decimal(20,0)")
+
+
 def window_end_seconds(seconds: Column, size_seconds: int) -> Column:
     """End of the epoch-aligned ``[start, end)`` window holding ``seconds``."""
-    return seconds - F.pmod(seconds, F.lit(size_seconds)) + F.lit(size_seconds)
+    return exact(seconds) - F.pmod(seconds, F.lit(size_seconds)) + F.lit(size_seconds)
 
 
 def lateness_flags(df: DataFrame, seconds: str, max_before: str, delay_seconds: int,
@@ -62,7 +66,7 @@ def lateness_flags(df: DataFrame, seconds: str, max_before: str, delay_seconds:
     """Add ``_behind`` (event time before the watermark) and ``_dropped``
     (its window already closed: window end <= watermark).  Rows with no
     watermark yet are neither."""
-    wm = F.col(max_before) - F.lit(delay_seconds)
+    wm = exact(F.col(max_before)) - F.lit(delay_seconds)
     end = window_end_seconds(F.col(seconds), window_seconds)
-    return (df.withColumn("_behind", F.coalesce(F.col(seconds) < wm, F.lit(False)))
+    return (df.withColumn("_behind", F.coalesce(exact(F.col(seconds)) < wm, F.lit(False)))
             .withColumn("_dropped", F.coalesce(end <= wm, F.lit(False))))

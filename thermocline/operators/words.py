@@ -43,5 +43,6 @@ def approx_distinct(tokens: DataFrame, lg_config_k: int = 18) -> DataFrame:
     with the input.  At 18 the relative standard error is about 0.2%, so a
     2% error bound holds with a margin of about ten standard errors.
     """
-    sketch = F.hll_sketch_agg("word", lg_config_k)
+    # sketches pass over empty strings, so every word gets a letter in front
+    sketch = F.hll_sketch_agg(F.concat(F.lit("w"), F.col("word")), lg_config_k)
     return tokens.agg(F.hll_sketch_estimate(sketch).alias("distinct_words"))

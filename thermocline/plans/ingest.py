@@ -1,10 +1,10 @@
-"""Incremental file-stream jobs: line delivery, checkpointed ingest, word
-totals and per-sensor map state, each resumable from its checkpoint.
+"""Incremental file-stream jobs: line delivery, checkpointed ingest, running
+counts, word totals and per-sensor map state, each resumable.
 
 ``base`` holds the landed files (Parquet tables of raw rows here); a stream
-lists them, processes what is present (``availableNow``) and stops.  Running
-the same job again with the same ``paths`` resumes from the checkpoint:
-files already committed are not read again and state carries over.
+lists them, processes what is present and stops.  Running the same job again
+with the same ``paths`` goes on from its checkpoint: files already committed are
+not read again and stored tables are carried on.
 """
 
 from __future__ import annotations
@@ -12,28 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.operators import words
-from thermocline.operators.mapstate import map_registers, maps_from_registers
-from thermocline.operators import tables
+from thermocline.operators import tables, words
+from thermocline.operators.mapstate import map_registers, maps_from_registers, merged_registers
 from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
 from thermocline.operators.rolling import running_count
 from thermocline.sources.tables import stream_table
 from thermocline.streaming import runner
+from thermocline.streaming.runner import StoredTable, StreamPaths
 
 READINGS_SCHEMA = "line_seq bigint, id string, timestamp bigint, temperature double"
 
 
-def file_stream(spark: SparkSession, base: str, table: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` landed under ``base``."""
-    return stream_table(spark, base, table, max_files_per_trigger)
-
-
 def text_file_stream_once(spark: SparkSession, base: str) -> DataFrame:
     """Deliver every line present at start exactly once, then stop."""
     paths = runner.new_paths(spark, "text_file_stream_once")
-    lines = file_stream(spark, base, "reading_lines").select("line_seq", "value")
+    lines = stream_table(spark, base, "reading_lines").select("line_seq", "value")
     runner.run_to_files(lines, paths.output(), paths.checkpoint)
     return spark.read.schema("line_seq bigint, value string").parquet(paths.output())
 
@@ -42,19 +36,18 @@ def stream_table_select(spark: SparkSession, base: str, sensor: str = "sensor_1"
     """Register the reading stream as the named table ``readings`` and emit
     id and temperature of one sensor as an append-only stream."""
     paths = runner.new_paths(spark, "stream_table_select")
-    lines = file_stream(spark, base, "reading_lines").select("line_seq", "value")
+    lines = stream_table(spark, base, "reading_lines").select("line_seq", "value")
     tables.register_readings(parse_lines(lines), "readings", temperature_as="temperature")
-    selected = spark.sql(f"SELECT id, temperature FROM readings WHERE id = '{sensor}'")
-    runner.run_to_files(selected, paths.output(), paths.checkpoint, output_mode="append")
+    selected = spark.sql("SELECT id, temperature FROM readings WHERE id = :sensor", {"sensor": sensor})
+    runner.run_to_files(selected, paths.output(), paths.checkpoint)
     return spark.read.schema("id string, temperature double").parquet(paths.output())
 
 
-def ingest_readings(spark: SparkSession, base: str, paths: runner.StreamPaths,
+def ingest_readings(spark: SparkSession, base: str, paths: StreamPaths,
                     max_files_per_trigger: int | None = None) -> None:
     """Parse newly landed lines into the ``readings`` table and quarantine
-    the rest, each micro-batch written once (replays overwrite their own
-    batch folder).  Call again with the same ``paths`` to resume."""
-    lines = (file_stream(spark, base, "reading_lines", max_files_per_trigger)
+    the rest, each micro-batch written once."""
+    lines = (stream_table(spark, base, "reading_lines", max_files_per_trigger)
              .select("line_seq", "value")
              .withColumn("_reading", reading_struct(F.col("value"))))
     writer = runner.idempotent_batch_writer({
@@ -64,9 +57,8 @@ def ingest_readings(spark: SparkSession, base: str, paths: runner.StreamPaths,
     runner.run_foreach_batch(lines, writer, paths.checkpoint)
 
 
-def ingested_readings(spark: SparkSession, paths: runner.StreamPaths) -> DataFrame:
-    return (runner.read_batches(spark, paths.output("readings"), READINGS_SCHEMA)
-            .select("line_seq", "id", "timestamp", "temperature"))
+def ingested_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return runner.read_batches(spark, paths.output("readings"), READINGS_SCHEMA)
 
 
 def checkpointed_ingest_restart(spark: SparkSession, base: str) -> DataFrame:
@@ -75,70 +67,59 @@ def checkpointed_ingest_restart(spark: SparkSession, base: str) -> DataFrame:
     return ingested_readings(spark, paths)
 
 
-def update_word_totals(spark: SparkSession, base: str, paths: runner.StreamPaths,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Streaming word totals (checkpointed aggregation state); each
-    micro-batch writes the words whose totals changed."""
-    lines = file_stream(spark, base, "word_lines", max_files_per_trigger)
-    totals = words.word_count(words.tokenize(lines))
-    writer = runner.idempotent_batch_writer({"changes": lambda b: b}, paths)
-    runner.run_foreach_batch(totals, writer, paths.checkpoint, output_mode="update")
+def keyed_running_count_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of readings per sensor while lines stream in.  Counts are
+    taken over the readings stored so far, so a line that comes late takes its
+    place by ``line_seq`` and raises the counts behind it."""
+    paths = paths or runner.new_paths(spark, "keyed_running_count_stream")
+    ingest_readings(spark, base, paths, max_files_per_trigger)
+    counted = running_count(plan_buckets(ingested_readings(spark, paths).select("line_seq", "id"), ["id"], ["line_seq"]), "n")
+    return counted.select("line_seq", "id", "n")
+
 
+def word_totals(paths: StreamPaths) -> StoredTable:
+    return StoredTable(paths.output("totals"), "word string, count bigint")
 
-def current_word_totals(spark: SparkSession, paths: runner.StreamPaths) -> DataFrame:
-    changes = runner.read_batches(spark, paths.output("changes"), "word string, count bigint")
-    return runner.latest_versions(changes, ["word"]).select("word", "count")
+
+def _add_counts(table: DataFrame, rows: DataFrame) -> DataFrame:
+    return table.unionByName(rows).groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def update_word_totals(spark: SparkSession, base: str, paths: StreamPaths,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Add the words of newly landed lines to the table of current totals."""
+    totals = word_totals(paths)
+    runner.run_foreach_batch(
+        stream_table(spark, base, "word_lines", max_files_per_trigger),
+        lambda batch, batch_id: totals.merge(words.word_count(words.tokenize(batch)), batch_id, _add_counts), paths.checkpoint)
 
 
 def word_count_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     paths = runner.new_paths(spark, "word_count_stream_restart")
     update_word_totals(spark, base, paths)
-    return current_word_totals(spark, paths)
-
-
-def _previous_totals(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest word-totals snapshot written before ``batch_id``."""
-    try:
-        snapshots = spark.read.parquet(path)
-    except Exception:
-        return None
-    earlier = snapshots.where(F.col(runner.BATCH_ID) < batch_id)
-    newest = earlier.agg(F.max(runner.BATCH_ID)).first()[0]
-    if newest is None:
-        return None
-    return earlier.where(F.col(runner.BATCH_ID) == newest).select("word", "total")
+    return word_totals(paths).read(spark)
 
 
-def running_word_counts(spark: SparkSession, paths: runner.StreamPaths):
+def running_word_counts(paths: StreamPaths):
     """``foreachBatch`` body: running counts of one micro-batch of lines.
 
     The batch's tokens get a skew-proof bucketed running count per word
     (hot words are split over order-range buckets), offset by each word's
-    total from earlier micro-batches (a snapshot written per batch).  Both
-    outputs go to ``batch_id=<n>`` folders, so a replayed batch overwrites
-    its own results and reads the same earlier snapshot.
+    total from earlier micro-batches.
     """
+    totals = word_totals(paths)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             tokens = words.tokenize(batch)
-            b = plan_buckets(tokens, ["word"], ["line_id", "pos"],
-                             stats_source=batch.select("line_id"))
-            counted = running_count(b, "_n")
-            prev = _previous_totals(spark, paths.output("totals"), batch_id)
-            if prev is not None:
-                counted = counted.join(prev, "word", "left")
-            else:
-                counted = counted.withColumn("total", F.lit(None).cast("bigint"))
-            out = counted.select("line_id", "pos", "word",
-                                 (F.coalesce("total", F.lit(0)) + F.col("_n")).alias("n"))
-            (out.write.mode("overwrite")
-             .parquet(f"{paths.output()}/{runner.BATCH_ID}={batch_id}"))
-            added = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-            totals = added if prev is None else prev.unionByName(added)
-            (totals.groupBy("word").agg(F.sum("total").alias("total"))
-             .write.mode("overwrite")
-             .parquet(f"{paths.output('totals')}/{runner.BATCH_ID}={batch_id}"))
+            b = plan_buckets(tokens, ["word"], ["line_id", "pos"], stats_source=batch.select("line_id"))
+            earlier = totals.read(batch.sparkSession, before=batch_id)
+            out = running_count(b, "_n").join(earlier, "word", "left").select(
+                "line_id", "pos", "word", (F.coalesce("count", F.lit(0)) + F.col("_n")).alias("n"))
+            out.write.mode("overwrite").parquet(f"{paths.output()}/{runner.BATCH_ID}={batch_id}")
+            totals.merge(words.word_count(tokens), batch_id, _add_counts)
         finally:
             batch.unpersist()
     return run
@@ -146,36 +127,36 @@ def running_word_counts(spark: SparkSession, paths: runner.StreamPaths):
 
 def rolling_word_count_stream(spark: SparkSession, base: str,
                               max_files_per_trigger: int | None = None,
-                              paths: runner.StreamPaths | None = None) -> DataFrame:
+                              paths: StreamPaths | None = None) -> DataFrame:
     """Running count per word over a stream of lines; each occurrence gets
     the word's count so far, in (line_id, position) order."""
     paths = paths or runner.new_paths(spark, "rolling_word_count")
-    lines = file_stream(spark, base, "word_lines", max_files_per_trigger).select("line_id", "value")
-    runner.run_foreach_batch(lines, running_word_counts(spark, paths), paths.checkpoint)
-    return (runner.read_batches(spark, paths.output(), "line_id bigint, pos int, word string, n bigint")
-            .select("line_id", "pos", "word", "n"))
+    lines = stream_table(spark, base, "word_lines", max_files_per_trigger).select("line_id", "value")
+    runner.run_foreach_batch(lines, running_word_counts(paths), paths.checkpoint)
+    return runner.read_batches(spark, paths.output(), "line_id bigint, pos int, word string, n bigint")
+
+
+def map_tables(paths: StreamPaths) -> tuple[StoredTable, StoredTable]:
+    """Last writes of every map entry, and the current maps."""
+    return (StoredTable(paths.output("registers"), "sensor string, _is_clear boolean, entry_key string, "
+                        "_last struct<kind:string,value:double>, _last_seq bigint"),
+            StoredTable(paths.output("maps"), "sensor string, entry_key string, entry_value double"))
 
 
-def update_map_state(spark: SparkSession, base: str, paths: runner.StreamPaths,
+def update_map_state(spark: SparkSession, base: str, paths: StreamPaths,
                      max_files_per_trigger: int | None = None) -> None:
-    """Per-sensor map registers as checkpointed streaming aggregation state;
-    each micro-batch writes the registers it changed."""
-    ops = file_stream(spark, base, "state_ops", max_files_per_trigger)
-    writer = runner.idempotent_batch_writer({"registers": lambda b: b}, paths)
-    runner.run_foreach_batch(map_registers(ops), writer, paths.checkpoint, output_mode="update")
+    """Apply newly landed operations to the stored maps."""
+    registers, maps = map_tables(paths)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        registers.merge(map_registers(batch), batch_id, lambda table, rows: merged_registers(table.unionByName(rows)))
+        current = maps_from_registers(registers.read(batch.sparkSession))
+        maps.merge(current, batch_id, lambda _, rows: rows)
 
-def current_maps(spark: SparkSession, paths: runner.StreamPaths) -> DataFrame:
-    """The current maps table: newest version of every register, resolved."""
-    changes = runner.read_batches(
-        spark, paths.output("registers"),
-        "sensor string, _is_clear boolean, entry_key string, "
-        "_last struct<kind:string,value:double>, _last_seq bigint")
-    registers = runner.latest_versions(changes, ["sensor", "_is_clear", "entry_key"])
-    return maps_from_registers(registers)
+    runner.run_foreach_batch(stream_table(spark, base, "state_ops", max_files_per_trigger), apply, paths.checkpoint)
 
 
 def keyed_map_state_stream(spark: SparkSession, base: str) -> DataFrame:
     paths = runner.new_paths(spark, "keyed_map_state_stream")
     update_map_state(spark, base, paths)
-    return current_maps(spark, paths)
+    return map_tables(paths)[1].read(spark)

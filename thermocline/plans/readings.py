@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from thermocline.operators import alerts, rolling, routing, tables, windows
 from thermocline.operators.formatting import reading_message
-from thermocline.operators.parsing import (drop_key_lines, line_fields, line_lengths,
-                                           parse_lines, reject_lines, validation_report)
+from thermocline.operators.mapstate import CLEAR, PUT, REMOVE, normalized_op
+from thermocline.operators.parsing import (READING_COLUMNS, drop_key_lines, line_fields, line_lengths,
+                                           parse_lines, reject_lines, validation_report, with_parsed)
 from thermocline.operators import prefix
 from thermocline.operators.prefix import Bucketed, plan_buckets
 from thermocline.operators.udfs import TaskHooks, map_with_task_hooks
@@ -23,9 +24,11 @@ from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
                                               seconds_to_timestamp, window_end_seconds,
                                               with_max_seen)
 from thermocline.session import scratch_folder
-from thermocline.sinks.files import read_headerless_csv, write_headerless_csv
+from thermocline.sinks.files import (read_headerless_csv, read_lines_by_source, write_headerless_csv,
+                                     write_lines_by_source)
 from thermocline.sources.files import register_reading_csv
-from thermocline.sources.tables import read_table, spread_for_cpu
+from thermocline.sources.tables import read_table
+from thermocline.streaming.runner import StoredTable
 
 HIGH_THRESHOLD = 30.0
 JUMP_THRESHOLD = 10.0
@@ -39,7 +42,7 @@ def raw_lines(spark: SparkSession, base: str, columns: list[str] | None = None)
 
 def readings(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as typed readings (plus any ``extra`` raw columns)."""
-    lines = spread_for_cpu(raw_lines(spark, base, ["line_seq", *extra, "value"]))
+    lines = raw_lines(spark, base, ["line_seq", *extra, "value"])
     return parse_lines(lines, keep=["line_seq", *extra])
 
 
@@ -59,16 +62,37 @@ def keyed_scan(spark: SparkSession, base: str, df: DataFrame, keys: list[str],
 
 # --- parsing and line-level jobs ----------------------------------------------
 
+def parse_to_tables(lines: DataFrame, path: str) -> None:
+    """Parse lines once and write them to one table in two parts: ``valid=true``
+    has readings, ``valid=false`` is the quarantine of lines that don't parse."""
+    parsed = with_parsed(lines)
+    valid = F.col("_reading").isNotNull()
+    (parsed.select("line_seq", "_reading.*", F.when(~valid, F.col("value")).alias("value"), valid.alias("valid"))
+     .write.partitionBy("valid").parquet(path))
+
+
+def parsed_part(spark: SparkSession, path: str, valid: bool) -> DataFrame:
+    table = spark.read.schema("line_seq bigint, id string, timestamp bigint, temperature double, value string, valid boolean").parquet(path)
+    part = table.where(F.col("valid") == valid)
+    return part.select("line_seq", *READING_COLUMNS) if valid else part.select("line_seq", "value")
+
+
 def parse_readings(spark: SparkSession, base: str) -> DataFrame:
-    return readings(spark, base)
+    """Typed readings of all valid lines; the others go to a quarantine table."""
+    path = scratch_folder(spark, "parse_readings")
+    parse_to_tables(raw_lines(spark, base, ["line_seq", "value"]), path)
+    return parsed_part(spark, path, valid=True)
 
 
 def reading_line_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return reject_lines(spread_for_cpu(raw_lines(spark, base, ["line_seq", "value"])))
+    """The quarantine table of the lines that don't parse."""
+    path = scratch_folder(spark, "reading_line_rejects")
+    reject_lines(raw_lines(spark, base, ["line_seq", "value"])).write.parquet(path)
+    return spark.read.schema("line_seq bigint, value string").parquet(path)
 
 
 def reading_file_validation_report(spark: SparkSession, base: str) -> DataFrame:
-    return validation_report(spread_for_cpu(raw_lines(spark, base, ["source", "line_no", "value"])))
+    return validation_report(raw_lines(spark, base, ["source", "line_no", "value"]))
 
 
 def line_lengths_job(spark: SparkSession, base: str) -> DataFrame:
@@ -98,9 +122,11 @@ def high_low_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def high_low_connect(spark: SparkSession, base: str) -> DataFrame:
-    tagged = routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD)
-    return routing.connect_warnings(routing.select_branch(tagged, "high"),
-                                    routing.select_branch(tagged, "low"))
+    """Both branches in one stream: high readings as a warning with their id,
+    low ones as normal without it."""
+    is_high = routing.above("temperature", HIGH_THRESHOLD)
+    return readings(spark, base).select(F.when(is_high, F.col("id")).alias("id"), "temperature",
+                                        F.when(is_high, F.lit("high warning")).otherwise(F.lit("normal")).alias("status"))
 
 
 def fan_out_rows(tagged: DataFrame) -> DataFrame:
@@ -141,11 +167,6 @@ def rich_map_task_index(spark: SparkSession, base: str,
 
 # --- tables and SQL ------------------------------------------------------------
 
-def stream_table_select(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:
-    view = tables.register_readings(readings(spark, base), "readings", temperature_as="temperature")
-    return tables.select_where(view, sensor)
-
-
 def sql_select_where(spark: SparkSession, base: str, sensor: str = "sensor_6") -> DataFrame:
     tables.register_readings(readings(spark, base), "inputTable")
     return tables.sql_select_where(spark, "inputTable", sensor)
@@ -168,24 +189,25 @@ def approx_temperature_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def processing_time_tumbling_count(spark: SparkSession, base: str) -> DataFrame:
     return windows.tumbling_count(readings(spark, base, ("arrived_at",)), "id",
-                                  F.col("arrived_at"), "20 seconds")
+                                  windows.by_time(F.col("arrived_at"), "20 seconds"))
 
 
 def processing_time_window_summary(spark: SparkSession, base: str) -> DataFrame:
     return windows.tumbling_end_summary(readings(spark, base, ("arrived_at",)), "id",
-                                        F.col("arrived_at"), "15 seconds")
+                                        windows.by_time(F.col("arrived_at"), "15 seconds"))
 
 
 def event_time_window_count_avg(spark: SparkSession, base: str) -> DataFrame:
-    return windows.tumbling_count_avg(readings(spark, base), "id",
-                                      seconds_to_timestamp(F.col("timestamp")), "15 seconds")
+    return windows.tumbling_count_avg(readings(spark, base), "id", windows.by_seconds("timestamp", EVENT_WINDOW_SECONDS))
+
 
+def coldest_per_window(rows: DataFrame, order: list[str], size_seconds: int = EVENT_WINDOW_SECONDS) -> DataFrame:
+    return windows.tumbling_min_by(rows, "id", windows.by_seconds("timestamp", size_seconds), "temperature", order,
+                                   [*order, "timestamp", "temperature"])
 
-def tumbling_coldest_reading(spark: SparkSession, base: str, size: str = "15 seconds") -> DataFrame:
-    return windows.tumbling_min_by(readings(spark, base), "id",
-                                   seconds_to_timestamp(F.col("timestamp")), size,
-                                   "temperature", "line_seq",
-                                   ["line_seq", "timestamp", "temperature"])
+
+def tumbling_coldest_reading(spark: SparkSession, base: str, size_seconds: int = EVENT_WINDOW_SECONDS) -> DataFrame:
+    return coldest_per_window(readings(spark, base), ["line_seq"], size_seconds)
 
 
 def event_time_timer_fires(spark: SparkSession, base: str) -> DataFrame:
@@ -204,8 +226,7 @@ def rolling_max_by_reading(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_max_temperature(spark: SparkSession, base: str) -> DataFrame:
     b = keyed_scan(spark, base, readings(spark, base), ["id"])
-    df = rolling.running_max(b, "temperature", "_max")
-    df = rolling.first_of_key(b, df, "timestamp", "_first_ts")
+    df = rolling.running_max_with_first(b, "temperature", "timestamp", "_max", "_first_ts")
     return df.select("line_seq", "id", F.col("_first_ts").alias("timestamp"),
                      F.col("_max").alias("temperature"))
 
@@ -268,7 +289,8 @@ def watermark_ascending(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_process_context(spark: SparkSession, base: str) -> DataFrame:
-    df = _global_max_seen(spark, base, readings(spark, base, ("arrived_at",)), inclusive=False)
+    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "timestamp", "arrived_at")
+    df = _global_max_seen(spark, base, source, inclusive=False)
     return df.select("line_seq", "id", F.length("id").alias("id_length"),
                      seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
                      F.col("arrived_at").alias("processing_time"),
@@ -301,50 +323,44 @@ def late_row_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def event_time_coldest_per_window(spark: SparkSession, base: str) -> DataFrame:
     kept = _lateness(spark, base).where(~F.col("_dropped"))
-    return windows.tumbling_min_by(kept, "id", seconds_to_timestamp(F.col("timestamp")),
-                                   f"{EVENT_WINDOW_SECONDS} seconds", "temperature", "line_seq",
-                                   ["line_seq", "timestamp", "temperature"])
+    return coldest_per_window(kept, ["line_seq"])
 
 
 # --- alerts and timers -------------------------------------------------------------
 
-def rising_temperature_alert(spark: SparkSession, base: str, interval_seconds: int = 10) -> DataFrame:
-    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "arrived_at",
-                                                           "temperature")
-    b = keyed_scan(spark, base, source, ["id"])
-    return alerts.rising_alerts(b, "id", "arrived_at", interval_seconds=interval_seconds)
+def _alert_scan(spark: SparkSession, base: str) -> Bucketed:
+    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "arrived_at", "temperature")
+    return keyed_scan(spark, base, source, ["id"])
 
 
-def alert_rows(b: Bucketed, interval_seconds: int = 10) -> DataFrame:
-    """Jump and rising alerts of one bucketed read, tagged by ``kind``.
+def rising_temperature_alert(spark: SparkSession, base: str, interval_seconds: int = 10) -> DataFrame:
+    return alerts.rising_alerts(_alert_scan(spark, base), "id", "arrived_at", interval_seconds=interval_seconds)
+
 
-    Both branches start from the same (id, bucket) exchange, which Spark
-    reuses, so the input is scanned and parsed once."""
-    jump = alerts.jump_alerts(b, "id", ["line_seq"], threshold=JUMP_THRESHOLD)
-    rising = alerts.rising_alerts(b, "id", "arrived_at", interval_seconds=interval_seconds)
-    ts_null = F.lit(None).cast("timestamp")
-    return (jump.select(F.lit("jump").alias("kind"), "id", "line_seq", "previous", "current",
-                        ts_null.alias("armed_at"), ts_null.alias("alert_at"))
-            .unionByName(rising.select(F.lit("rising").alias("kind"), "id",
-                                       F.lit(None).cast("bigint").alias("line_seq"),
-                                       F.lit(None).cast("double").alias("previous"),
-                                       F.lit(None).cast("double").alias("current"),
-                                       "armed_at", "alert_at")))
+def alert_kinds(b: Bucketed, interval_seconds: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Jump and rising alerts.  Both start from the same pairs of consecutive
+    readings, so the input is read and parsed once."""
+    pairs = alerts.with_previous(b, "id", "arrived_at")
+    return (alerts.jumps_of_pairs(pairs, "id", b.order, JUMP_THRESHOLD),
+            alerts.rising_alerts_of_pairs(pairs, "id", interval_seconds))
 
 
 def alert_fan_out(spark: SparkSession, base: str) -> DataFrame:
-    b = keyed_scan(spark, base, readings(spark, base, ("arrived_at",)), ["id"])
-    return alert_rows(b)
+    """Both kinds of alerts, each written to its own table, returned together."""
+    out = scratch_folder(spark, "alert_fan_out")
+    write_alerts(_alert_scan(spark, base), f"{out}/jump", f"{out}/rising")
+    jump, rising = (spark.read.parquet(f"{out}/{kind}").withColumn("kind", F.lit(kind)) for kind in ("jump", "rising"))
+    return jump.unionByName(rising.drop("interval_s"), allowMissingColumns=True).select(
+        "kind", "id", "line_seq", "previous", "current", "armed_at", "alert_at")
 
 
 def write_alerts(b: Bucketed, jump_path: str, rising_path: str, interval_seconds: int = 10) -> None:
-    """Deliver both alert kinds to their own sinks from one persisted read."""
+    """Deliver both alert kinds to their own tables from one read, which is
+    stored for the time of both."""
     routing.fan_out(
         b.df,
-        {"jump": lambda df: alerts.jump_alerts(Bucketed(df, b.keys, b.order, b.spec), "id",
-                                               ["line_seq"], threshold=JUMP_THRESHOLD),
-         "rising": lambda df: alerts.rising_alerts(Bucketed(df, b.keys, b.order, b.spec), "id",
-                                                   "arrived_at", interval_seconds=interval_seconds)},
+        {"jump": lambda df: alert_kinds(Bucketed(df, b.keys, b.order, b.spec), interval_seconds)[0],
+         "rising": lambda df: alert_kinds(Bucketed(df, b.keys, b.order, b.spec), interval_seconds)[1]},
         {"jump": lambda df: df.write.mode("errorifexists").parquet(jump_path),
          "rising": lambda df: df.write.mode("errorifexists").parquet(rising_path)})
 
@@ -358,27 +374,85 @@ def processing_time_timer_deadlines(spark: SparkSession, base: str, delay_second
 # --- relational target -------------------------------------------------------------
 
 def last_finite_per_id(df: DataFrame, order: list[str]) -> DataFrame:
-    """Per id: temperature of its last arrived reading with a finite value."""
+    """Per id: temperature of its last arrived reading with a finite value, and
+    where in ``order`` that reading stands."""
     v = F.col("temperature")
     finite = df.where(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
-    return finite.groupBy("id").agg(
-        F.max_by(v, F.struct(*[F.col(c) for c in order])).alias("_new_temp"))
+    arrival = F.struct(*order)
+    return finite.groupBy("id").agg(F.max_by(v, arrival).alias("temp"), F.max(arrival).alias("arrival"))
 
 
 def upsert_last_values(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """The target table after an upsert by id: ids with an update take the
-    new temperature (inserted when new), the others keep their row.  The
-    result is a pure function of (target, updates), so replaying the same
-    updates changes nothing."""
-    joined = target.join(updates, on="id", how="full_outer")
-    # an update is never null (only finite values are kept), so its presence
-    # alone decides which temperature the id keeps
-    return joined.select("id", F.coalesce(F.col("_new_temp"), F.col("temp")).alias("temp"))
-
-
-def db_last_temperature_upsert(spark: SparkSession, base: str) -> DataFrame:
-    target = read_table(spark, base, "sensor_temps")
-    return upsert_last_values(target, last_finite_per_id(readings(spark, base), ["line_seq"]))
+    """The target table (id, temp, arrival) after an upsert by id: a later
+    arrival replaces the temperature or adds the id, other ids keep their row.
+    Applying the same updates again changes nothing."""
+    old, new = target.alias("old"), updates.alias("new")
+    newer = F.col("new.arrival").isNotNull() & (F.col("old.arrival").isNull() | (F.col("new.arrival") > F.col("old.arrival")))
+    return old.join(new, F.col("old.id") == F.col("new.id"), "full_outer").select(
+        F.coalesce("new.id", "old.id").alias("id"),
+        *[F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ("temp", "arrival")])
+
+
+def db_last_temperature_upsert(spark: SparkSession, base: str, target: StoredTable | None = None, batch_id: int = 0) -> DataFrame:
+    """Merge the last temperatures into the sensor table and return it."""
+    arrival = "struct<line_seq:bigint>"
+    target = target or StoredTable(scratch_folder(spark, "sensor_table"), f"id string, temp double, arrival {arrival}")
+    target.start_with(read_table(spark, base, "sensor_temps").withColumn("arrival", F.lit(None).cast(arrival)))
+    target.merge(last_finite_per_id(readings(spark, base), ["line_seq"]), batch_id, upsert_last_values)
+    return target.read(spark).select("id", "temp")
+
+
+# --- corrections and limits --------------------------------------------------------
+
+def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Windows whose coldest reading was dropped as too late, beside what was
+    published for them.  One pass finds the coldest of all and of the kept
+    readings of each window."""
+    flagged = _lateness(spark, base).withColumn("_kept", F.when(~F.col("_dropped"), F.col("line_seq")))
+    w = windows.by_seconds("timestamp", EVENT_WINDOW_SECONDS)
+    reading = F.struct(F.col("temperature"), F.col("line_seq"), F.col("timestamp"))
+    both = (flagged.groupBy("id", w.group.alias("w"))
+            .agg(F.min(reading).alias("full"), F.min(F.when(F.col("_kept").isNotNull(), reading)).alias("published"))
+            .withColumns({"window_start": w.start, "window_end": w.end}))
+    changed = F.col("published").isNull() | (F.col("published.line_seq") != F.col("full.line_seq"))
+    return both.where(changed).select("id", "window_start", "window_end", "full.line_seq", "full.timestamp", "full.temperature",
+                                      F.col("published.line_seq").alias("published_seq"),
+                                      F.col("published.temperature").alias("published_temperature"))
+
+
+def correct_windows(published: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Published windows with the corrected ones in their place; correcting the
+    result again changes nothing."""
+    window = ["id", "window_start"]
+    kept = published.alias("p").join(corrections.select(*window).alias("c"),
+                                     F.col("p.id").eqNullSafe(F.col("c.id")) & F.col("p.window_start").eqNullSafe(F.col("c.window_start")), "left_anti")
+    return kept.unionByName(corrections.select(published.columns))
+
+
+def alarm_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Readings beyond their sensor's own limits at the time they arrived.
+
+    Operations and readings form one sequence per sensor; the last operation on
+    each limit so far is a running maximum by time, which splits hot sensors."""
+    limits = {"alarm_hi": lambda t, limit: t > limit, "alarm_lo": lambda t, limit: t < limit}
+    ops = read_table(spark, base, "state_ops")
+    kind = normalized_op(F.col("op"))
+    place = {"at": F.unix_micros("issued_at"), "is_reading": F.lit(0), "seq": F.col("op_seq")}
+    changes = [F.when((kind == CLEAR) | (kind.isin(PUT, REMOVE) & (F.col("entry_key") == name)),
+                      F.struct(place["at"].alias("at"), place["seq"].alias("seq"), F.when(kind == PUT, F.col("entry_value")).alias("value"))
+                      ).alias(name) for name in limits]
+    rows = readings(spark, base, ("arrived_at",)).select(
+        "id", F.unix_micros("arrived_at").alias("at"), F.lit(1).alias("is_reading"), F.col("line_seq").alias("seq"), "temperature")
+    both = rows.unionByName(ops.select(F.col("sensor").alias("id"), *[c.alias(n) for n, c in place.items()], *changes),
+                            allowMissingColumns=True)
+    b = plan_buckets(both, ["id"], ["at", "is_reading", "seq"])
+    checked = rolling.running_maxima(b, {name: f"_{name}" for name in limits}).where("is_reading = 1")
+    t = F.col("temperature")
+    found = F.array(*[F.struct(F.lit(name).alias("entry_key"), F.col(f"_{name}.value").alias("limit_value"),
+                               (breach(t, F.col(f"_{name}.value")) & ~F.isnan(t) & ~F.isnan(F.col(f"_{name}.value"))).alias("hit"))
+                      for name, breach in limits.items()])
+    return (checked.select(F.col("seq").alias("line_seq"), "id", "temperature", F.explode(found).alias("f")).where("f.hit")
+            .select("line_seq", "id", "f.entry_key", "f.limit_value", "temperature"))
 
 
 # --- CSV table in, CSV file out --------------------------------------------------
@@ -389,8 +463,17 @@ def csv_table_filter_to_csv(spark: SparkSession, base: str, sensor: str = "senso
     columns (id, temperature) take the result by position; returns the
     written files read back."""
     lines = raw_lines(spark, base, ["value"])
+    reject_lines(lines, keep=["value"]).write.text(scratch_folder(spark, "csv_table_filter_quarantine"))
     register_reading_csv(lines, "sensor_csv")
     result = spark.sql(f"SELECT id, temp FROM sensor_csv WHERE id = '{sensor}'")
     out = scratch_folder(spark, "csv_table_filter_to_csv")
     write_headerless_csv(result, out, ["id", "temperature"])
     return read_headerless_csv(spark, out, "id string, temperature double")
+
+
+def csv_reading_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write the raw lines as text files, one folder per source, and read them
+    back with their position."""
+    path = scratch_folder(spark, "csv_reading_files")
+    write_lines_by_source(raw_lines(spark, base, ["source", "line_seq", "value"]), path)
+    return read_lines_by_source(spark, path)

@@ -244,3 +244,33 @@ FROM sensor_temps t FULL OUTER JOIN u ON t.id = u.id"""
 
 RAW_LINES_SQL = """
 SELECT line_seq, value FROM reading_lines"""
+
+# Windows whose coldest reading of all isn't the coldest of those kept.
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH published AS ({COLDEST_KEPT_PER_15S_WINDOW_SQL}), whole AS ({COLDEST_PER_15S_WINDOW_SQL})
+SELECT w.id, w.window_start, w.window_end, w.line_seq, w.timestamp, w.temperature,
+       p.line_seq AS published_seq, p.temperature AS published_temperature
+FROM whole w LEFT JOIN published p ON p.id = w.id AND p.window_start = w.window_start
+WHERE p.line_seq IS DISTINCT FROM w.line_seq"""
+
+# Each reading against the last operation on either limit when it arrived.
+LIMIT_BREACHES_SQL = READINGS + r"""
+, ops AS (
+  SELECT sensor, lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS kind, entry_key, entry_value, issued_at, op_seq FROM state_ops
+), changes AS (
+  SELECT sensor, name, issued_at, op_seq, {'v': CASE WHEN kind = 'put' THEN entry_value END} AS lim
+  FROM ops CROSS JOIN (SELECT unnest(['alarm_hi', 'alarm_lo']) AS name)
+  WHERE kind = 'clear' OR (kind IN ('put', 'remove') AND entry_key = name)
+), checked_limits AS (
+  SELECT r.line_seq, r.id, c.name AS entry_key, r.temperature, arg_max(c.lim, (c.issued_at, c.op_seq)).v AS limit_value
+  FROM readings r JOIN changes c ON c.sensor = r.id AND c.issued_at <= r.arrived_at
+  GROUP BY ALL
+)
+SELECT line_seq, id, entry_key, limit_value, temperature FROM checked_limits
+WHERE NOT isnan(temperature) AND NOT isnan(limit_value)
+  AND CASE entry_key WHEN 'alarm_hi' THEN temperature > limit_value ELSE temperature < limit_value END"""
+
+LINES_BY_SOURCE_SQL = r"""
+WITH pieces AS (SELECT source, line_seq, string_split(value, chr(10)) AS parts FROM reading_lines),
+     lines AS (SELECT source, line_seq, generate_subscripts(parts, 1) AS k, unnest(parts) AS value FROM pieces)
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_seq, k) AS pos, value FROM lines"""

@@ -1,10 +1,14 @@
 """Streaming jobs over the ``sensor`` topic.
 
-Each job reads the topic as a stream (here: a replay of recorded topic rows
-under ``base``; in production :func:`thermocline.sources.topic.kafka_stream`),
-runs until the available messages are processed, and returns the job's
-committed output read back as a DataFrame.  Checkpoints live under the shared
-checkpoint folder, so a restarted job resumes from its offsets and state.
+Each job reads the topic as a stream (here a replay of recorded topic rows under
+``base``; in production :func:`thermocline.sources.topic.kafka_stream`), works on
+the messages that are there, and returns its stored result.  Run again with the
+same ``paths``, it goes on from its checkpoint.
+
+Results that depend on the order of messages are taken over the stored readings,
+by offset and then partition.  So they don't depend on how the stream was cut or
+in which order partitions were read, and a sensor with very many messages is
+spread over tasks by the bucketed scans.
 """
 
 from __future__ import annotations
@@ -12,175 +16,195 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.operators import alerts, rolling
 from thermocline.operators.formatting import reading_message
-from thermocline.operators.watermarks import seconds_to_timestamp
-from thermocline.plans.readings import upsert_last_values
+from thermocline.operators.prefix import Bucketed, plan_buckets
+from thermocline.operators.watermarks import lateness_flags, with_max_seen
+from thermocline.plans.readings import (EVENT_WINDOW_SECONDS, JUMP_THRESHOLD, WATERMARK_DELAY_SECONDS, coldest_per_window,
+                                        last_finite_per_id, upsert_last_values)
+from thermocline.sinks import kafka
 from thermocline.sources import topic as topic_src
 from thermocline.sources.tables import read_table
-from thermocline.streaming import runner, stateful
-from thermocline.streaming.alerts import rising_alert_live
+from thermocline.streaming import runner
+from thermocline.streaming.runner import StoredTable, StreamPaths
 
-JUMP_THRESHOLD = 10.0
 ARRIVAL_ORDER = ["offset", "partition"]
+READINGS = "partition int, offset bigint, received_at timestamp, id string, timestamp bigint, temperature double"
+PUBLISHED_TOPIC = "sinktest"
 
-VALID_SCHEMA = "partition int, offset bigint, id string, timestamp bigint, temperature double"
-REJECT_SCHEMA = "partition int, offset bigint, value binary"
 
+def sensor_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return topic_src.of_topic(topic_src.topic_replay_stream(spark, base, max_files_per_trigger=max_files_per_trigger))
 
-def sensor_stream(spark: SparkSession, base: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return topic_src.of_topic(topic_src.topic_replay_stream(
-        spark, base, max_files_per_trigger=max_files_per_trigger))
+
+def stored_readings(spark: SparkSession, base: str, job: str, paths: StreamPaths | None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parse new messages into the job's ``readings`` and ``quarantine`` tables,
+    once per micro-batch, and return all readings so far."""
+    paths = paths or runner.new_paths(spark, job)
+    records = sensor_stream(spark, base, max_files_per_trigger).withColumn("_reading", topic_src.message_reading(F.col("value")))
+    writer = runner.idempotent_batch_writer({
+        "readings": lambda b: b.where(F.col("_reading").isNotNull()).select(
+            "partition", "offset", F.col("timestamp").alias("received_at"), "_reading.*"),
+        "quarantine": lambda b: b.where(F.col("_reading").isNull()).select("partition", "offset", "value"),
+    }, paths)
+    runner.run_foreach_batch(records, writer, paths.checkpoint)
+    return runner.read_batches(spark, paths.output("readings"), READINGS)
 
 
-def _parsed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return topic_src.parse_messages(sensor_stream(spark, base))
+def _scan(readings: DataFrame, *columns: str, keys: tuple[str, ...] = ("id",)) -> Bucketed:
+    return plan_buckets(readings.select(*ARRIVAL_ORDER, *columns), list(keys), ARRIVAL_ORDER)
 
 
-def topic_sensor_messages(spark: SparkSession, base: str) -> DataFrame:
-    paths = runner.new_paths(spark, "topic_sensor_messages")
-    messages = sensor_stream(spark, base).select(
+def topic_sensor_messages(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    paths = paths or runner.new_paths(spark, "topic_sensor_messages")
+    messages = sensor_stream(spark, base, max_files_per_trigger).select(
         "partition", "offset", topic_src.body_text(F.col("value")).alias("value"))
     runner.run_to_files(messages, paths.output(), paths.checkpoint)
     return spark.read.schema("partition int, offset bigint, value string").parquet(paths.output())
 
 
-def parse_topic_to_tables(spark: SparkSession, base: str, paths: runner.StreamPaths,
-                          transform=None) -> None:
-    """Parse messages per micro-batch into ``readings`` and ``quarantine``
-    outputs (idempotent per batch id); ``transform`` may reshape readings."""
-    records = sensor_stream(spark, base).withColumn(
-        "_reading", topic_src.message_reading(F.col("value")))
-
-    def valid(batch: DataFrame) -> DataFrame:
-        rows = batch.where(F.col("_reading").isNotNull()).select("partition", "offset",
-                                                                "_reading.*")
-        return transform(rows) if transform else rows
-
-    def rejected(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("_reading").isNull()).select("partition", "offset", "value")
-
-    writer = runner.idempotent_batch_writer({"readings": valid, "quarantine": rejected}, paths)
-    runner.run_foreach_batch(records, writer, paths.checkpoint)
-
-
-def topic_parse_readings_stream(spark: SparkSession, base: str) -> DataFrame:
-    paths = runner.new_paths(spark, "topic_parse_readings_stream")
-    parse_topic_to_tables(spark, base, paths)
-    return (runner.read_batches(spark, paths.output("readings"), VALID_SCHEMA)
-            .select("partition", "offset", "id", "timestamp", "temperature"))
-
-
-def topic_reformat_to_topic(spark: SparkSession, base: str) -> DataFrame:
-    """Parse, render each reading as its record text and publish it.  The
-    published topic is stood in for by the job's ``published`` output;
-    :func:`thermocline.sinks.kafka.publish` writes to a real topic."""
-    paths = runner.new_paths(spark, "topic_reformat_to_topic")
-    parse_topic_to_tables(spark, base, paths,
-                          transform=lambda df: df.select(reading_message().alias("value")))
-    return runner.read_batches(spark, paths.output("readings"), "value string").select("value")
-
-
-def topic_group_count_avg_stream(spark: SparkSession, base: str) -> DataFrame:
-    paths = runner.new_paths(spark, "topic_group_count_avg_stream")
-    valid, _ = _parsed(spark, base)
-    counts = valid.groupBy("id").agg(F.count("id").alias("cnt"),
-                                     F.avg("temperature").alias("avgTemp"))
-    writer = runner.idempotent_batch_writer({"changes": lambda b: b}, paths)
-    runner.run_foreach_batch(counts, writer, paths.checkpoint, output_mode="update")
-    changes = runner.read_batches(spark, paths.output("changes"),
-                                  "id string, cnt bigint, avgTemp double")
-    return runner.latest_versions(changes, ["id"]).select("id", "cnt", "avgTemp")
-
-
-def topic_rolling_max_by_stream(spark: SparkSession, base: str) -> DataFrame:
-    paths = runner.new_paths(spark, "topic_rolling_max_by_stream")
-    valid, _ = _parsed(spark, base)
-    best = stateful.best_so_far_stream(
-        valid, "id", ARRIVAL_ORDER, "temperature", ["partition", "offset", "timestamp"],
-        "offset bigint, partition int, id string, best_partition int, best_offset bigint, "
-        "best_timestamp bigint, temperature double, temperature_is_nan boolean",
-        "partition int, offset bigint, timestamp bigint, temperature double")
-    runner.run_to_files(best, paths.output(), paths.checkpoint)
-    out = spark.read.parquet(paths.output())
-    return out.select("partition", "offset", "id", "best_partition", "best_offset",
-                      F.col("best_timestamp").alias("timestamp"),
-                      stateful.restore_nan("temperature").alias("temperature"))
-
-
-def topic_jump_alert_stream(spark: SparkSession, base: str) -> DataFrame:
-    paths = runner.new_paths(spark, "topic_jump_alert_stream")
-    valid, _ = _parsed(spark, base)
-    alerts = stateful.previous_value_stream(
-        valid, "id", ARRIVAL_ORDER, "temperature",
-        "offset bigint, partition int, id string, previous double, current double",
-        JUMP_THRESHOLD)
-    runner.run_to_files(alerts, paths.output(), paths.checkpoint)
-    return (spark.read.schema("offset bigint, partition int, id string, previous double, "
-                              "current double").parquet(paths.output())
-            .select("partition", "offset", "id", "previous", "current"))
-
-
-def topic_coldest_window_stream(spark: SparkSession, base: str, size: str = "15 seconds",
-                                delay: str = "2 seconds") -> DataFrame:
-    """Coldest reading per sensor and event-time window, emitted once the
-    watermark (largest event time minus ``delay``) passes the window end;
-    windows still open when the stream stops are not emitted."""
-    paths = runner.new_paths(spark, "topic_coldest_window_stream")
-    valid, _ = _parsed(spark, base)
-    timed = valid.withColumn("event_time", seconds_to_timestamp(F.col("timestamp")))
-    coldest = F.min(F.struct("temperature", "offset", "partition", "timestamp"))
-    windows = (timed.withWatermark("event_time", delay)
-               .groupBy("id", F.window("event_time", size).alias("w"))
-               .agg(coldest.alias("_c"))
-               .select("id", F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"),
-                       "_c.partition", "_c.offset", "_c.timestamp", "_c.temperature"))
-    runner.run_to_files(windows, paths.output(), paths.checkpoint)
-    return spark.read.parquet(paths.output())
-
-
-def topic_rising_alert_live(spark: SparkSession, base: str, interval_seconds: int = 10) -> DataFrame:
-    """Rising-temperature alerts from the topic.  Replaying recorded
-    messages, each message's broker timestamp stands in for the wall clock at
-    which it arrived; the query runs until the available messages are
-    processed, and deadlines still pending then are not emitted.  A live
-    deployment calls :func:`rising_alert_live` with timers on the wall clock."""
-    paths = runner.new_paths(spark, "topic_rising_alert_live")
-    records = sensor_stream(spark, base).withColumn(
-        "_reading", topic_src.message_reading(F.col("value")))
-    valid = records.where(F.col("_reading").isNotNull()).select(
-        "partition", "offset", F.col("timestamp").alias("received_at"), "_reading.*")
-    alerts = rising_alert_live(valid, "id", ARRIVAL_ORDER, "temperature", interval_seconds,
-                               timers=False, clock="received_at")
-    runner.run_to_files(alerts, paths.output(), paths.checkpoint)
-    return spark.read.schema("id string, armed_at timestamp, alert_at timestamp, "
-                             "interval_s bigint").parquet(paths.output())
-
-
-def last_arrived_changes(valid: DataFrame) -> DataFrame:
-    """Streaming aggregate: per id, the last arrived finite temperature and
-    its arrival position (offset, partition)."""
-    v = F.col("temperature")
-    finite = valid.where(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    return finite.groupBy("id").agg(F.max_by(v, arrival).alias("_new_temp"),
-                                    F.max(arrival).alias("_arrival"))
-
-
-def topic_upsert_last_temperature(spark: SparkSession, base: str) -> DataFrame:
-    """Merge each micro-batch's last temperatures into the sensor table.
-
-    The per-id last arrival is kept as streaming state; each micro-batch
-    writes its changed ids (idempotently), and the table is the target's
-    starting rows merged with the newest change per id."""
-    paths = runner.new_paths(spark, "topic_upsert_last_temperature")
-    valid, _ = _parsed(spark, base)
-    writer = runner.idempotent_batch_writer({"changes": lambda b: b}, paths)
-    runner.run_foreach_batch(last_arrived_changes(valid), writer, paths.checkpoint,
-                             output_mode="update")
-    changes = runner.read_batches(spark, paths.output("changes"),
-                                  "id string, _new_temp double, "
-                                  "_arrival struct<offset:bigint,partition:int>")
-    latest = runner.latest_versions(changes, ["id"]).select("id", "_new_temp")
-    return upsert_last_values(read_table(spark, base, "sensor_temps"), latest)
+def topic_parse_readings_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    readings = stored_readings(spark, base, "topic_parse_readings_stream", paths, max_files_per_trigger)
+    return readings.select("partition", "offset", "id", "timestamp", "temperature")
+
+
+def topic_reformat_to_topic(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                            max_files_per_trigger: int | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Parse messages, render each reading as its record text and publish it to
+    ``sinktest`` where ``bootstrap_servers`` names a broker.  What was published
+    is stored too, and returned."""
+    paths = paths or runner.new_paths(spark, "topic_reformat_to_topic")
+    records = sensor_stream(spark, base, max_files_per_trigger).withColumn("_reading", topic_src.message_reading(F.col("value")))
+    store = runner.idempotent_batch_writer({
+        "published": lambda b: b.where(F.col("_reading").isNotNull()).select("_reading.*").select(reading_message().alias("value")),
+        "quarantine": lambda b: b.where(F.col("_reading").isNull()).select("partition", "offset", "value"),
+    }, paths)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        if bootstrap_servers:
+            sent = batch.sparkSession.read.schema("value string").parquet(f"{paths.output('published')}/{runner.BATCH_ID}={batch_id}")
+            kafka.publish_batch(sent, bootstrap_servers, PUBLISHED_TOPIC)
+
+    runner.run_foreach_batch(records, publish, paths.checkpoint)
+    return runner.read_batches(spark, paths.output("published"), "value string")
+
+
+def topic_group_count_avg_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count and mean per sensor as streaming state; every micro-batch puts the
+    rows that it changed into the current table."""
+    paths = paths or runner.new_paths(spark, "topic_group_count_avg_stream")
+    valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
+    counts = valid.groupBy("id").agg(F.count("id").alias("cnt"), F.avg("temperature").alias("avgTemp"))
+    current = StoredTable(paths.output("current"), "id string, cnt bigint, avgTemp double")
+    runner.run_foreach_batch(counts, lambda batch, batch_id: current.merge(batch, batch_id, runner.replace_by_key(["id"])),
+                             paths.checkpoint, output_mode="update")
+    return current.read(spark)
+
+
+def best_so_far(readings: DataFrame) -> DataFrame:
+    best = rolling.running_best(_scan(readings, "id", "timestamp", "temperature"), "temperature", [*ARRIVAL_ORDER, "timestamp"])
+    return best.select("partition", "offset", "id", F.col("_best.partition").alias("best_partition"),
+                       F.col("_best.offset").alias("best_offset"), F.col("_best.timestamp").alias("timestamp"),
+                       F.col("_best._v").alias("temperature"))
+
+
+def topic_rolling_max_by_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    return best_so_far(stored_readings(spark, base, "topic_rolling_max_by_stream", paths, max_files_per_trigger))
+
+
+def jumps(readings: DataFrame) -> DataFrame:
+    found = alerts.jump_alerts(_scan(readings, "id", "temperature"), "id", ARRIVAL_ORDER, threshold=JUMP_THRESHOLD)
+    return found.select("partition", "offset", "id", "previous", "current")
+
+
+def topic_jump_alert_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    return jumps(stored_readings(spark, base, "topic_jump_alert_stream", paths, max_files_per_trigger))
+
+
+def topic_coldest_window_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Coldest reading per sensor and 15-second event-time window.  A reading is
+    too late when its window had closed before it came, 2 seconds behind the
+    largest event time so far; the last windows close with the input."""
+    readings = stored_readings(spark, base, "topic_coldest_window_stream", paths, max_files_per_trigger)
+    seen = with_max_seen(_scan(readings, "id", "timestamp", "temperature", keys=()), "timestamp", "_max_seen", inclusive=False)
+    kept = lateness_flags(seen, "timestamp", "_max_seen", WATERMARK_DELAY_SECONDS, EVENT_WINDOW_SECONDS).where(~F.col("_dropped"))
+    return coldest_per_window(kept, ARRIVAL_ORDER)
+
+
+def topic_rising_alert_replay(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                              max_files_per_trigger: int | None = None, interval_seconds: int = 10) -> DataFrame:
+    """Rising-temperature alerts with the broker's timestamps as the clock, which
+    never runs back for a sensor.  Deadlines still set at the end fire."""
+    readings = stored_readings(spark, base, "topic_rising_alert", paths, max_files_per_trigger)
+    b = _scan(readings, "id", "received_at", "temperature")
+    timed = Bucketed(rolling.running_max(b, "received_at", "_now"), b.keys, b.order, b.spec)
+    return alerts.rising_alerts(timed, "id", "_now", interval_seconds=interval_seconds)
+
+
+def topic_rising_alert_live(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                            max_files_per_trigger: int | None = None, interval_seconds: int = 10) -> DataFrame:
+    """The alerts that are due by now: a deadline fires once the wall clock has
+    passed it, whether or not the sensor has sent anything since.  Run it again
+    with the same ``paths`` for what has come due."""
+    found = topic_rising_alert_replay(spark, base, paths, max_files_per_trigger, interval_seconds)
+    return found.where(F.col("alert_at") <= F.current_timestamp())
+
+
+def topic_upsert_last_temperature(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge each micro-batch's last temperatures into the sensor table.  Rows
+    remember the message that they come from, so an older one that is read
+    later, or again, changes nothing."""
+    paths = paths or runner.new_paths(spark, "topic_upsert_last_temperature")
+    valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
+    arrival = "struct<offset:bigint,partition:int>"
+    target = StoredTable(paths.output("sensor"), f"id string, temp double, arrival {arrival}")
+    target.start_with(read_table(spark, base, "sensor_temps").withColumn("arrival", F.lit(None).cast(arrival)))
+    runner.run_foreach_batch(
+        valid, lambda batch, batch_id: target.merge(last_finite_per_id(batch, ARRIVAL_ORDER), batch_id, upsert_last_values),
+        paths.checkpoint)
+    return target.read(spark).select("id", "temp")
+
+
+def topic_distinct_readings_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every reading once, with its first message and its number of deliveries."""
+    paths = paths or runner.new_paths(spark, "topic_distinct_readings_stream")
+    valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
+    reading = ["id", "timestamp", "temperature"]
+    table = StoredTable(paths.output("distinct"), "id string, timestamp bigint, temperature double, "
+                        "first struct<offset:bigint,partition:int>, deliveries bigint")
+
+    def add(known: DataFrame, rows: DataFrame) -> DataFrame:
+        new = rows.select(*reading, F.struct(*ARRIVAL_ORDER).alias("first"), F.lit(1).cast("long").alias("deliveries"))
+        return known.unionByName(new).groupBy(*reading).agg(F.min("first").alias("first"), F.sum("deliveries").alias("deliveries"))
+
+    runner.run_foreach_batch(valid, lambda batch, batch_id: table.merge(batch, batch_id, add), paths.checkpoint)
+    return table.read(spark).select("first.partition", "first.offset", *reading, "deliveries")
+
+
+def topic_sensor_status(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per sensor: messages, its last reading, highest temperature and
+    number of jump alerts.  Bad messages are in ``quarantine``; the alerts and the
+    rows of this run are stored in a folder of its own each."""
+    paths = paths or runner.new_paths(spark, "topic_sensor_status")
+    readings = stored_readings(spark, base, "topic_sensor_status", paths, max_files_per_trigger)
+    run = runner.new_paths(spark, "topic_sensor_status_run")
+    jumps(readings).write.parquet(run.output("jump_alerts"))
+    alerted = spark.read.parquet(run.output("jump_alerts")).groupBy("id").agg(F.count(F.lit(1)).alias("jump_alerts"))
+    last = F.max_by(F.struct("timestamp", "temperature"), F.struct(*ARRIVAL_ORDER))
+    status = (readings.groupBy("id").agg(F.count(F.lit(1)).alias("messages"), last.alias("last"), F.max("temperature").alias("max_temperature"))
+              .join(alerted, "id", "left")
+              .select("id", "messages", F.col("last.timestamp").alias("last_timestamp"), F.col("last.temperature").alias("last_temperature"),
+                      "max_temperature", F.coalesce("jump_alerts", F.lit(0)).alias("jump_alerts")))
+    status.write.parquet(run.output("status"))
+    return spark.read.schema(status.schema).parquet(run.output("status"))

@@ -52,3 +52,16 @@ MESSAGE_LAST_TEMPERATURE_TABLE_SQL = MESSAGES + """
         WHERE NOT isnan(temperature) AND abs(temperature) <> 'inf'::DOUBLE GROUP BY id)
 SELECT coalesce(t.id, u.id) AS id, coalesce(u.new_temp, t.temp) AS temp
 FROM sensor_temps t FULL OUTER JOIN u ON t.id = u.id"""
+
+DISTINCT_MESSAGE_READINGS_SQL = MESSAGES + """
+SELECT arg_min(partition, ("offset", partition)) AS partition, min("offset") AS "offset", id, timestamp, temperature,
+       count(*) AS deliveries
+FROM valid GROUP BY id, timestamp, temperature"""
+
+SENSOR_STATUS_SQL = MESSAGES + """
+, p AS (SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY "offset", partition) AS previous FROM valid)
+SELECT id, count(*) AS messages, arg_max(timestamp, ("offset", partition)) AS last_timestamp,
+       arg_max(temperature, ("offset", partition)) AS last_temperature, max(temperature) AS max_temperature,
+       count(*) FILTER (WHERE previous IS NOT NULL AND NOT isnan(abs(temperature - previous))
+                        AND abs(temperature - previous) >= 10.0) AS jump_alerts
+FROM p GROUP BY id"""

@@ -17,3 +17,9 @@ def publish(stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: s
             .option("topic", topic)
             .option("checkpointLocation", checkpoint)
             .start())
+
+
+def publish_batch(rows: DataFrame, bootstrap_servers: str, topic: str, value: str = "value") -> None:
+    """Publish the ``value`` column of one micro-batch, unkeyed, to ``topic``."""
+    (rows.selectExpr(f"CAST(`{value}` AS STRING) AS value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())

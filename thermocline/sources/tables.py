@@ -69,26 +69,17 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the
-    scan yields fewer splits than the session's parallelism (a few large
-    row groups).  Large inputs already have more splits than cores and are
-    returned unchanged, so no shuffle is added to them."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+def stream_path(base: str, name: str) -> str:
+    """Where the files of one table land: ``<name>.parquet``, a file or a folder
+    of part files, or several numbered ``<name>-<n>.parquet``."""
+    return f"{base.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one raw table landing under ``base``.
-
-    The folder may hold other tables too, so only files named
-    ``<name>*.parquet`` are picked; files are taken in modification-time
-    order, ``max_files_per_trigger`` at a time when given.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of one raw table landing under ``base``, in order of
+    their modification, ``max_files_per_trigger`` at a time when given."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    return reader.parquet(stream_path(base, name))

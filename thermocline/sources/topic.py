@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.operators.parsing import reading_struct
-from thermocline.sources.tables import TOPIC_RECORDS
+from thermocline.sources.tables import stream_table
 
 SENSOR_TOPIC = "sensor"
 
@@ -36,10 +36,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = SENSO
 def topic_replay_stream(spark: SparkSession, folder: str, table: str = "topic_records",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay recorded topic rows stored as Parquet under ``folder``."""
-    reader = spark.readStream.schema(TOPIC_RECORDS).option("pathGlobFilter", f"{table}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_table(spark, folder, table, max_files_per_trigger)
 
 
 def of_topic(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:

@@ -1,29 +1,29 @@
-"""Running Structured Streaming jobs to completion and reading their output.
+"""Running Structured Streaming jobs to completion and keeping their results.
 
 Every streaming job here writes through a checkpointed sink under the shared
 checkpoint folder (``spark.checkpoint.dir``):
 
 * append-only results use the file sink, which commits each micro-batch
-  exactly once through its metadata log;
-* updating results (streaming aggregates, current-state tables) are written
-  by ``foreachBatch`` into ``batch_id=<n>`` folders, overwritten when a batch
-  is replayed after a failure, so a replay never duplicates rows; the current
-  table is the newest version of each key (:func:`latest_versions`).
+  exactly once through its metadata log, or ``batch_id=<n>`` folders that a
+  replay of the same micro-batch overwrites;
+* tables that are kept up to date are merged with each micro-batch
+  (:class:`StoredTable`).
+
+A job run again with the same :class:`StreamPaths` goes on where it stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermocline.session import scratch_folder
 
 BATCH_ID = "batch_id"
-DEFAULT_TIMEOUT_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -43,29 +43,18 @@ def new_paths(spark: SparkSession, job: str) -> StreamPaths:
     return StreamPaths(scratch_folder(spark, job))
 
 
-def await_done(query: StreamingQuery, timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to finish, re-raising its failure."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_seconds}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 output_mode: str = "append", available_now: bool = True,
-                 partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append a stream to files with exactly-once commits."""
-    writer = (stream.writeStream.format(fmt).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).option("path", path))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        await_done(query)
+def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
+    """Append what has arrived to files with exactly-once commits."""
+    (stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+     .option("path", path).trigger(availableNow=True).start().awaitTermination())
+
+
+def run_foreach_batch(stream: DataFrame, func: Callable[[DataFrame, int], None], checkpoint: str,
+                      output_mode: str = "append") -> StreamingQuery:
+    """Hand what has arrived to ``func``, micro-batch by micro-batch."""
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(func)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
     return query
 
 
@@ -77,61 +66,71 @@ def idempotent_batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]
     The batch is persisted once and each output is written to
     ``<output>/batch_id=<n>``; a replayed batch overwrites its own folder.
     """
-    shared = len(outputs) > 1
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        if shared:
-            batch.persist()
+        batch.persist()
         try:
             for name, make in outputs.items():
                 (make(batch).write.mode("overwrite").format(fmt)
                  .save(f"{paths.output(name)}/{BATCH_ID}={batch_id}"))
         finally:
-            if shared:
-                batch.unpersist()
+            batch.unpersist()
     return write
 
 
-def run_until_caught_up(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                        output_mode: str = "append") -> None:
-    """Run a live query (one with processing-time timeouts, which keep
-    scheduling batches) until every available input row is processed, then
-    stop it.  Timeouts due later are not fired."""
-    query = (stream.writeStream.format(fmt).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).option("path", path).start())
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-
-def run_foreach_batch(stream: DataFrame, func: Callable[[DataFrame, int], None],
-                      checkpoint: str, output_mode: str = "append",
-                      available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(func)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        await_done(query)
-    return query
-
-
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`idempotent_batch_writer` (with ``batch_id``);
-    an empty result with ``schema`` when nothing was written yet."""
-    reader = spark.read.option("basePath", path)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by :func:`idempotent_batch_writer`; none if no
+    micro-batch has been written yet."""
     try:
-        return reader.parquet(f"{path}/{BATCH_ID}=*")
-    except Exception:
-        if schema is None:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{BATCH_ID}=*").drop(BATCH_ID)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"{schema}, {BATCH_ID} int")
+        return spark.createDataFrame([], schema)
 
 
-def latest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key from an update-mode changelog with ``batch_id``."""
-    values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
-    newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_ID))
-    return changes.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
+@dataclass
+class StoredTable:
+    """A table that every micro-batch merges its rows into.
+
+    A batch reads the version of an earlier batch and writes a whole new one, so
+    replaying it changes nothing.  Versions that this object wrote and that no
+    replay can need any more are removed.
+    """
+    path: str
+    schema: str
+    written: list[int] = field(default_factory=list)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _newest(self, spark: SparkSession, before: int | None) -> int | None:
+        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
+        found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+        versions = [int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()]
+        return max((v for v in versions if before is None or v < before), default=None)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest version (before that of batch ``before``), or no rows."""
+        version = self._newest(spark, before)
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self._folder(version))
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Contents before the first micro-batch, unless there are some already."""
+        if self._newest(rows.sparkSession, None) is None:
+            rows.write.parquet(self._folder(-1))
+
+    def merge(self, rows: DataFrame, batch_id: int, how: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write ``how(table so far, rows)`` as the version of this batch."""
+        spark = rows.sparkSession
+        how(self.read(spark, before=batch_id), rows).write.mode("overwrite").parquet(self._folder(batch_id))
+        self.written.append(batch_id)
+        while len(self.written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._folder(self.written.pop(0)))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge by taking new rows in place of those with the same keys."""
+    return lambda table, rows: table.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
