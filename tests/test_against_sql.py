@@ -37,6 +37,10 @@ CASES = [
     (R.line_lengths_job, RS.LINE_LENGTHS_SQL),
     (R.line_fields_job, RS.LINE_FIELDS_SQL),
     (R.lines_without_sensor, RS.LINES_WITHOUT_SENSOR_1_SQL),
+    (I.running_total_stream, RS.RUNNING_COUNT_ALL_SQL),
+    (I.text_folder_word_count, TS.WORD_TOTALS_SQL),
+    (R.window_function_summary, RS.PROCESSING_TIME_15S_END_MS_SQL),
+    (R.user_aggregate_mean, RS.MEAN_PER_ID_SQL),
     (R.csv_reading_files, RS.LINES_BY_SOURCE_SQL),
     (S.keyed_map_state, SS.FINAL_MAP_ENTRIES_SQL),
     (T.tokenize_words, TS.TOKENS_SQL),

@@ -115,3 +115,8 @@ def test_outputs_written_separately(spark, sample, tmp_path):
     assert jumps == [2, 6, 9, 10, 12]
     assert spark.read.parquet(str(tmp_path / "rising")).count() == R.rising_temperature_alert(
         spark, sample).count()
+
+
+def test_labelled_lines_tell_the_branches_apart(spark, sample):
+    lines = [r.value for r in R.labelled_output_lines(spark, sample).collect()]
+    assert sum(v.startswith("high> SensorReading{") for v in lines) == 5 and sum(v.startswith("low> SensorReading{") for v in lines) == 7

@@ -9,6 +9,7 @@ expressions.  All of them move data over Arrow in batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark import TaskContext
@@ -110,20 +111,20 @@ def count_mean_aggregate(df: DataFrame, keys: list[str], value: str) -> DataFram
         partial_decode=lambda enc: (int(enc[0]), enc[1]))
 
 
-def window_apply(df: DataFrame, keys: list[str], func: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: str) -> DataFrame:
-    """Run ``func`` over all rows of each key-and-window group (e.g. keys
-    ``[id, window_end]``), emitting any number of rows per group.  Needs the
-    whole group in memory, so use it only where groups are bounded (a
-    window of one key)."""
-    return df.groupBy(*keys).applyInPandas(func, schema)
+def window_apply(df: DataFrame, keys: list[str],
+                 func: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Run ``func`` over the rows of each key-and-window group (e.g. keys
+    ``[id, window_end]``), emitting any number of rows per group.  It gets the
+    group's keys and its rows in batches, so a group of any size streams by."""
+    def apply(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return func(key, batches)
+    return df.groupBy(*keys).applyInPandas(apply, schema)
 
 
 def window_size_summary(df: DataFrame, key: str, window_end: str) -> DataFrame:
     """Example window function: key, window end in ms and group size."""
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "window_end_ms": [int(pdf["_end_ms"].iloc[0])],
-                             "cnt": [len(pdf)]})
-    prepared = df.select(key, F.unix_millis(window_end).alias("_end_ms"))
-    return window_apply(prepared, [key, "_end_ms"], summarize,
-                        f"`{key}` string, window_end_ms long, cnt long")
+    def summarize(group: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({key: [group[0]], "window_end_ms": [group[1]], "cnt": [sum(map(len, batches))]})
+
+    prepared = df.select(key, F.unix_millis(window_end).alias("window_end_ms"))
+    return window_apply(prepared, [key, "window_end_ms"], summarize, f"`{key}` string, window_end_ms long, cnt long")

@@ -17,7 +17,8 @@ from thermocline.operators.mapstate import map_registers, maps_from_registers, m
 from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
 from thermocline.operators.rolling import running_count
-from thermocline.sources.tables import stream_table
+from thermocline.sources.files import stream_text_lines
+from thermocline.sources.tables import read_table, stream_table
 from thermocline.streaming import runner
 from thermocline.streaming.runner import StoredTable, StreamPaths
 
@@ -78,6 +79,27 @@ def keyed_running_count_stream(spark: SparkSession, base: str, paths: StreamPath
     return counted.select("line_seq", "id", "n")
 
 
+def running_total_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of all readings while lines stream in, carried on after a
+    stop: each reading's position among those stored so far."""
+    paths = paths or runner.new_paths(spark, "running_total_stream")
+    ingest_readings(spark, base, paths, max_files_per_trigger)
+    return running_count(plan_buckets(ingested_readings(spark, paths).select("line_seq"), [], ["line_seq"]), "n").select("line_seq", "n")
+
+
+def text_folder_word_count(spark: SparkSession, base: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Stream a folder of text files into word totals.  The note lines are landed
+    as text files first; a text file has no line numbers, and needs none here."""
+    paths = paths or runner.new_paths(spark, "text_folder_word_count")
+    read_table(spark, base, "word_lines", ["value"]).write.mode("append").text(paths.output("files"))
+    totals = word_totals(paths)
+    lines = stream_text_lines(spark, paths.output("files")).withColumn("line_id", F.lit(0))
+    runner.run_foreach_batch(
+        lines, lambda batch, batch_id: totals.merge(words.word_count(words.tokenize(batch)), batch_id, _add_counts), paths.checkpoint)
+    return totals.read(spark)
+
+
 def word_totals(paths: StreamPaths) -> StoredTable:
     return StoredTable(paths.output("totals"), "word string, count bigint")
 

@@ -19,14 +19,14 @@ from thermocline.operators.parsing import (READING_COLUMNS, drop_key_lines, line
                                            parse_lines, reject_lines, validation_report, with_parsed)
 from thermocline.operators import prefix
 from thermocline.operators.prefix import Bucketed, plan_buckets
-from thermocline.operators.udfs import TaskHooks, map_with_task_hooks
+from thermocline.operators.udfs import TaskHooks, count_mean_aggregate, map_with_task_hooks, window_size_summary
 from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
                                               seconds_to_timestamp, window_end_seconds,
                                               with_max_seen)
 from thermocline.session import scratch_folder
 from thermocline.sinks.files import (read_headerless_csv, read_lines_by_source, write_headerless_csv,
-                                     write_lines_by_source)
-from thermocline.sources.files import register_reading_csv
+                                     write_labelled_text, write_lines_by_source)
+from thermocline.sources.files import read_text_lines, register_reading_csv
 from thermocline.sources.tables import read_table
 from thermocline.streaming.runner import StoredTable
 
@@ -197,6 +197,28 @@ def processing_time_window_summary(spark: SparkSession, base: str) -> DataFrame:
                                         windows.by_time(F.col("arrived_at"), "15 seconds"))
 
 
+def window_function_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The same summary from a user function that sees each window's rows."""
+    timed = readings(spark, base, ("arrived_at",)).select("id", F.window("arrived_at", "15 seconds")["end"].alias("window_end"))
+    return window_size_summary(timed, "id", "window_end")
+
+
+def user_aggregate_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Mean temperature per sensor from a user-defined aggregate whose partial
+    results are merged."""
+    return count_mean_aggregate(readings(spark, base), ["id"], "temperature").withColumnRenamed("result", "avgTemp")
+
+
+def labelled_output_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Print both temperature branches as text lines, told apart by a label, to
+    one folder each, and read the lines back."""
+    out = scratch_folder(spark, "labelled_output_lines")
+    tagged = routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD).withColumn("message", reading_message())
+    routing.fan_out(tagged.select("tag", "message"), {tag: lambda df, t=tag: routing.select_branch(df, t) for tag in ("high", "low")},
+                    {tag: lambda df, t=tag: write_labelled_text(df, f"{out}/{t}", "message", t) for tag in ("high", "low")})
+    return read_text_lines(spark, f"{out}/*")
+
+
 def event_time_window_count_avg(spark: SparkSession, base: str) -> DataFrame:
     return windows.tumbling_count_avg(readings(spark, base), "id", windows.by_seconds("timestamp", EVENT_WINDOW_SECONDS))
 

@@ -94,6 +94,9 @@ SELECT id, count(id) AS cnt, avg(temperature) AS avgTemp FROM readings GROUP BY
 
 # --- windows ---------------------------------------------------------------
 
+MEAN_PER_ID_SQL = READINGS + """
+SELECT id, avg(temperature) AS "avgTemp" FROM readings GROUP BY id"""
+
 PROCESSING_TIME_20S_COUNTS_SQL = READINGS + """
 , w AS (SELECT id, epoch_us(arrived_at) // 20000000 AS b FROM readings)
 SELECT id, make_timestamp(b * 20000000) AS window_start,

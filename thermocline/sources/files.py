@@ -10,15 +10,16 @@ from thermocline.operators.parsing import with_parsed
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (``value``) of the text files under ``path``."""
-    return spark.read.text(path)
+    """One row per line (``value``) of the text files under ``path``; only a
+    line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def stream_text_lines(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The lines of text files landing under ``path``, as a stream; run with
     an ``availableNow`` trigger to read the files present once and stop."""
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path)
