@@ -32,6 +32,8 @@ KINDS = (
     lambda b: 32 < b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()-!?",
     lambda b: b < 32,
 )
+#: Features of a line: those shares and eight more; then the neighbours' means.
+FEATURES = 2 * (len(KINDS) + 8)
 KIND_TABLES = np.array([[k(b) for b in range(256)] for k in KINDS], np.uint8)
 
 
@@ -70,8 +72,11 @@ def scan_lines(chunk: TextChunk) -> Lines:
     _, which, times = np.unique(words.hashes ^ (row_of[line_of].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)),
                                 return_inverse=True, return_counts=True)
     rare = np.bincount(line_of, 1 / times[which], len(starts)) / np.maximum(n_words, 1) if len(which) else np.zeros(len(starts))
+    again = np.zeros(len(words.hashes), bool)
+    again[1:] = words.hashes[1:] == words.hashes[:-1]
+    stutter = np.bincount(line_of, again, len(starts)) / np.maximum(n_words, 1)
     own = np.column_stack([*shares, word_bytes / np.maximum(n_words, 1) / 10, np.log1p(n_words) / 5, np.log1p(lengths) / 8,
-                           repeated, rare, n_words == 0, np.log1p(np.diff(first))[row_of] / 5])
+                           repeated, rare, stutter, n_words == 0, np.log1p(np.diff(first))[row_of] / 5])
     before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
     before[first[:-1]] = own[first[:-1]]
     after[first[1:] - 1] = own[first[1:] - 1]
@@ -183,8 +188,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 2000, most_lin
     found = rows["label"].to_numpy()
     if len(set(found.tolist())) < 2:
         return None
-    width = 2 * (len(KINDS) + 7)
-    parts = [np.frombuffer(x, np.float32).reshape(-1, width) for x in rows["lines"].to_pylist()]
+    parts = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["lines"].to_pylist()]
     return LineModel.fit(np.concatenate(parts).astype(np.float64), np.concatenate([[0], np.cumsum([len(p) for p in parts])]), found)
 
 
