@@ -191,7 +191,8 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5, i
     copies = Window.partitionBy("vector").orderBy("id")
     data = usable.select("id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
 
-    sample = usable.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    chosen = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    sample = usable.select("id", "vector").join(F.broadcast(chosen.distinct()), "id").dropDuplicates(["id"]).orderBy("id").toArrow()
     sample_ids = sample["id"].to_numpy()
     points = np.array(sample["vector"].to_pylist(), np.int64).astype(np.float64)
     centres = points[cover(points, 0.0, CELLS)[0]]
