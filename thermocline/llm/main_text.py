@@ -142,25 +142,27 @@ def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
 
 
 def fit_weights(pages: DataFrame, sample: int = 1000, html_column: str = "html") -> dict[tuple[str, bool], float]:
-    """Learn from at most ``sample`` pages, chosen by a hash of their mark-up.
-    Without any labelled page, all words score WORD and all tags TAG."""
+    """Learn from at most ``sample`` different pages, chosen by a hash of their
+    mark-up.  Without any labelled page, all words score WORD and all tags TAG."""
     def count(batches):
-        total = Counter()
+        seen = set()
         for batch in batches:
-            for page in batch.column(0).to_pylist():
-                total.update(token_counts(page))
-        keys = list(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.bool_()),
-             pa.array([k[2] for k in keys], pa.bool_()), pa.array([total[k] for k in keys], pa.int64())],
-            ["setting", "word", "inside", "n"])
-
-    chosen = pages.where(F.col(html_column).isNotNull()).select(html_column).orderBy(F.xxhash64(html_column)).limit(sample)
-    rows = chosen.mapInArrow(count, "setting string, word boolean, inside boolean, n long").collect()
-    total = Counter()
-    for setting, word, inside, n in rows:
-        total[setting, word, inside] += n
-    return token_weights(total)
+            rows = []
+            for mark, page in zip(*(c.to_pylist() for c in batch.columns)):
+                if mark not in seen:
+                    seen.add(mark)
+                    rows += [(mark, *key, n) for key, n in token_counts(page).items()]
+            if rows:
+                types = (pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 ["mark", "setting", "word", "inside", "n"])
+
+    # hashes are gathered, pages stay where they are
+    marked = pages.where(F.col(html_column).isNotNull()).select(F.xxhash64(html_column).alias("mark"), html_column)
+    chosen = marked.select("mark").distinct().orderBy("mark").limit(sample)
+    counts = (marked.join(F.broadcast(chosen), "mark").mapInArrow(count, "mark long, setting string, word boolean, inside boolean, n long")
+              .distinct().groupBy("setting", "word", "inside").agg(F.sum("n")))
+    return token_weights(Counter({(setting, word, inside): n for setting, word, inside, n in counts.collect()}))
 
 
 def page_text(page: Column, weights: dict[tuple[str, bool], float]) -> Column:
