@@ -103,21 +103,26 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def scan_words(chunk: TextChunk, table: np.ndarray = WORD_BYTES) -> Words:
-    low = table[chunk.data]
-    inside = low != 0
+def word_spans(chunk: TextChunk, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes that are ``inside`` of words, never
+    over the end of a row, and the first run of each row."""
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
     lengths = np.diff(chunk.offsets)
     heads, tails = chunk.offsets[:-1][lengths > 0], chunk.offsets[1:][lengths > 0] - 1
     begins[heads], finishes[tails] = inside[heads], inside[tails]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, chunk.offsets)
+
+
+def scan_words(chunk: TextChunk, table: np.ndarray = WORD_BYTES) -> Words:
+    low = table[chunk.data]
+    starts, ends, first = word_spans(chunk, low != 0)
     power, inverse = _power_tables(len(low) + 1)
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum(low * power[:len(low)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, chunk.offsets))
+    return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends, first)
 
 
 def byte_triples(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
