@@ -45,15 +45,12 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None,
     """Valid lines as typed readings: ``keep`` columns plus id, timestamp,
     temperature.  Invalid lines are dropped here; see :func:`reject_lines`."""
     keep = keep if keep is not None else ["line_seq"]
-    # A generator over a zero-or-one element array drops invalid lines and
-    # yields the fields of valid ones with one evaluation of the parser; a
-    # filter would be pushed below a preceding repartition and evaluate it
-    # twice.
-    reading = reading_struct(F.col(value_col))
-    kept = F.struct(*[F.col(c) for c in keep], reading.alias("_r"))
-    one_or_none = F.filter(F.array(kept), lambda row: row["_r"].isNotNull())
-    return (lines.select(F.inline(one_or_none))
-            .select(*keep, "_r.*"))
+    # a step for the split and one for its fields: each is evaluated once
+    parts = lines.select(*keep, F.split(value_col, ",", 4).alias("_parts"))
+    field = [F.get("_parts", F.lit(k)) for k in range(3)]
+    return (parts.select(*keep, field[0].alias("id"), parse_bigint(field[1]).alias("timestamp"),
+                         parse_double(field[2]).alias("temperature"))
+            .where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()))
 
 
 def reject_lines(lines: DataFrame, keep: list[str] | None = None,

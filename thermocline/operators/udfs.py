@@ -8,13 +8,15 @@ expressions.  All of them move data over Arrow in batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class TaskHooks:
@@ -112,19 +114,32 @@ def count_mean_aggregate(df: DataFrame, keys: list[str], value: str) -> DataFram
 
 
 def window_apply(df: DataFrame, keys: list[str],
-                 func: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+                 func: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[tuple]], schema: str) -> DataFrame:
     """Run ``func`` over the rows of each key-and-window group (e.g. keys
-    ``[id, window_end]``), emitting any number of rows per group.  It gets the
-    group's keys and its rows in batches, so a group of any size streams by."""
-    def apply(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return func(key, batches)
-    return df.groupBy(*keys).applyInPandas(apply, schema)
+    ``[id, window_end]``), emitting any number of rows (tuples in the order of
+    ``schema``) per group.  It gets the group's keys and its rows in batches, so a
+    group of any size streams by."""
+    names = T.StructType.fromDDL(schema).names
+    # many small groups take long for few bytes, so their number of tasks is fixed
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        for batch in batches:
+            changes = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
+            heads = batch[keys].iloc[changes].itertuples(index=False, name=None)
+            yield from ((head, batch.iloc[a:b]) for head, a, b in zip(heads, changes, [*changes[1:], len(batch)]))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for group, parts in groupby(pieces(batches), key=itemgetter(0)) for row in func(group, (p for _, p in parts)))
+        while some := list(islice(rows, 10_000)):
+            yield pd.DataFrame(some, columns=names)
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def window_size_summary(df: DataFrame, key: str, window_end: str) -> DataFrame:
     """Example window function: key, window end in ms and group size."""
-    def summarize(group: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({key: [group[0]], "window_end_ms": [group[1]], "cnt": [sum(map(len, batches))]})
+    def summarize(group: tuple, batches: Iterator[pd.DataFrame]) -> Iterable[tuple]:
+        return [(*group, sum(map(len, batches)))]
 
     prepared = df.select(key, F.unix_millis(window_end).alias("window_end_ms"))
     return window_apply(prepared, [key, "window_end_ms"], summarize, f"`{key}` string, window_end_ms long, cnt long")
