@@ -51,5 +51,20 @@ def test_redaction_masks_every_span_and_nothing_else(spark):
     assert [r.t for r in found] == ["a [secret] b [secret].", "[secret] end", "clean", None, ""]
 
 
+def test_whole_keys_and_long_logins_are_masked(spark):
+    # made up for the test, as all credentials here
+    lines = ["MIIE" + "aB3+" * 15, "/x9Z" * 16, "Qw0="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n\n"
+    keys = ["\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\r\n".join([begin, *lines]), begin + "\n" + head + "\n".join(lines),
+            begin + "\n> " + "\n> ".join(lines), " ".join([begin, *lines, end]), "\\n".join([begin, *lines]), begin]
+    texts = [f"before {key}\nafter it all" for key in keys]
+    texts += ["\n".join(["before", begin, *lines, "between the two", begin, *lines, end, "after it all"]), "\n".join(["before", begin, *lines])[:-30]]
+    texts += ["git clone https://oauth2:github_pat_" + "a1B" * 27 + "@host/x", "ftp://" + "u" * 80 + ":pw@host"]
+    found = documents(spark, texts).orderBy("doc_id").select(redacted(F.col("text")).alias("t")).collect()
+    assert [r.t for r in found] == ["before [secret]\nafter it all"] * len(keys) + [
+        "before\n[secret]\nbetween the two\n[secret]\nafter it all", "before\n[secret]", "git clone https[secret]host/x", "ftp[secret]host"]
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, ["x"]).where("false")).collect() == []

@@ -45,13 +45,21 @@ ASSIGN = Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
               least=8, group=2, fold=True)
 ACCESS = Rule("access", r"AKIA[A-Z0-9]{12,}")
 HEX = Rule("hex", r"[0-9a-f]{32,}")
+#: What stands between the lines of a key, also where code or mail quotes them.
+GAP = r"""(?:[\s"'+/>|*#,;]|\\[nrt])*+"""
+#: A long run of base64, or a shorter one that ends its line.
+KEY_LINE = r"""(?:[A-Za-z0-9+/=]{24,}+|[A-Za-z0-9+/=]++(?=[\x20\t"'+,;]*+(?:[\r\n\\]|\Z)))"""
+#: The whole key: up to its END line or, if that is missing, over the base64 lines that follow.
+PRIVATE_KEY = Rule("private_key", (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{GAP}(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+(?:{GAP}[A-Za-z0-9+/=]{{16,}}+(?:{GAP}{KEY_LINE})*+)?)"))
 RULES = (
-    ASSIGN, ACCESS, HEX,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    ASSIGN, ACCESS, HEX, PRIVATE_KEY,
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 
 
