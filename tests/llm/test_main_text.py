@@ -23,6 +23,15 @@ def test_pages_without_a_label_use_learnt_scores():
     assert main_text(FRAME.format(f"<div><div>{BODY}</div></div>"), weights()) == TEXT
 
 
+def test_names_around_an_article_do_not_hide_it():
+    for opening, closing in [
+        ("<article class='post has-sidebar'>", "</article>"), ("<article class='post tag-social'>", "</article>"),
+        ("<div class='content-sidebar-wrap'><main>", "</main></div>"), ("<div class='sidebar'><main>", "</main></div>"),
+        ("<form id='page'><article class='widget'>", "</article></form>"), ("<div class='post has-sidebar'>", "</div>"),
+    ]:
+        assert main_text(FRAME.format(opening + BODY + closing), weights()) == TEXT, opening
+
+
 def test_odd_pages():
     w = weights()
     assert [main_text(p, w) for p in ("", "<", "<p>", "plain text", "<script>never closed", "<p>a < b</p>")] == ["", "<", "", "plain text", "", "a < b"]

@@ -4,8 +4,9 @@ A page is a sequence of words and tags.  Words score positive and tags negative,
 each by its setting (in a paragraph, a link, a menu ...), and one linear scan
 finds the contiguous run with the highest sum: the article.  The scores are log
 ratios learnt from pages whose own mark-up labels the article, so that pages
-without such a label profit from them.  Menus, notices, forms and the like
-inside the run are left out of the text.
+without such a label profit from them.  Menus,
+notices, forms and the like are left out of the text, and each counts as one tag
+of the run, however long it is.
 """
 
 from __future__ import annotations
@@ -36,56 +37,134 @@ CONTAINERS = frozenset("""article aside blockquote button dialog div dl fieldset
 menu nav ol section table td th tr ul""".split())
 ARTICLE = frozenset(["article", "main"])
 APART = frozenset("aside button dialog fieldset footer form label menu nav".split())
-#: Words in class, id and role names of what surrounds an article.
+#: Class, id and role names of what surrounds an article.  As a mere part of a name, as in
+#: has-sidebar, they only give the words inside a setting of their own.
 APART_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
 comment comments complementary consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr login masthead menu
 modal nav navbar navigation newsletter notice notices notification overlay pagination paywall popup promo promotion recommended
 related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription tags toolbar
 topbar widget widgets""".split())
 
-WORD, TAG, MOST = 1.0, -1.0, 3.0
+WORD, NAMED_WORD, TAG, MOST = 1.0, 0.25, -1.0, 3.0
 PRIOR_TOKENS = 20
 
 
+class Element(NamedTuple):
+    """A container: the number of the one around it, and what its tag says.
+    ``apart``: no part of an article; ``named``: a part of its names hints at that."""
+    parent: int
+    name: str
+    apart: bool
+    named: bool
+
+
 class Token(NamedTuple):
-    """A tag (no text) or the text up to the next one, with its setting."""
+    """A tag (no text) or the text up to the next one, with its setting.
+    ``inside``: within the page's article; ``apart``: within something that is no
+    part of an article, whose first tag has the setting "apart"; ``breaks``: ends
+    a block."""
     setting: str
     text: str | None
+    size: int
     inside: bool
     apart: bool
     breaks: bool
 
 
-def page_tokens(page: str) -> Iterator[Token]:
-    """``inside``: within an article element; ``apart``: within something that
-    is no part of an article, wherever it stands; ``breaks``: ends a block."""
-    stack: list[tuple[str, bool, bool]] = []
-    setting, link, inside, apart, at = "body", False, False, False, 0
+def _element(parent: int, name: str, attributes: str) -> Element:
+    names = {w for value in NAMES.findall(attributes) for w in value.strip("\"'").lower().split()}
+    return Element(parent, name, name in APART or bool(names & APART_NAMES),
+                   any(w in APART_NAMES for whole in names for w in re.split(r"[^a-z]+", whole)))
+
+
+def _spread(elements: list[Element], own: list[bool]) -> list[bool]:
+    """Whether each element or one around it is marked."""
+    marks = [False]
+    for k in range(1, len(elements)):
+        marks.append(own[k] or marks[elements[k].parent])
+    return marks
+
+
+def _held(elements: list[Element], words: list[int], apart: list[bool]) -> list[int]:
+    """Number of words in each element, without those that stand apart."""
+    held = [0 if a else n for n, a in zip(words, apart)]
+    for k in range(len(elements) - 1, 0, -1):
+        held[elements[k].parent] += held[k]
+    return held
+
+
+def _marks(elements: list[Element], words: list[int]) -> tuple[list[bool], list[bool], list[bool]]:
+    """Which elements are inside the page's article, apart, and named.
+
+    The page's article is its main element, or an article element with more words
+    than all that doesn't stand apart elsewhere; so a teaser or a comment is none.
+    Neither it nor what holds it can be apart, whatever their names are."""
+    labels = [e.name in ARTICLE for e in elements]
+    within = _spread(elements, labels)
+    own = [e.apart or (e.name == "header" and not w) for e, w in zip(elements, within)]
+    apart = _spread(elements, own)
+    every, free = _held(elements, words, [False] * len(words)), _held(elements, words, apart)
+    outermost = [k for k, e in enumerate(elements) if labels[k] and not within[e.parent]]
+    article = max(outermost, key=lambda k: (elements[k].name == "main", not apart[k], every[k]), default=0)
+    most = every[article] > free[0] - free[article]
+    around, k = set(), article if most or elements[article].name == "main" else 0
+    while k:
+        around.add(k)
+        k = elements[k].parent
+    apart = _spread(elements, [o and k not in around for k, o in enumerate(own)])
+    free = _held(elements, words, apart)
+    # the names of what holds most of the page say nothing about its words
+    named = _spread(elements, [e.named and k not in around and 2 * free[k] <= free[0] for k, e in enumerate(elements)])
+    return _spread(elements, [most and k == article for k in range(len(elements))]), apart, named
+
+
+def page_tokens(page: str) -> list[Token]:
+    elements, words, stack = [Element(0, "body", False, False)], [0], [0]
+    found: list[tuple[int, str, str | None, int, bool]] = []
+    setting, link, at = "body", False, 0
+
+    def add_text(text: str) -> None:
+        size = len(text.split())
+        words[stack[-1]] += size
+        found.append((stack[-1], "a" if link else setting, text, size, False))
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            yield Token("apart" if apart else "a" if link else setting, page[at:m.start()], inside, apart, False)
+            add_text(page[at:m.start()])
         at = m.end()
         if not m[3]:
             continue
         name, closing = m[3].lower(), bool(m[2])
-        breaks = name in BLOCKS
+        shown, breaks, element = "div" if name in ARTICLE else name, name in BLOCKS, stack[-1]
         if name == "a":
             link = not closing
         elif breaks:
-            link, setting = False, "body" if closing else name
+            link, setting = False, "body" if closing else shown
         if name in CONTAINERS:
             if closing:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
+                depth = next((k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].name == name), None)
                 if depth is not None:
+                    element = stack[depth]
                     del stack[depth:]
             elif not m[4].endswith("/"):
-                names = {w for value in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", value.lower())}
-                stack.append((name, inside or (name in ARTICLE and not apart),
-                              apart or name in APART or (name == "header" and not inside) or bool(names & APART_NAMES)))
-            inside, apart = stack[-1][1:] if stack else (False, False)
-        yield Token("apart" if apart else name, None, inside, apart, breaks)
+                element = len(elements)
+                elements.append(_element(stack[-1], name, m[4]))
+                words.append(0)
+                stack.append(element)
+        found.append((element, shown, None, 1, breaks))
     if at < len(page):
-        yield Token("apart" if apart else setting, page[at:], inside, apart, False)
+        add_text(page[at:])
+
+    inside, apart, named = _marks(elements, words)
+    tokens, opened = [], set()
+    for element, setting, text, size, breaks in found:
+        if text is not None and named[element]:  # what a name alone leaves out teaches nothing about its tags
+            setting = "left out" if apart[element] else "named"
+        elif apart[element] and not apart[elements[element].parent] and element not in opened:
+            opened.add(element)
+            setting = "apart"
+        tokens.append(Token(setting, text, size, inside[element], apart[element], breaks))
+    return tokens
 
 
 def token_counts(page: str) -> Counter:
@@ -93,36 +172,42 @@ def token_counts(page: str) -> Counter:
     labels its article; nothing for other pages."""
     found = Counter()
     for token in page_tokens(page):
-        found[token.setting, token.text is not None, token.inside and not token.apart] += len(token.text.split()) if token.text else 1
+        found[token.setting, token.text is not None, token.inside and (not token.apart or token.setting == "apart")] += token.size
     return found if any(inside for _, _, inside in found) else Counter()
 
 
+def _unlearnt(setting: str, word: bool) -> float:
+    return TAG if not word else NAMED_WORD if setting == "named" else WORD
+
+
 def token_weights(counts: Counter) -> dict[tuple[str, bool], float]:
     """Log ratios of how common a token is in and outside of articles, drawn to
-    WORD and TAG where few were seen.  Tags never score positive."""
+    WORD, NAMED_WORD and TAG where few were seen.  Tags never score positive."""
     totals = {side: 1 + sum(n for key, n in counts.items() if key[2] == side) for side in (True, False)}
     weights = {}
     for setting, word in {key[:2] for key in counts}:
         n = {side: counts[setting, word, side] for side in (True, False)}
         ratio = math.log((n[True] + 0.5) / totals[True]) - math.log((n[False] + 0.5) / totals[False])
         seen = sum(n.values()) / (sum(n.values()) + PRIOR_TOKENS)
-        weight = seen * max(-MOST, min(MOST, ratio)) + (1 - seen) * (WORD if word else TAG)
+        weight = seen * max(-MOST, min(MOST, ratio)) + (1 - seen) * _unlearnt(setting, word)
         weights[setting, word] = weight if word else min(weight, -0.01)
     return weights
 
 
 def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
-    tokens = list(page_tokens(page))
+    tokens = page_tokens(page)
     labelled = any(t.inside and not t.apart for t in tokens)
     best = total = 0.0
     start, span = 0, (0, 0)
     for k, t in enumerate(tokens):
-        n = len(t.text.split()) if t.text is not None else 1
+        if t.apart and t.setting != "apart":
+            continue
+        key = t.setting, t.text is not None
         if labelled and t.inside:  # the page itself says so; what stands apart in there doesn't count
             weight = 0.0 if t.apart else MOST if t.text is not None else -0.01
         else:
-            weight = weights.get((t.setting, t.text is not None), WORD if t.text is not None else TAG) - MOST * labelled
-        total += weight * n
+            weight = weights.get(key, _unlearnt(*key)) - MOST * labelled
+        total += weight * t.size
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
