@@ -1,3 +1,5 @@
+from collections import Counter
+
 from thermocline.llm.main_text import extract_main_text, main_text, token_counts, token_weights
 
 BODY = "<h1>A title</h1><p>First words of it &amp; more\n of&nbsp;it.</p><p>Second <b>bold<br>words</b> and &lt;tags&gt; follow here.<p>Third one, not closed"
@@ -32,6 +34,14 @@ def test_names_around_an_article_do_not_hide_it():
         assert main_text(FRAME.format(opening + BODY + closing), weights()) == TEXT, opening
 
 
+def test_learnt_scores_choose_the_text_and_not_the_article_element():
+    learnt = token_weights(Counter({key: 50 * n for key, n in token_counts(LABELLED).items()}))
+    cards = "<article><a href='/c'>Another story</a></article>" * 3
+    assert main_text(FRAME.format(f"<div>{BODY}</div><div>{cards}</div>"), learnt) == TEXT
+    assert main_text(FRAME.format(f"<div>{cards}</div><div>{BODY}</div>"), learnt) == TEXT
+    assert token_counts(FRAME.format(f"<div>{BODY}</div><div>{cards}</div>")) == Counter()
+
+
 def test_odd_pages():
     w = weights()
     assert [main_text(p, w) for p in ("", "<", "<p>", "plain text", "<script>never closed", "<p>a < b</p>")] == ["", "<", "", "plain text", "", "a < b"]

@@ -3,8 +3,8 @@
 A page is a sequence of words and tags.  Words score positive and tags negative,
 each by its setting (in a paragraph, a link, a menu ...), and one linear scan
 finds the contiguous run with the highest sum: the article.  The scores are log
-ratios learnt from pages whose own mark-up labels the article, so that pages
-without such a label profit from them.  Menus,
+ratios learnt from pages whose own mark-up labels the article.  The label only
+serves for learning: article and main elements score like any div.  Menus,
 notices, forms and the like are left out of the text, and each counts as one tag
 of the run, however long it is.
 """
@@ -196,18 +196,13 @@ def token_weights(counts: Counter) -> dict[tuple[str, bool], float]:
 
 def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
     tokens = page_tokens(page)
-    labelled = any(t.inside and not t.apart for t in tokens)
     best = total = 0.0
     start, span = 0, (0, 0)
     for k, t in enumerate(tokens):
         if t.apart and t.setting != "apart":
             continue
         key = t.setting, t.text is not None
-        if labelled and t.inside:  # the page itself says so; what stands apart in there doesn't count
-            weight = 0.0 if t.apart else MOST if t.text is not None else -0.01
-        else:
-            weight = weights.get(key, _unlearnt(*key)) - MOST * labelled
-        total += weight * t.size
+        total += weights.get(key, _unlearnt(*key)) * t.size
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
