@@ -13,6 +13,9 @@ the ids of the whole run.
 
 from __future__ import annotations
 
+import base64
+import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -28,18 +31,27 @@ from thermocline.llm.tokens import SPLIT, Encoder, encoder
 LONG_TEXT_BYTES = 1 << 16
 PIECE_BYTES = 1 << 14
 FIRST_WINDOW = 4
+BATCH_ROWS = 1000
+
+
+@lru_cache(maxsize=2)
+def token_bytes(folder: str | None = None, name: str = "byte_bpe_50k") -> np.ndarray:
+    """The bytes of each id; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(f"{path}.tiktoken", "rb") as lines:
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    with open(f"{path}.json") as vocabulary:
+        tokens |= {t["id"]: t["content"].encode() for t in json.load(vocabulary)["added_tokens"]}
+    found = np.empty(max(tokens) + 1, object)
+    found[list(tokens)] = list(tokens.values())
+    return found
 
 
 class Codec:
-    """Encodes runs from the ids of their halves, and decodes ids."""
+    """Encodes runs from the ids of their halves."""
 
-    def __init__(self, encoder: Encoder):
-        self.encoder = encoder
-        size = encoder.tokenizer.get_vocab_size()
-        self.pieces = np.empty(size, object)
-        self.pieces[:encoder.encoding.n_vocab] = [encoder.encoding.decode_single_token_bytes(i) for i in range(encoder.encoding.n_vocab)]
-        for i, token in encoder.tokenizer.get_added_tokens_decoder().items():
-            self.pieces[i] = token.content.encode()
+    def __init__(self, encoder: Encoder, pieces: np.ndarray):
+        self.encoder, self.pieces = encoder, pieces
 
     def bytes_of(self, ids: np.ndarray) -> bytes:
         return b"".join(self.pieces[ids].tolist())
@@ -75,7 +87,7 @@ class Codec:
 @lru_cache(maxsize=2)
 def codec(folder: str | None = None, name: str = "byte_bpe_50k") -> Codec:
     """One per worker process; ``folder`` defaults to ``TOKENIZER_DIR``."""
-    return Codec(encoder(folder, name))
+    return Codec(encoder(folder, name), token_bytes(folder, name))
 
 
 def cut_text(text: str, special: list[str], piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, str]]:
@@ -132,7 +144,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None, name: str = "by
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder, name).encode
-        for batch in batches:
+        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, b.num_rows, BATCH_ROWS)):
             ids = pa.array(map(encode, batch["text"].to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
 
@@ -171,6 +183,7 @@ def decoded_text(ids: Column, folder: str | None = None, name: str = "byte_bpe_5
     """The text of each row of ids; bytes that are no character, as a cut through
     the ids of one may leave, become U+FFFD.  Null ids give null."""
     def decode(column: pa.Array) -> pa.Array:
-        bytes_of = codec(folder, name).bytes_of
-        return pa.array([None if x is None else bytes_of(np.frombuffer(x, "<u4")).decode("utf-8", "replace") for x in column.to_pylist()], pa.string())
+        pieces = token_bytes(folder, name)
+        found = (b"".join(pieces[np.frombuffer(x.as_buffer(), "<u4")].tolist()).decode("utf-8", "replace") if x.is_valid else None for x in column)
+        return pa.array(found, pa.string())
     return F.arrow_udf(decode, "string")(ids)
