@@ -132,27 +132,39 @@ def _halves(word: str, piece_bytes: int) -> Iterator[str]:
         yield from _halves(word[len(word) // 2:], piece_bytes)
 
 
-def encode_documents(docs: DataFrame, folder: str | None = None, name: str = "byte_bpe_50k", long_text_bytes: int = LONG_TEXT_BYTES,
-                     piece_bytes: int = PIECE_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, folder: str | None = None, name: str = "byte_bpe_50k", read_back: bool = False,
+                     long_text_bytes: int = LONG_TEXT_BYTES, piece_bytes: int = PIECE_BYTES,
+                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ids) of every row: the ids that the ``tokenizers`` library gives for the
     vocabulary ``folder/name.json`` without adding special tokens, as unsigned
     little-endian 32-bit integers.  Null texts count as empty and have no ids;
-    repeated rows and null ids are kept.  A document's ids must fit into a row."""
+    repeated rows and null ids are kept.  A document's ids must fit into a row.
+
+    With ``read_back`` there is also the text that the ids decode to, ``decoded``;
+    the worker that encodes a document then decodes it too."""
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     is_long = F.octet_length("text") > long_text_bytes
+    id_type = docs.sparkSession.createDataFrame([], docs.select(id_column).schema).toArrow().schema.field(0).type
+
+    def with_ids(columns: list[pa.Array], names: list[str], ids: list[bytes], whole: bool) -> pa.RecordBatch:
+        columns, names = [*columns, pa.array(ids, pa.binary())], [*names, "ids"]
+        if whole and read_back:
+            columns, names = [*columns, decode_column(columns[-1], folder, name)], [*names, "decoded"]
+        return pa.RecordBatch.from_arrays(columns, names)
 
-    def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder, name).encode
-        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, b.num_rows, BATCH_ROWS)):
-            ids = pa.array(map(encode, batch["text"].to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
+    def encode_rows(whole: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encode = encoder(folder, name).encode
+            for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, b.num_rows, BATCH_ROWS)):
+                yield with_ids(batch.columns[:-1], batch.schema.names[:-1], list(map(encode, batch["text"].to_pylist())), whole)
+        return run
 
     def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = encoder(folder, name).special
         for batch in batches:
-            for k, text in enumerate(batch["text"].to_pylist()):
-                runs, pieces = zip(*cut_text(text, special, piece_bytes))
+            for k, text in enumerate(batch["text"]):
+                runs, pieces = zip(*cut_text(text.as_py(), special, piece_bytes))
                 at = pa.array([k] * len(runs), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"].take(at), batch["id"].take(at), pa.array(range(len(runs)), pa.int64()), pa.array(runs, pa.int64()),
@@ -163,27 +175,25 @@ def encode_documents(docs: DataFrame, folder: str | None = None, name: str = "by
         pieces = (piece for batch in batches for piece in zip(*(c.to_pylist() for c in batch.columns)))
         for (_, id_), document in groupby(pieces, key=lambda piece: piece[:2]):
             runs = [join([np.frombuffer(ids, "<u4") for *_, ids in run]) for _, run in groupby(document, key=lambda piece: piece[3])]
-            yield pa.RecordBatch.from_arrays([pa.array([id_], id_type), pa.array([b"".join(r.tobytes() for r in runs)], pa.binary())], ["id", "ids"])
+            yield with_ids([pa.array([id_], id_type)], ["id"], [b"".join(r.tobytes() for r in runs)], whole=True)
 
-    id_type = _arrow_type(docs, id_column)
-    short = rows.where(~is_long).mapInArrow(encode_rows, f"id {kind}, ids binary")
+    found = f"id {kind}, ids binary" + ", decoded string" * read_back
+    short = rows.where(~is_long).mapInArrow(encode_rows(whole=True), found)
     place = f"row long, id {kind}, place long, run long"
     pieces = (rows.where(is_long).select(F.monotonically_increasing_id().alias("row"), "id", "text")
               .mapInArrow(cut_rows, f"{place}, text string").repartition("row", "place")
-              .mapInArrow(encode_rows, f"{place}, ids binary"))
-    long = pieces.repartition("row").sortWithinPartitions("row", "place").mapInArrow(join_rows, f"id {kind}, ids binary")
+              .mapInArrow(encode_rows(whole=False), f"{place}, ids binary"))
+    long = pieces.repartition("row").sortWithinPartitions("row", "place").mapInArrow(join_rows, found)
     return short.union(long).withColumnRenamed("id", id_column)
 
 
-def _arrow_type(docs: DataFrame, column: str) -> pa.DataType:
-    return docs.sparkSession.createDataFrame([], docs.select(column).schema).toArrow().schema.field(0).type
+def decode_column(ids: pa.Array, folder: str | None, name: str) -> pa.Array:
+    pieces = token_bytes(folder, name)
+    return pa.array((b"".join(pieces[np.frombuffer(x.as_buffer(), "<u4")].tolist()).decode("utf-8", "replace") if x.is_valid else None
+                     for x in ids), pa.string())
 
 
 def decoded_text(ids: Column, folder: str | None = None, name: str = "byte_bpe_50k") -> Column:
     """The text of each row of ids; bytes that are no character, as a cut through
     the ids of one may leave, become U+FFFD.  Null ids give null."""
-    def decode(column: pa.Array) -> pa.Array:
-        pieces = token_bytes(folder, name)
-        found = (b"".join(pieces[np.frombuffer(x.as_buffer(), "<u4")].tolist()).decode("utf-8", "replace") if x.is_valid else None for x in column)
-        return pa.array(found, pa.string())
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(lambda column: decode_column(column, folder, name), "string")(ids)

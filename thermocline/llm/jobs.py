@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.bpe import decoded_text, encode_documents
+from thermocline.llm.bpe import encode_documents
 from thermocline.llm.decontamination import find_contamination
 from thermocline.llm.language_model import score_documents
 from thermocline.llm.license_scan import NAMES, scan_licenses
@@ -109,6 +109,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number of token ids of every document, a digest of them, and a digest of the
     text that they decode to."""
-    ids = encode_documents(corpus_table(spark, folder, "documents"))
+    ids = encode_documents(corpus_table(spark, folder, "documents"), read_back=True)
     return ids.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(decoded_text(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+                      F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
