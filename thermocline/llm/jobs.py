@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermocline.llm.bpe import encode_documents
 from thermocline.llm.decontamination import find_contamination
 from thermocline.llm.language_model import score_documents
+from thermocline.llm.lexical_search import best_documents
 from thermocline.llm.license_scan import NAMES, scan_licenses
 from thermocline.llm.main_text import extract_main_text
 from thermocline.llm.near_duplicates import near_duplicate_classes
@@ -112,3 +113,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ids = encode_documents(corpus_table(spark, folder, "documents"), read_back=True)
     return ids.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return best_documents(corpus_table(spark, folder, "benchmark"), corpus_table(spark, folder, "documents"))
