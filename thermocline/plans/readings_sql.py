@@ -228,6 +228,13 @@ SELECT id, make_timestamp((we - 15) * 1000000) AS window_start,
        make_timestamp(we * 1000000) AS window_end, line_seq, timestamp, temperature
 FROM r WHERE rn = 1"""
 
+# Position ceil(n / 2) of the temperatures on time; NaN sorts last.
+WINDOW_REPORTS_SQL = LATENESS + """
+SELECT id, make_timestamp((we - 15) * 1000000) AS window_start, make_timestamp(we * 1000000) AS window_end,
+       count(*) FILTER (WHERE NOT dropped) AS on_time, count(*) FILTER (WHERE dropped) AS late,
+       list_sort(list(temperature) FILTER (WHERE NOT dropped))[CAST(ceil(count(*) FILTER (WHERE NOT dropped) / 2.0) AS BIGINT)] AS median_temperature
+FROM flags GROUP BY id, we"""
+
 # --- timers and the relational target ------------------------------------------------
 
 FIVE_SECOND_DEADLINES_SQL = READINGS + """
@@ -239,6 +246,13 @@ SELECT id, line_seq, arrived_at AS armed_at, arrived_at + INTERVAL 5 SECOND AS d
        NOT coalesce(next_at < arrived_at + INTERVAL 5 SECOND, false) AS fired
 FROM n"""
 
+SENSOR_OUTAGES_SQL = READINGS + """
+, n AS (SELECT id, line_seq AS last_seq, arrived_at AS silent_since,
+               lead(arrived_at) OVER (PARTITION BY id ORDER BY arrived_at, line_seq) AS resumed_at
+        FROM readings)
+SELECT id, last_seq, silent_since, silent_since + INTERVAL 5 SECOND AS alert_at, resumed_at
+FROM n WHERE resumed_at IS NULL OR resumed_at >= silent_since + INTERVAL 5 SECOND"""
+
 LAST_FINITE_TEMPERATURE_TABLE_SQL = READINGS + """
 , u AS (SELECT id, arg_max(temperature, line_seq) AS new_temp FROM readings
         WHERE NOT isnan(temperature) AND abs(temperature) <> 'inf'::DOUBLE GROUP BY id)

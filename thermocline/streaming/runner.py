@@ -88,6 +88,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a query with one stateful step holds in its state store: ``key`` and
+    ``value``, by the columns that it groups by and its aggregates."""
+    return spark.read.format("statestore").load(checkpoint)
+
+
 @dataclass
 class StoredTable:
     """A table that every micro-batch merges its rows into.
