@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import compare, duck_connection, multiset_diff
 from tests.helpers import copy_split
@@ -144,3 +145,42 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     (tmp_path / "bad" / "batch_id=0" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         runner.read_batches(spark, str(tmp_path / "bad"), "a int").collect()
+
+
+def test_small_batch_rewrites_only_its_parts_of_a_table(spark, tmp_path):
+    table = runner.StoredTable(str(tmp_path / "t"), "k long, v long", ("k",), parts=32)
+    put = runner.replace_by_key(["k"])
+    table.merge(spark.range(2000).selectExpr("id k", "0L v"), 0, put)
+    want = {k: 0 for k in range(2000)}
+    for batch_id in range(1, 6):
+        table.merge(spark.createDataFrame([(7, batch_id), (9000 + batch_id, 1)], table.schema), batch_id, put)
+        want |= {7: batch_id, 9000 + batch_id: 1}
+        assert len(list((tmp_path / "t" / f"version={batch_id}").glob("part=*"))) <= 2
+        assert {r.k: r.v for r in table.read(spark).collect()} == want
+
+
+def test_table_resumes_after_a_stop_at_any_point(spark, tmp_path):
+    def table():
+        return runner.StoredTable(str(tmp_path / "t"), "k long, v long", ("k",), parts=4)
+
+    def total(known, rows):
+        return known.unionByName(rows).groupBy("k").agg(F.sum("v").alias("v"))
+
+    first, more = spark.range(20).selectExpr("id k", "1L v"), spark.range(10).selectExpr("id k", "5L v")
+    unfinished = tmp_path / "t" / "version=-1"
+    (unfinished / "part=0").mkdir(parents=True)
+    table().start_with(first)
+    table().merge(more, 0, total)
+    (tmp_path / "t" / "version=0" / "_COMPLETE").unlink()
+    assert {r.v for r in table().read(spark).collect()} == {1}
+    for _ in range(2):  # the batch runs again, also when it was complete
+        table().merge(more, 0, total)
+        assert sorted(r.v for r in table().read(spark).collect()) == [1] * 10 + [6] * 10
+    table().merge(first, 1, lambda known, rows: rows.where("false"))
+    assert table().read(spark).count() == 0
+
+
+def test_text_folder_counts_each_line_once(spark, small):
+    paths = runner.new_paths(spark, "text-folder")
+    once = rows(ingest.text_folder_word_count(spark, small, paths))
+    assert not any(multiset_diff(rows(ingest.text_folder_word_count(spark, small, paths)), once))

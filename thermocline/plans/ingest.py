@@ -18,7 +18,7 @@ from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
 from thermocline.operators.rolling import running_count
 from thermocline.sources.files import stream_text_lines
-from thermocline.sources.tables import read_table, stream_table
+from thermocline.sources.tables import stream_table
 from thermocline.streaming import runner
 from thermocline.streaming.runner import StoredTable, StreamPaths
 
@@ -89,10 +89,11 @@ def running_total_stream(spark: SparkSession, base: str, paths: StreamPaths | No
 
 
 def text_folder_word_count(spark: SparkSession, base: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Stream a folder of text files into word totals.  The note lines are landed
-    as text files first; a text file has no line numbers, and needs none here."""
+    """Stream a folder of text files into word totals.  New note lines are landed
+    as text files first, each once; a text file has no line numbers, and needs none
+    here."""
     paths = paths or runner.new_paths(spark, "text_folder_word_count")
-    read_table(spark, base, "word_lines", ["value"]).write.mode("append").text(paths.output("files"))
+    runner.run_to_files(stream_table(spark, base, "word_lines").select("value"), paths.output("files"), f"{paths.root}/landing", fmt="text")
     totals = word_totals(paths)
     lines = stream_text_lines(spark, paths.output("files")).withColumn("line_id", F.lit(0))
     runner.run_foreach_batch(
@@ -101,7 +102,7 @@ def text_folder_word_count(spark: SparkSession, base: str, paths: StreamPaths |
 
 
 def word_totals(paths: StreamPaths) -> StoredTable:
-    return StoredTable(paths.output("totals"), "word string, count bigint")
+    return StoredTable(paths.output("totals"), "word string, count bigint", ("word",), runner.TABLE_PARTS)
 
 
 def _add_counts(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -161,8 +162,8 @@ def rolling_word_count_stream(spark: SparkSession, base: str,
 def map_tables(paths: StreamPaths) -> tuple[StoredTable, StoredTable]:
     """Last writes of every map entry, and the current maps."""
     return (StoredTable(paths.output("registers"), "sensor string, _is_clear boolean, entry_key string, "
-                        "_last struct<kind:string,value:double>, _last_seq bigint"),
-            StoredTable(paths.output("maps"), "sensor string, entry_key string, entry_value double"))
+                        "_last struct<kind:string,value:double>, _last_seq bigint", ("sensor",), runner.TABLE_PARTS),
+            StoredTable(paths.output("maps"), "sensor string, entry_key string, entry_value double", ("sensor",), runner.TABLE_PARTS))
 
 
 def update_map_state(spark: SparkSession, base: str, paths: StreamPaths,
@@ -171,9 +172,11 @@ def update_map_state(spark: SparkSession, base: str, paths: StreamPaths,
     registers, maps = map_tables(paths)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        registers.merge(map_registers(batch), batch_id, lambda table, rows: merged_registers(table.unionByName(rows)))
-        current = maps_from_registers(registers.read(batch.sparkSession))
-        maps.merge(current, batch_id, lambda _, rows: rows)
+        changed = map_registers(batch)
+        registers.merge(changed, batch_id, lambda table, rows: merged_registers(table.unionByName(rows)))
+        # both tables are cut alike, so the maps follow from the same parts
+        maps.merge(changed.select("sensor"), batch_id, lambda _, rows: maps_from_registers(
+            registers.read(batch.sparkSession, before=batch_id + 1, parts=maps.parts_of(rows))))
 
     runner.run_foreach_batch(stream_table(spark, base, "state_ops", max_files_per_trigger), apply, paths.checkpoint)
 

@@ -100,7 +100,7 @@ def topic_group_count_avg_stream(spark: SparkSession, base: str, paths: StreamPa
     paths = paths or runner.new_paths(spark, "topic_group_count_avg_stream")
     valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
     counts = valid.groupBy("id").agg(F.count("id").alias("cnt"), F.avg("temperature").alias("avgTemp"))
-    current = StoredTable(paths.output("current"), "id string, cnt bigint, avgTemp double")
+    current = StoredTable(paths.output("current"), "id string, cnt bigint, avgTemp double", ("id",), runner.TABLE_PARTS)
     runner.run_foreach_batch(counts, lambda batch, batch_id: current.merge(batch, batch_id, runner.replace_by_key(["id"])),
                              paths.checkpoint, output_mode="update")
     return current.read(spark)
@@ -166,7 +166,7 @@ def topic_upsert_last_temperature(spark: SparkSession, base: str, paths: StreamP
     paths = paths or runner.new_paths(spark, "topic_upsert_last_temperature")
     valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
     arrival = "struct<offset:bigint,partition:int>"
-    target = StoredTable(paths.output("sensor"), f"id string, temp double, arrival {arrival}")
+    target = StoredTable(paths.output("sensor"), f"id string, temp double, arrival {arrival}", ("id",), runner.TABLE_PARTS)
     target.start_with(read_table(spark, base, "sensor_temps").withColumn("arrival", F.lit(None).cast(arrival)))
     runner.run_foreach_batch(
         valid, lambda batch, batch_id: target.merge(last_finite_per_id(batch, ARRIVAL_ORDER), batch_id, upsert_last_values),
@@ -181,7 +181,7 @@ def topic_distinct_readings_stream(spark: SparkSession, base: str, paths: Stream
     valid, _ = topic_src.parse_messages(sensor_stream(spark, base, max_files_per_trigger))
     reading = ["id", "timestamp", "temperature"]
     table = StoredTable(paths.output("distinct"), "id string, timestamp bigint, temperature double, "
-                        "first struct<offset:bigint,partition:int>, deliveries bigint")
+                        "first struct<offset:bigint,partition:int>, deliveries bigint", ("id", "timestamp"), runner.TABLE_PARTS)
 
     def add(known: DataFrame, rows: DataFrame) -> DataFrame:
         new = rows.select(*reading, F.struct(*ARRIVAL_ORDER).alias("first"), F.lit(1).cast("long").alias("deliveries"))

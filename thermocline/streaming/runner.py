@@ -18,12 +18,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermocline.session import scratch_folder
 
 BATCH_ID = "batch_id"
+PART = "part"
+COMPLETE = "_COMPLETE"
+#: Parts of a stored table that is expected to stay small; a large one takes more.
+TABLE_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -98,43 +103,84 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 class StoredTable:
     """A table that every micro-batch merges its rows into.
 
-    A batch reads the version of an earlier batch and writes a whole new one, so
-    replaying it changes nothing.  Versions that this object wrote and that no
-    replay can need any more are removed.
+    Rows lie in ``parts`` by a hash of ``keys``, and a batch only reads and writes
+    anew the parts that hold keys of its own.  It reads what earlier batches left,
+    so replaying it changes nothing, and a version counts once it is complete, so a
+    stop at any point does no harm.  Parts that this object wrote and that no replay
+    can need any more are removed.  Choose ``parts`` by the size that the table will
+    have; it can't change later.
     """
     path: str
     schema: str
-    written: list[int] = field(default_factory=list)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _newest(self, spark: SparkSession, before: int | None) -> int | None:
-        marks = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
-        found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-        versions = [int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()]
-        return max((v for v in versions if before is None or v < before), default=None)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest version (before that of batch ``before``), or no rows."""
-        version = self._newest(spark, before)
-        if version is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._folder(version))
+    keys: tuple[str, ...] = ()
+    parts: int = 1
+    written: list[tuple[int, set[int]]] = field(default_factory=list)
+
+    def _folder(self, version: int, part: int | None = None) -> str:
+        return f"{self.path}/version={version}" + ("" if part is None else f"/{PART}={part}")
+
+    def _newest(self, spark: SparkSession, before: int | None) -> dict[int, int]:
+        """The version of each part that is there."""
+        found = _matching(spark, f"{self.path}/version=*/{{{COMPLETE},{PART}=*}}")
+        complete = {int(version.split("=")[1]) for *_, version, name in found if name == COMPLETE}
+        newest: dict[int, int] = {}
+        for *_, version, name in found:
+            number = int(version.split("=")[1])
+            if name != COMPLETE and number in complete and (before is None or number < before):
+                part = int(name.split("=")[1])
+                newest[part] = max(number, newest.get(part, number))
+        return newest
+
+    def read(self, spark: SparkSession, before: int | None = None, parts: set[int] | None = None) -> DataFrame:
+        """The newest rows (before those of batch ``before``), if any, of the whole
+        table or of some parts."""
+        folders = [self._folder(version, part) for part, version in self._newest(spark, before).items() if parts is None or part in parts]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int") if self.parts > 1 else F.lit(0)
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for part, in rows.select(self._part()).distinct().collect()} if self.parts > 1 else {0}
+
+    def _write(self, rows: DataFrame, version: int, parts: set[int]) -> None:
+        spark, parted = rows.sparkSession, rows.withColumn(PART, self._part())
+        (parted.repartition(PART) if self.parts > 1 else parted).write.mode("overwrite").partitionBy(PART).parquet(self._folder(version))
+        # a part that has become empty takes the place of its older versions too
+        filled = {int(name.split("=")[1]) for *_, name in _matching(spark, f"{self._folder(version)}/{PART}=*")}
+        for mark in [*(f"{PART}={part}/{COMPLETE}" for part in parts - filled), COMPLETE]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder(version)}/{mark}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
 
     def start_with(self, rows: DataFrame) -> None:
         """Contents before the first micro-batch, unless there are some already."""
-        if self._newest(rows.sparkSession, None) is None:
-            rows.write.parquet(self._folder(-1))
+        if not self._newest(rows.sparkSession, None):
+            self._write(rows, -1, set())
 
     def merge(self, rows: DataFrame, batch_id: int, how: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write ``how(table so far, rows)`` as the version of this batch."""
+        """Write ``how(rows so far, rows)`` for the parts that ``rows`` belong to."""
         spark = rows.sparkSession
-        how(self.read(spark, before=batch_id), rows).write.mode("overwrite").parquet(self._folder(batch_id))
-        self.written.append(batch_id)
-        while len(self.written) > 2:
-            old = spark._jvm.org.apache.hadoop.fs.Path(self._folder(self.written.pop(0)))
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        if self.parts > 1:
+            rows = rows.persist()
+        try:
+            touched = self.parts_of(rows)
+            self._write(how(self.read(spark, batch_id, touched), rows), batch_id, touched)
+        finally:
+            if self.parts > 1:
+                rows.unpersist()
+        self.written.append((batch_id, touched))
+        for version, parts in self.written:
+            for part in [p for p in parts if any(version < later < batch_id and p in newer for later, newer in self.written)]:
+                parts.remove(part)
+                folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder(version, part))
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = [(version, parts) for version, parts in self.written if parts]
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """Names along the path of each file or folder that matches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(f.getPath()).split("/") for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()]
 
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
