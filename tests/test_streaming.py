@@ -29,7 +29,7 @@ def same(got, want):
 
 # every job that reads a stream
 STREAMS = [ingest.text_file_stream_once, ingest.stream_table_select, ingest.checkpointed_ingest_restart, ingest.word_count_stream_restart,
-           ingest.rolling_word_count_stream, ingest.keyed_map_state_stream, ingest.keyed_running_count_stream, topic.topic_sensor_messages,
+           ingest.rolling_word_count_stream, ingest.keyed_map_state_stream, ingest.word_frequency_histogram_stream, ingest.keyed_running_count_stream, topic.topic_sensor_messages,
            topic.topic_parse_readings_stream, topic.topic_reformat_to_topic, topic.topic_group_count_avg_stream,
            topic.topic_rolling_max_by_stream, topic.topic_jump_alert_stream, topic.topic_coldest_window_stream, topic.topic_rising_alert_live,
            topic.topic_rising_alert_replay, topic.topic_upsert_last_temperature, topic.topic_distinct_readings_stream, topic.topic_sensor_status]
@@ -184,3 +184,22 @@ def test_text_folder_counts_each_line_once(spark, small):
     paths = runner.new_paths(spark, "text-folder")
     once = rows(ingest.text_folder_word_count(spark, small, paths))
     assert not any(multiset_diff(rows(ingest.text_folder_word_count(spark, small, paths)), once))
+
+
+def test_changes_of_the_word_histogram_give_the_histogram(spark, small, tmp_path):
+    duck = duck_connection(small)
+    # files are cut by text, so each has many words of the others
+    paths, found = landed_in_two_runs(spark, small, tmp_path, "word_lines", "value",
+                                      lambda base, p: ingest.word_frequency_histogram_stream(spark, base, p, max_files_per_trigger=1))
+    assert not any(compare(found, duck, text_sql.WORD_HISTOGRAM_SQL))
+    current = {}
+    for batch_id in range(4):
+        changes = spark.read.parquet(f"{paths.output('changes')}/batch_id={batch_id}").collect()
+        for change in sorted(changes, key=lambda c: c.is_add):
+            if change.is_add:
+                assert change.n not in current
+                current[change.n] = change.words
+            else:
+                assert current.pop(change.n) == change.words
+        assert changes
+    assert current == {r.n: r.words for r in found.collect()}

@@ -124,6 +124,52 @@ def word_count_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     return word_totals(paths).read(spark)
 
 
+def histogram_changes(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """Words (word, count) with new occurrences as changes of the histogram: each
+    word leaves the total ``n`` that it had and joins its new one."""
+    both = rows.join(known.withColumnRenamed("count", "before"), "word", "left")
+    moves = F.array(F.struct(F.col("before").alias("n"), F.lit(-1).cast("long").alias("words")),
+                    F.struct((F.coalesce("before", F.lit(0)) + F.col("count")).alias("n"), F.lit(1).cast("long").alias("words")))
+    return (both.select(F.explode(moves).alias("move")).select("move.*").where("n is not null")
+            .groupBy("n").agg(F.sum("words").alias("words")).where("words <> 0"))
+
+
+def word_histogram_table(paths: StreamPaths) -> StoredTable:
+    return StoredTable(paths.output("histogram"), "n bigint, words bigint")
+
+
+def word_frequency_histogram_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """How many words occur once, twice and so on, while text streams in.
+
+    Every micro-batch only looks up its own words.  It emits a changelog
+    (``changes``: is_add, n, words) that takes back each outdated row of the
+    histogram and adds the new one; applied in order, it gives the histogram."""
+    paths = paths or runner.new_paths(spark, "word_frequency_histogram_stream")
+    totals, histogram = word_totals(paths), word_histogram_table(paths)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = words.word_count(words.tokenize(batch)).persist()
+        try:
+            known = totals.read(batch.sparkSession, batch_id, totals.parts_of(counted))
+            moved = histogram_changes(known, counted).persist()
+            before = histogram.read(batch.sparkSession, batch_id)
+            changed = moved.join(before.withColumnRenamed("words", "old"), "n", "left")
+            messages = F.array(F.struct(F.lit(False).alias("is_add"), "n", F.col("old").alias("words")),
+                               F.struct(F.lit(True).alias("is_add"), "n", (F.coalesce("old", F.lit(0)) + F.col("words")).alias("words")))
+            (changed.select(F.explode(messages).alias("message")).select("message.*").where("words > 0")
+             .write.mode("overwrite").parquet(f"{paths.output('changes')}/{runner.BATCH_ID}={batch_id}"))
+            histogram.merge(moved, batch_id, lambda table, rows: table.unionByName(rows).groupBy("n").agg(
+                F.sum("words").alias("words")).where("words > 0"))
+            totals.merge(counted, batch_id, _add_counts)
+            moved.unpersist()
+        finally:
+            counted.unpersist()
+
+    runner.run_foreach_batch(stream_table(spark, base, "word_lines", max_files_per_trigger), update, paths.checkpoint)
+    return histogram.read(spark)
+
+
 def running_word_counts(paths: StreamPaths):
     """``foreachBatch`` body: running counts of one micro-batch of lines.
 

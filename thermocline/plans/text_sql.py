@@ -20,3 +20,6 @@ SELECT word, count(*) AS count FROM tokens GROUP BY word"""
 RUNNING_WORD_COUNTS_SQL = TOKENS + """
 SELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n
 FROM tokens"""
+
+WORD_HISTOGRAM_SQL = f"""
+SELECT count AS n, count(*) AS words FROM ({WORD_TOTALS_SQL}) GROUP BY count"""
