@@ -55,6 +55,7 @@ SCANS = [
     (R.operator_state_running_count, RS.RUNNING_COUNT_ALL_SQL),
     (R.keyed_recent_history, RS.RECENT_TEN_TEMPERATURES_SQL),
     (R.temperature_jump_alert, RS.JUMPS_OF_TEN_SQL),
+    (R.warming_phases, RS.WARMING_PHASES_SQL),
     (R.count_window_average, RS.EVERY_SECOND_MEAN_OF_TEN_SQL),
     (R.retract_changelog_count_avg, RS.COUNT_AVG_CHANGELOG_SQL),
     (R.watermark_bounded, RS.BOUNDED_WATERMARK_SQL),

@@ -32,7 +32,8 @@ STREAMS = [ingest.text_file_stream_once, ingest.stream_table_select, ingest.chec
            ingest.rolling_word_count_stream, ingest.keyed_map_state_stream, ingest.word_frequency_histogram_stream, ingest.keyed_running_count_stream, topic.topic_sensor_messages,
            topic.topic_parse_readings_stream, topic.topic_reformat_to_topic, topic.topic_group_count_avg_stream,
            topic.topic_rolling_max_by_stream, topic.topic_jump_alert_stream, topic.topic_coldest_window_stream, topic.topic_rising_alert_live,
-           topic.topic_rising_alert_replay, topic.topic_upsert_last_temperature, topic.topic_distinct_readings_stream, topic.topic_sensor_status]
+           topic.topic_rising_alert_replay, topic.topic_upsert_last_temperature, topic.topic_distinct_readings_stream, topic.topic_sensor_status,
+           topic.topic_spike_filter_stream, topic.topic_measurement_gap_stream]
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,13 @@ def test_running_count_takes_late_lines_in_their_place(spark, small, tmp_path):
     assert same(counts, readings.keyed_running_count(spark, small))
 
 
+def test_recent_history_survives_restart(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(prefix, "DEFAULT_ROWS_PER_BUCKET", 101)
+    _, found = landed_in_two_runs(spark, small, tmp_path, "reading_lines", "line_seq",
+                                  lambda base, p: ingest.keyed_recent_history_stream(spark, base, p, max_files_per_trigger=1))
+    assert not any(compare(found, duck_connection(small), rsql.RECENT_TEN_TEMPERATURES_SQL))
+
+
 def test_word_totals_survive_restart(spark, small, tmp_path):
     paths, _ = landed_in_two_runs(spark, small, tmp_path, "word_lines", "line_id",
                                   lambda base, p: ingest.update_word_totals(spark, base, p, max_files_per_trigger=1))
@@ -121,6 +129,9 @@ def test_topic_jobs_match_statements(spark, data_dir, scale):
                      (topic.topic_rolling_max_by_stream, topic_sql.RUNNING_BEST_MESSAGE_SQL),
                      (topic.topic_distinct_readings_stream, topic_sql.DISTINCT_MESSAGE_READINGS_SQL),
                      (topic.topic_sensor_status, topic_sql.SENSOR_STATUS_SQL),
+                     (topic.topic_spike_filter_stream, topic_sql.SPIKES_SQL),
+                     (topic.topic_measurement_gap_stream, topic_sql.MEASUREMENT_GAPS_SQL),
+                     (ingest.keyed_recent_history_stream, rsql.RECENT_TEN_TEMPERATURES_SQL),
                      (ingest.keyed_running_count_stream, rsql.RUNNING_COUNT_PER_ID_SQL)]:
         extra, missing = compare(job(spark, base), duck, sql)
         assert not extra and not missing, job.__name__

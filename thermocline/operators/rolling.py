@@ -131,6 +131,21 @@ def recent_history(b: Bucketed, value: str, cap: int, out: str = "history") -> D
     return rows.withColumn(out, _last(earlier, cap)).drop("_inside", "_carry_tail")
 
 
+def history_after_tails(b: Bucketed, value: str, cap: int, tails: DataFrame, out: str = "history") -> tuple[DataFrame, DataFrame]:
+    """:func:`recent_history` of rows that follow earlier ones, of which only the
+    last values of each key are known (``tails``: key, tail), and the tails after
+    these rows.  Only a key's first ``cap`` rows look at the tails."""
+    key, order = b.keys[0], F.struct(*b.order)
+    rows = recent_history(b, value, cap, out)
+    begins = F.size(out) < cap
+    known = tails.select(F.col(key).alias("_key"), F.col("tail").alias("_tail"))
+    first = rows.where(begins).join(known, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn(
+        out, F.when(F.col("_tail").isNull(), F.col(out)).otherwise(_last(F.concat("_tail", out), cap))).drop("_key", "_tail")
+    found = first.unionByName(rows.where(~begins))
+    last = found.groupBy(key).agg(F.max_by(_last(F.concat(out, F.array(value)), cap), order).alias("tail"))
+    return found, last
+
+
 def sliding_count_average(b: Bucketed, value: str, size: int, slide: int,
                           k_out: str = "k", out: str = "avg_temp") -> DataFrame:
     """Every ``slide``-th row of a key: the mean of its last ``size`` values
@@ -178,5 +193,5 @@ def count_avg_changelog(b: Bucketed, key: str, value: str, seq_col: str) -> Data
 
 
 __all__ = ["running_count", "running_max", "running_maxima", "running_max_with_first", "running_best",
-           "previous_value", "recent_history", "sliding_count_average",
+           "previous_value", "recent_history", "history_after_tails", "sliding_count_average",
            "running_count_sum", "count_avg_changelog", "BUCKET"]

@@ -16,7 +16,7 @@ from thermocline.operators import tables, words
 from thermocline.operators.mapstate import map_registers, maps_from_registers, merged_registers
 from thermocline.operators.parsing import parse_lines, reading_struct
 from thermocline.operators.prefix import plan_buckets
-from thermocline.operators.rolling import running_count
+from thermocline.operators.rolling import history_after_tails, running_count
 from thermocline.sources.files import stream_text_lines
 from thermocline.sources.tables import stream_table
 from thermocline.streaming import runner
@@ -79,6 +79,27 @@ def keyed_running_count_stream(spark: SparkSession, base: str, paths: StreamPath
     return counted.select("line_seq", "id", "n")
 
 
+def keyed_recent_history_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                max_files_per_trigger: int | None = None, cap: int = 10) -> DataFrame:
+    """Up to ``cap`` earlier temperatures of its sensor for every reading while lines
+    stream in, in their order.  Each sensor's last ones are all that a micro-batch
+    reads of what came before."""
+    paths = paths or runner.new_paths(spark, "keyed_recent_history_stream")
+    recent = StoredTable(paths.output("recent"), "id string, tail array<double>", ("id",), runner.TABLE_PARTS)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        readings = parse_lines(batch).select("line_seq", "id", "temperature")
+        scan = plan_buckets(readings, ["id"], ["line_seq"], stats_source=batch.select("line_seq"))
+        found, tails = history_after_tails(scan, "temperature", cap, recent.read(batch.sparkSession, batch_id))
+        folder = f"{paths.output()}/{runner.BATCH_ID}={batch_id}"
+        found.select("line_seq", "id", "temperature", "history").write.mode("overwrite").parquet(folder)
+        recent.merge(tails, batch_id, runner.replace_by_key(["id"]))
+
+    lines = stream_table(spark, base, "reading_lines", max_files_per_trigger).select("line_seq", "value")
+    runner.run_foreach_batch(lines, follow, paths.checkpoint)
+    return runner.read_batches(spark, paths.output(), "line_seq bigint, id string, history array<double>")
+
+
 def running_total_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of all readings while lines stream in, carried on after a

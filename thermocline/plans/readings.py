@@ -279,6 +279,21 @@ def temperature_jump_alert(spark: SparkSession, base: str) -> DataFrame:
     return alerts.jump_alerts(b, "id", ["line_seq"], threshold=JUMP_THRESHOLD)
 
 
+def warming_phases(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of readings of a sensor in which its temperature did not fall."""
+    source = readings(spark, base, ("arrived_at",)).select("line_seq", "id", "arrived_at", "temperature")
+    scan = keyed_scan(spark, base, source, ["id"])
+    compared = rolling.previous_value(scan, "temperature", "_previous")
+    t, before = F.col("temperature"), F.col("_previous")
+    falls = F.coalesce((t < before) & ~F.isnan(t) & ~F.isnan(before), F.lit(False)).cast("int")
+    numbered = rolling.running_count(Bucketed(compared, scan.keys, scan.order, scan.spec), "_phase", weight=falls)
+    reading = F.struct("line_seq", "arrived_at", "temperature")
+    phases = numbered.groupBy("id", "_phase").agg(F.min(reading).alias("first"), F.max(reading).alias("last"), F.count("line_seq").alias("readings"))
+    return phases.select("id", F.col("first.line_seq").alias("first_seq"), F.col("last.line_seq").alias("last_seq"),
+                         F.col("first.arrived_at").alias("started_at"), F.col("last.arrived_at").alias("ended_at"), "readings",
+                         F.col("first.temperature").alias("start_temperature"), F.col("last.temperature").alias("end_temperature"))
+
+
 def count_window_average(spark: SparkSession, base: str, size: int = 10, slide: int = 2) -> DataFrame:
     b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return (rolling.sliding_count_average(b, "temperature", size, slide)

@@ -163,6 +163,15 @@ SELECT line_seq, id, previous, current FROM p
 WHERE previous IS NOT NULL AND NOT isnan(abs(current - previous))
   AND abs(current - previous) >= 10.0"""
 
+# A NaN neither falls nor is fallen below.
+WARMING_PHASES_SQL = READINGS + f"""
+, p AS (SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY line_seq) AS before FROM readings)
+, k AS (SELECT *, count(*) FILTER (WHERE temperature < before AND NOT isnan(temperature) AND NOT isnan(before)) OVER ({RUN}) AS phase FROM p)
+SELECT id, min(line_seq) AS first_seq, max(line_seq) AS last_seq, arg_min(arrived_at, line_seq) AS started_at,
+       arg_max(arrived_at, line_seq) AS ended_at, count(*) AS readings, arg_min(temperature, line_seq) AS start_temperature,
+       arg_max(temperature, line_seq) AS end_temperature
+FROM k GROUP BY id, phase"""
+
 EVERY_SECOND_MEAN_OF_TEN_SQL = READINGS + """
 , k AS (SELECT line_seq, id, row_number() OVER (PARTITION BY id ORDER BY line_seq) AS k,
                avg(temperature) OVER (PARTITION BY id ORDER BY line_seq

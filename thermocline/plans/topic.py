@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from thermocline.operators import alerts, rolling
 from thermocline.operators.formatting import reading_message
 from thermocline.operators.prefix import Bucketed, plan_buckets
-from thermocline.operators.watermarks import lateness_flags, with_max_seen
+from thermocline.operators.watermarks import exact, lateness_flags, with_max_seen
 from thermocline.plans.readings import (EVENT_WINDOW_SECONDS, JUMP_THRESHOLD, WATERMARK_DELAY_SECONDS, coldest_per_window,
                                         last_finite_per_id, upsert_last_values)
 from thermocline.sinks import kafka
@@ -128,6 +128,44 @@ def topic_jump_alert_stream(spark: SparkSession, base: str, paths: StreamPaths |
     return jumps(stored_readings(spark, base, "topic_jump_alert_stream", paths, max_files_per_trigger))
 
 
+def topic_spike_filter_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                              max_files_per_trigger: int | None = None, cap: int = 10, threshold: float = JUMP_THRESHOLD) -> DataFrame:
+    """Tell spikes from clean readings: a spike differs by ``threshold`` or more from
+    the lower median of its sensor's last ``cap`` readings.  Both kinds are stored in
+    a folder of their own, ``is_spike=true`` and ``is_spike=false``."""
+    readings = stored_readings(spark, base, "topic_spike_filter_stream", paths, max_files_per_trigger)
+    rows = rolling.recent_history(_scan(readings, "id", "timestamp", "temperature"), "temperature", cap)
+    earlier = F.array_sort("history")  # NaN comes last
+    judged = rows.withColumn("baseline", F.get(earlier, F.floor((F.size(earlier) + 1) / 2).cast("int") - 1))
+    distance = F.abs(F.col("temperature") - F.col("baseline"))
+    judged = judged.withColumn("is_spike", F.coalesce((distance >= threshold) & ~F.isnan(distance), F.lit(False)))
+    columns = ["partition", "offset", "id", "timestamp", "temperature", "baseline"]
+    out = runner.new_paths(spark, "topic_spike_filter_run").output()
+    judged.select(*columns, "is_spike").write.partitionBy("is_spike").parquet(out)
+    return spark.read.schema(judged.select(*columns, "is_spike").schema).parquet(out).select(*columns, "is_spike")
+
+
+def topic_measurement_gap_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                                 max_files_per_trigger: int | None = None, least_seconds: int = 10) -> DataFrame:
+    """Stretches of event time of at least ``least_seconds`` without a measurement
+    of a sensor.  Every distinct time is stored once, so a late message that fills a
+    gap corrects it."""
+    paths = paths or runner.new_paths(spark, "topic_measurement_gap_stream")
+    times = StoredTable(paths.output("times"), "id string, timestamp bigint", ("id", "timestamp"), runner.TABLE_PARTS)
+    records = sensor_stream(spark, base, max_files_per_trigger).withColumn("_reading", topic_src.message_reading(F.col("value")))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        runner.idempotent_batch_writer(
+            {"quarantine": lambda b: b.where(F.col("_reading").isNull()).select("partition", "offset", "value")}, paths)(batch, batch_id)
+        times.merge(batch.where(F.col("_reading").isNotNull()).select("_reading.id", "_reading.timestamp"), batch_id,
+                    lambda known, rows: known.union(rows).distinct())
+
+    runner.run_foreach_batch(records, add, paths.checkpoint)
+    followed = alerts.next_value(plan_buckets(times.read(spark), ["id"], ["timestamp"]), "timestamp", "gap_end")
+    return followed.where(exact(F.col("gap_end")) - exact(F.col("timestamp")) >= least_seconds).select(
+        "id", F.col("timestamp").alias("gap_start"), "gap_end")
+
+
 def topic_coldest_window_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Coldest reading per sensor and 15-second event-time window.  A reading is

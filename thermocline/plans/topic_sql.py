@@ -65,3 +65,14 @@ SELECT id, count(*) AS messages, arg_max(timestamp, ("offset", partition)) AS la
        count(*) FILTER (WHERE previous IS NOT NULL AND NOT isnan(abs(temperature - previous))
                         AND abs(temperature - previous) >= 10.0) AS jump_alerts
 FROM p GROUP BY id"""
+
+SPIKES_SQL = MESSAGES + """
+, h AS (SELECT *, list(temperature) OVER (PARTITION BY id ORDER BY "offset", partition ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS history FROM valid)
+, b AS (SELECT *, list_sort(history)[CAST(ceil(len(history) / 2.0) AS BIGINT)] AS baseline FROM h)
+SELECT partition, "offset", id, timestamp, temperature, baseline,
+       coalesce(abs(temperature - baseline) >= 10.0 AND NOT isnan(abs(temperature - baseline)), false) AS is_spike FROM b"""
+
+MEASUREMENT_GAPS_SQL = MESSAGES + """
+, t AS (SELECT DISTINCT id, timestamp FROM valid)
+, n AS (SELECT id, timestamp AS gap_start, lead(timestamp) OVER (PARTITION BY id ORDER BY timestamp) AS gap_end FROM t)
+SELECT id, gap_start, gap_end FROM n WHERE CAST(gap_end AS HUGEINT) - gap_start >= 10"""
