@@ -56,6 +56,8 @@ SCANS = [
     (R.keyed_recent_history, RS.RECENT_TEN_TEMPERATURES_SQL),
     (R.temperature_jump_alert, RS.JUMPS_OF_TEN_SQL),
     (R.warming_phases, RS.WARMING_PHASES_SQL),
+    (R.rolling_user_reduce, RS.RUNNING_MAX_OWN_TIMESTAMP_SQL),
+    (R.count_window_user_average, RS.EVERY_SECOND_MEAN_OF_TEN_SQL),
     (R.count_window_average, RS.EVERY_SECOND_MEAN_OF_TEN_SQL),
     (R.retract_changelog_count_avg, RS.COUNT_AVG_CHANGELOG_SQL),
     (R.watermark_bounded, RS.BOUNDED_WATERMARK_SQL),

@@ -9,6 +9,9 @@ Order-dependent jobs use the bucketed scans of
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from thermocline.operators.parsing import (READING_COLUMNS, drop_key_lines, line
 from thermocline.operators import prefix
 from thermocline.operators.prefix import Bucketed, plan_buckets
 from thermocline.operators.udfs import TaskHooks, count_mean_aggregate, map_with_task_hooks, window_size_summary
+from thermocline.operators.user_scans import running_reduce, sliding_aggregate
 from thermocline.operators.watermarks import (lateness_flags, safe_watermark,
                                               seconds_to_timestamp, window_end_seconds,
                                               with_max_seen)
@@ -300,6 +304,29 @@ def count_window_average(spark: SparkSession, base: str, size: int = 10, slide:
             .select("line_seq", "id", "k", "avg_temp"))
 
 
+def _hotter_with_own_time(best: dict, new: dict) -> dict:
+    # NaN ranks above every number
+    hotter = math.isnan(new["temperature"]) or new["temperature"] > best["temperature"]
+    return {"timestamp": new["timestamp"], "temperature": new["temperature"] if hotter else best["temperature"]}
+
+
+def rolling_user_reduce(spark: SparkSession, base: str, reduce: Callable[[dict, dict], dict] = _hotter_with_own_time) -> DataFrame:
+    """Readings of each sensor reduced one after the other by a Python function, by
+    default to the highest temperature so far with the time of the newest one."""
+    b = keyed_scan(spark, base, readings(spark, base), ["id"])
+    return running_reduce(b, ["timestamp", "temperature"], reduce).select("line_seq", "id", "reduced.timestamp", "reduced.temperature")
+
+
+def count_window_user_average(spark: SparkSession, base: str, size: int = 10, slide: int = 2) -> DataFrame:
+    """Every ``slide``-th reading of a sensor, the mean of its last ``size``
+    temperatures from a user's accumulators, which can only be merged."""
+    counted = rolling.running_count(keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"]), "k")
+    b = keyed_scan(spark, base, counted.drop(prefix.BUCKET), ["id"])
+    means = sliding_aggregate(b, "temperature", size, create=lambda t: (1, t), merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
+                              result=lambda total: total[1] / total[0], out="avg_temp", kind="double")
+    return means.where(F.col("k") % slide == 0).select("line_seq", "id", "k", "avg_temp")
+
+
 def retract_changelog_count_avg(spark: SparkSession, base: str) -> DataFrame:
     b = keyed_scan(spark, base, _columns(spark, base, "id", "temperature"), ["id"])
     return rolling.count_avg_changelog(b, "id", "temperature", "line_seq")
