@@ -12,7 +12,8 @@ from thermocline.operators import prefix
 from thermocline.plans import live, readings_sql as rsql
 from thermocline.streaming import runner
 
-JOBS = [(live.window_report_stream, rsql.WINDOW_REPORTS_SQL), (live.sensor_outage_stream, rsql.SENSOR_OUTAGES_SQL)]
+JOBS = [(live.window_report_stream, rsql.WINDOW_REPORTS_SQL), (live.sensor_outage_stream, rsql.SENSOR_OUTAGES_SQL),
+        (live.event_time_timer_stream, rsql.EVENT_TIMER_FIRES_SQL)]
 NAMES = dict(ids=lambda x: getattr(x, "__name__", "sql"))
 
 

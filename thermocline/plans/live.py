@@ -99,6 +99,52 @@ def window_report_stream(spark: SparkSession, base: str, paths: StreamPaths | No
         F.coalesce("late", F.lit(0)).alias("late"), "median_temperature")
 
 
+# --- timers by event time ------------------------------------------------------------
+
+TIMER = "id string, fires bigint"
+
+
+def register_timers(lines: DataFrame, paths: StreamPaths, ahead_seconds: int) -> None:
+    """Store the timers that each micro-batch sets, and apart from them those whose
+    time was over before the batch came."""
+    clock = StoredTable(paths.output("clock"), "latest bigint")
+    fires = F.col("timestamp") + F.lit(ahead_seconds)
+    write = runner.idempotent_batch_writer({
+        "late": lambda b: b.where("over").select("id", "fires"),
+        "timers": lambda b: b.where("not over").select("id", "fires", F.timestamp_seconds(F.greatest(F.lit(1), "fires")).alias("due")),
+    }, paths)
+
+    def register(batch: DataFrame, batch_id: int) -> None:
+        before = clock.read(batch.sparkSession, batch_id).agg(F.max("latest")).first()[0]
+        # times that no timestamp can hold are all the same to a timer: its time is never known
+        in_range = F.col("timestamp").between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS - ahead_seconds)
+        timers = parse_lines(batch).select("id", F.when(in_range, fires).alias("fires")).distinct()
+        over = F.coalesce(F.col("fires") <= F.lit(before).cast("bigint") - WATERMARK_DELAY_SECONDS, F.col("fires").isNull())
+        write(timers.withColumn("over", over), batch_id)
+        clock.merge(timers.agg(F.greatest(F.max("fires"), F.lit(before).cast("bigint")).alias("latest")), batch_id, lambda _, rows: rows)
+
+    runner.run_foreach_batch(lines, register, paths.checkpoint)
+
+
+def event_time_timer_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                            max_files_per_trigger: int | None = None, ahead_seconds: int = 10) -> DataFrame:
+    """Timers set ``ahead_seconds`` after the event time of each reading.  One fires
+    when the watermark passes it, once for all readings that set it; one that is set
+    when its time is over fires at once, unless it has done so before."""
+    paths = paths or runner.new_paths(spark, "event_time_timer_stream")
+    register_timers(stream_table(spark, base, "reading_lines", max_files_per_trigger).select("line_seq", "value"), paths, ahead_seconds)
+    due = (spark.readStream.schema(f"{TIMER}, due timestamp").parquet(f"{paths.output('timers')}/{runner.BATCH_ID}=*")
+           .withWatermark("due", f"{WATERMARK_DELAY_SECONDS} seconds").groupBy("id", "fires", "due").count().select("id", "fires"))
+    runner.run_to_files(due, paths.output("fired"), f"{paths.root}/waiting")
+    fired = spark.read.schema(TIMER).parquet(paths.output("fired"))
+    waiting = runner.read_state(spark, f"{paths.root}/waiting").select("key.id", "key.fires")
+    late = runner.read_batches(spark, paths.output("late"), TIMER).distinct()
+    known = fired.union(waiting)
+    at_once = late.join(known.withColumnsRenamed({"id": "_id", "fires": "_fires"}),
+                        F.col("id").eqNullSafe(F.col("_id")) & F.col("fires").eqNullSafe(F.col("_fires")), "left_anti")
+    return known.union(at_once).select("id", F.timestamp_seconds("fires").alias("fire_time"))
+
+
 # --- silent sensors ------------------------------------------------------------------
 
 STRETCHES = "id string, starts boolean, at bigint, line_seq bigint, next_at bigint, clock timestamp"

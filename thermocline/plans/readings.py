@@ -150,7 +150,11 @@ def fan_out_rows(tagged: DataFrame) -> DataFrame:
 
 
 def fan_out_branches(spark: SparkSession, base: str) -> DataFrame:
-    return fan_out_rows(routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD))
+    """Both branches and the merged warnings, each written to a folder of its own
+    from one read, and returned together."""
+    rows, out = fan_out_rows(routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD)), scratch_folder(spark, "fan_out_branches")
+    write_fan_out(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
 
 
 def write_fan_out(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -159,9 +163,13 @@ def write_fan_out(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def side_output_low_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """High readings and all others, written to ``route=highTemp`` and the side
+    output ``route=lowTemp``, and returned together."""
     routed = routing.route(readings(spark, base), routing.above("temperature", HIGH_THRESHOLD),
-                           "highTemp", "lowTemp")
-    return routed.select("route", "line_seq", "id", "timestamp", "temperature")
+                           "highTemp", "lowTemp").select("route", "line_seq", "id", "timestamp", "temperature")
+    out = scratch_folder(spark, "side_output_low_temperature")
+    routing.write_routes(routed, out)
+    return spark.read.schema(routed.schema).parquet(out).select(routed.columns)
 
 
 def rich_map_task_index(spark: SparkSession, base: str,
@@ -401,14 +409,6 @@ def rising_temperature_alert(spark: SparkSession, base: str, interval_seconds: i
     return alerts.rising_alerts(_alert_scan(spark, base), "id", "arrived_at", interval_seconds=interval_seconds)
 
 
-def alert_kinds(b: Bucketed, interval_seconds: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Jump and rising alerts.  Both start from the same pairs of consecutive
-    readings, so the input is read and parsed once."""
-    pairs = alerts.with_previous(b, "id", "arrived_at")
-    return (alerts.jumps_of_pairs(pairs, "id", b.order, JUMP_THRESHOLD),
-            alerts.rising_alerts_of_pairs(pairs, "id", interval_seconds))
-
-
 def alert_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Both kinds of alerts, each written to its own table, returned together."""
     out = scratch_folder(spark, "alert_fan_out")
@@ -419,12 +419,15 @@ def alert_fan_out(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_alerts(b: Bucketed, jump_path: str, rising_path: str, interval_seconds: int = 10) -> None:
-    """Deliver both alert kinds to their own tables from one read, which is
-    stored for the time of both."""
+    """Deliver both alert kinds to their own tables.  Both start from the same pairs
+    of consecutive readings, which are stored for the time of both."""
+    def pairs(df: DataFrame) -> alerts.Pairs:
+        return alerts.Pairs(Bucketed(df, b.keys, b.order, b.spec))
+
     routing.fan_out(
-        b.df,
-        {"jump": lambda df: alert_kinds(Bucketed(df, b.keys, b.order, b.spec), interval_seconds)[0],
-         "rising": lambda df: alert_kinds(Bucketed(df, b.keys, b.order, b.spec), interval_seconds)[1]},
+        alerts.with_previous(b, "id", "arrived_at").scan.df,
+        {"jump": lambda df: alerts.jumps_of_pairs(pairs(df), "id", b.order, JUMP_THRESHOLD),
+         "rising": lambda df: alerts.rising_alerts_of_pairs(pairs(df), "id", interval_seconds)},
         {"jump": lambda df: df.write.mode("errorifexists").parquet(jump_path),
          "rising": lambda df: df.write.mode("errorifexists").parquet(rising_path)})
 
@@ -470,18 +473,25 @@ def db_last_temperature_upsert(spark: SparkSession, base: str, target: StoredTab
 
 def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
     """Windows whose coldest reading was dropped as too late, beside what was
-    published for them.  One pass finds the coldest of all and of the kept
-    readings of each window."""
+    published for them.  One pass finds the coldest of all and of the kept readings
+    of each window; the corrected table of windows is written beside it."""
     flagged = _lateness(spark, base).withColumn("_kept", F.when(~F.col("_dropped"), F.col("line_seq")))
     w = windows.by_seconds("timestamp", EVENT_WINDOW_SECONDS)
     reading = F.struct(F.col("temperature"), F.col("line_seq"), F.col("timestamp"))
     both = (flagged.groupBy("id", w.group.alias("w"))
             .agg(F.min(reading).alias("full"), F.min(F.when(F.col("_kept").isNotNull(), reading)).alias("published"))
             .withColumns({"window_start": w.start, "window_end": w.end}))
+    out = scratch_folder(spark, "late_window_corrections")
+    both.write.parquet(f"{out}/both")
+    both = spark.read.schema(both.schema).parquet(f"{out}/both")
     changed = F.col("published").isNull() | (F.col("published.line_seq") != F.col("full.line_seq"))
-    return both.where(changed).select("id", "window_start", "window_end", "full.line_seq", "full.timestamp", "full.temperature",
-                                      F.col("published.line_seq").alias("published_seq"),
-                                      F.col("published.temperature").alias("published_temperature"))
+    corrections = both.where(changed).select("id", "window_start", "window_end", "full.line_seq", "full.timestamp", "full.temperature",
+                                             F.col("published.line_seq").alias("published_seq"),
+                                             F.col("published.temperature").alias("published_temperature"))
+    published = both.where("published is not null").select("id", "window_start", "window_end", "published.line_seq", "published.timestamp",
+                                                           "published.temperature")
+    correct_windows(published, corrections).write.parquet(f"{out}/windows")
+    return corrections
 
 
 def correct_windows(published: DataFrame, corrections: DataFrame) -> DataFrame:
