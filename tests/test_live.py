@@ -65,3 +65,10 @@ def test_timer_fires_while_its_sensor_is_silent(spark, tmp_path):
 def at_second(k):
     import datetime as dt
     return dt.datetime(2026, 3, 2) + dt.timedelta(seconds=k - 1)
+
+
+def test_times_at_the_ends_of_their_range(spark, tmp_path):
+    base = write_lines(tmp_path, ["s,100,3.0", "s,-9223372036854775808,2.0", "t,-5,1.0", "s,9223372036854775807,1.0", "s,200,4.0"])
+    reports = live.window_report_stream(spark, base).collect()
+    assert len(reports) == 5 and sum(r.on_time for r in reports) == 2 and sum(r.late for r in reports) == 3
+    assert live.event_time_timer_stream(spark, base).where("fire_time is not null").count() == 3

@@ -14,8 +14,8 @@ from thermocline.plans import readings as R
 SCANS = [R.rolling_max_by_reading, R.rolling_max_temperature, R.rolling_reduce_latest_time, R.keyed_running_count,
          R.operator_state_running_count, R.keyed_recent_history, R.temperature_jump_alert, R.count_window_average,
          R.retract_changelog_count_avg, R.watermark_bounded, R.watermark_ascending, R.keyed_process_context, R.late_row_drop,
-         R.late_row_summary, R.event_time_coldest_per_window, R.late_window_corrections, R.rising_temperature_alert,
-         R.processing_time_timer_deadlines, R.high_low_connect, R.fan_out_branches]
+         R.late_row_summary, R.event_time_coldest_per_window, R.coldest_with_and_without_late, R.rising_temperature_alert,
+         R.processing_time_timer_deadlines, R.high_low_connect, R.branch_rows]
 
 
 @pytest.mark.parametrize("job", SCANS, ids=lambda job: job.__name__)

@@ -149,10 +149,14 @@ def fan_out_rows(tagged: DataFrame) -> DataFrame:
     return tagged.select(F.explode(F.array(branch, connect)).alias("_o")).select("_o.*")
 
 
+def branch_rows(spark: SparkSession, base: str) -> DataFrame:
+    return fan_out_rows(routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD))
+
+
 def fan_out_branches(spark: SparkSession, base: str) -> DataFrame:
     """Both branches and the merged warnings, each written to a folder of its own
     from one read, and returned together."""
-    rows, out = fan_out_rows(routing.tag_high_low(readings(spark, base), threshold=HIGH_THRESHOLD)), scratch_folder(spark, "fan_out_branches")
+    rows, out = branch_rows(spark, base), scratch_folder(spark, "fan_out_branches")
     write_fan_out(rows, out)
     return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
 
@@ -471,17 +475,21 @@ def db_last_temperature_upsert(spark: SparkSession, base: str, target: StoredTab
 
 # --- corrections and limits --------------------------------------------------------
 
-def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
-    """Windows whose coldest reading was dropped as too late, beside what was
-    published for them.  One pass finds the coldest of all and of the kept readings
-    of each window; the corrected table of windows is written beside it."""
+def coldest_with_and_without_late(spark: SparkSession, base: str) -> DataFrame:
+    """The coldest of all (``full``) and of the kept readings (``published``) of each
+    window, from one pass."""
     flagged = _lateness(spark, base).withColumn("_kept", F.when(~F.col("_dropped"), F.col("line_seq")))
     w = windows.by_seconds("timestamp", EVENT_WINDOW_SECONDS)
     reading = F.struct(F.col("temperature"), F.col("line_seq"), F.col("timestamp"))
-    both = (flagged.groupBy("id", w.group.alias("w"))
+    return (flagged.groupBy("id", w.group.alias("w"))
             .agg(F.min(reading).alias("full"), F.min(F.when(F.col("_kept").isNotNull(), reading)).alias("published"))
             .withColumns({"window_start": w.start, "window_end": w.end}))
-    out = scratch_folder(spark, "late_window_corrections")
+
+
+def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Windows whose coldest reading was dropped as too late, beside what was
+    published for them.  The corrected table of windows is written too."""
+    both, out = coldest_with_and_without_late(spark, base), scratch_folder(spark, "late_window_corrections")
     both.write.parquet(f"{out}/both")
     both = spark.read.schema(both.schema).parquet(f"{out}/both")
     changed = F.col("published").isNull() | (F.col("published.line_seq") != F.col("full.line_seq"))
