@@ -1,6 +1,9 @@
+import random
 from collections import Counter
 
-from thermocline.llm.main_text import extract_main_text, main_text, token_counts, token_weights
+import pytest
+
+from thermocline.llm.main_text import best_run, extract_main_text, main_text, token_counts, token_weights
 
 BODY = "<h1>A title</h1><p>First words of it &amp; more\n of&nbsp;it.</p><p>Second <b>bold<br>words</b> and &lt;tags&gt; follow here.<p>Third one, not closed"
 TEXT = "A title\nFirst words of it & more of it.\nSecond bold words and <tags> follow here.\nThird one, not closed"
@@ -42,6 +45,26 @@ def test_learnt_scores_choose_the_text_and_not_the_article_element():
     assert token_counts(FRAME.format(f"<div>{BODY}</div><div>{cards}</div>")) == Counter()
 
 
+@pytest.mark.parametrize("piece,text", [
+    ("<video-js></video-js>", ""), ("<svg-icon name='x'></svg-icon>", ""), ("<svg viewBox='0'/>", ""), ("<video src='x'><p>no</p></video>", ""),
+    ("<section id='discussion'><p>We talk about it</p></section>", "We talk about it\n"),
+    ("<section id='related'><p>Others did so before</p></section>", "Others did so before\n"),
+    ("<section id='related'><a href='/x'>Another story to read</a></section>", ""),
+    ("<div class='byline'>By Somebody</div>", "By Somebody\n"),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</p>", "So a=2 holds\n"),
+])
+def test_nothing_inside_an_article_is_lost(piece, text):
+    assert main_text(FRAME.format(f"<article><h1>A title</h1>{piece}{BODY[16:]}</article>"), weights()) == "A title\n" + text + TEXT[8:]
+
+
+def test_best_run_equals_trying_all():
+    rng = random.Random(6)
+    for _ in range(500):
+        amounts = [rng.choice([-3, -1, -0.5, 0, 1, 2]) for _ in range(rng.randint(0, 14))]
+        start, stop = best_run(amounts)
+        assert sum(amounts[start:stop]) == max((sum(amounts[a:b]) for a in range(len(amounts)) for b in range(a, len(amounts) + 1)), default=0)
+
+
 def test_odd_pages():
     w = weights()
     assert [main_text(p, w) for p in ("", "<", "<p>", "plain text", "<script>never closed", "<p>a < b</p>")] == ["", "<", "", "plain text", "", "a < b"]

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|title|template|noscript|svg|math|iframe|object|textarea|select|audio|video|canvas"
+HIDDEN = "script|style|title|template|noscript|svg|iframe|object|textarea|select|audio|video|canvas"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<({HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -39,23 +39,29 @@ ARTICLE = frozenset(["article", "main"])
 APART = frozenset("aside button dialog fieldset footer form label menu nav".split())
 #: Class, id and role names of what surrounds an article.  As a mere part of a name, as in
 #: has-sidebar, they only give the words inside a setting of their own.
-APART_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
-comment comments complementary consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr login masthead menu
-modal nav navbar navigation newsletter notice notices notification overlay pagination paywall popup promo promotion recommended
-related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription tags toolbar
-topbar widget widgets""".split())
-
-WORD, NAMED_WORD, TAG, MOST = 1.0, 0.25, -1.0, 3.0
+APART_NAMES = frozenset("""ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar
+navigation newsletter notice notices notification overlay pagination paywall popup promo promotion recommended
+reply replies respond sharing sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget
+widgets""".split())
+#: Names of sections of an article as well as of lists of links around it.
+LINK_NAMES = frozenset("byline disclaimer discussion related search share tags".split())
+
+WORD, NAMED_WORD, MOST = 1.0, 0.25, 3.0
+#: What something left out costs as a whole, the tag of a block, and one within a line.
+LEFT_OUT, BLOCK_TAG, INLINE_TAG = -1.0, -0.25, -0.05
 PRIOR_TOKENS = 20
 
 
 class Element(NamedTuple):
     """A container: the number of the one around it, and what its tag says.
-    ``apart``: no part of an article; ``named``: a part of its names hints at that."""
+    ``apart``: no part of an article; ``links``: neither, if most of its words are
+    links; ``named``: a part of its names hints at that."""
     parent: int
     name: str
-    apart: bool
-    named: bool
+    apart: bool = False
+    links: bool = False
+    named: bool = False
 
 
 class Token(NamedTuple):
@@ -73,7 +79,7 @@ class Token(NamedTuple):
 
 def _element(parent: int, name: str, attributes: str) -> Element:
     names = {w for value in NAMES.findall(attributes) for w in value.strip("\"'").lower().split()}
-    return Element(parent, name, name in APART or bool(names & APART_NAMES),
+    return Element(parent, name, name in APART or bool(names & APART_NAMES), bool(names & LINK_NAMES),
                    any(w in APART_NAMES for whole in names for w in re.split(r"[^a-z]+", whole)))
 
 
@@ -93,7 +99,7 @@ def _held(elements: list[Element], words: list[int], apart: list[bool]) -> list[
     return held
 
 
-def _marks(elements: list[Element], words: list[int]) -> tuple[list[bool], list[bool], list[bool]]:
+def _marks(elements: list[Element], words: list[int], linked: list[int]) -> tuple[list[bool], list[bool], list[bool]]:
     """Which elements are inside the page's article, apart, and named.
 
     The page's article is its main element, or an article element with more words
@@ -101,9 +107,11 @@ def _marks(elements: list[Element], words: list[int]) -> tuple[list[bool], list[
     Neither it nor what holds it can be apart, whatever their names are."""
     labels = [e.name in ARTICLE for e in elements]
     within = _spread(elements, labels)
-    own = [e.apart or (e.name == "header" and not w) for e, w in zip(elements, within)]
+    every, links = (_held(elements, n, [False] * len(n)) for n in (words, linked))
+    own = [e.apart or (e.name == "header" and not w) or (e.links and 2 * links[k] > every[k])
+           for k, (e, w) in enumerate(zip(elements, within))]
     apart = _spread(elements, own)
-    every, free = _held(elements, words, [False] * len(words)), _held(elements, words, apart)
+    free = _held(elements, words, apart)
     outermost = [k for k, e in enumerate(elements) if labels[k] and not within[e.parent]]
     article = max(outermost, key=lambda k: (elements[k].name == "main", not apart[k], every[k]), default=0)
     most = every[article] > free[0] - free[article]
@@ -119,13 +127,14 @@ def _marks(elements: list[Element], words: list[int]) -> tuple[list[bool], list[
 
 
 def page_tokens(page: str) -> list[Token]:
-    elements, words, stack = [Element(0, "body", False, False)], [0], [0]
+    elements, words, linked, stack = [Element(0, "body")], [0], [0], [0]
     found: list[tuple[int, str, str | None, int, bool]] = []
     setting, link, at = "body", False, 0
 
     def add_text(text: str) -> None:
         size = len(text.split())
         words[stack[-1]] += size
+        linked[stack[-1]] += size * link
         found.append((stack[-1], "a" if link else setting, text, size, False))
 
     for m in TOKEN.finditer(page):
@@ -150,12 +159,13 @@ def page_tokens(page: str) -> list[Token]:
                 element = len(elements)
                 elements.append(_element(stack[-1], name, m[4]))
                 words.append(0)
+                linked.append(0)
                 stack.append(element)
         found.append((element, shown, None, 1, breaks))
     if at < len(page):
         add_text(page[at:])
 
-    inside, apart, named = _marks(elements, words)
+    inside, apart, named = _marks(elements, words, linked)
     tokens, opened = [], set()
     for element, setting, text, size, breaks in found:
         if text is not None and named[element]:  # what a name alone leaves out teaches nothing about its tags
@@ -177,12 +187,14 @@ def token_counts(page: str) -> Counter:
 
 
 def _unlearnt(setting: str, word: bool) -> float:
-    return TAG if not word else NAMED_WORD if setting == "named" else WORD
+    if word:
+        return NAMED_WORD if setting == "named" else WORD
+    return LEFT_OUT if setting == "apart" else BLOCK_TAG if setting in BLOCKS or setting in CONTAINERS else INLINE_TAG
 
 
 def token_weights(counts: Counter) -> dict[tuple[str, bool], float]:
     """Log ratios of how common a token is in and outside of articles, drawn to
-    WORD, NAMED_WORD and TAG where few were seen.  Tags never score positive."""
+    fixed scores where few were seen.  Tags never score positive."""
     totals = {side: 1 + sum(n for key, n in counts.items() if key[2] == side) for side in (True, False)}
     weights = {}
     for setting, word in {key[:2] for key in counts}:
@@ -194,19 +206,28 @@ def token_weights(counts: Counter) -> dict[tuple[str, bool], float]:
     return weights
 
 
-def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
-    tokens = page_tokens(page)
+def best_run(amounts: list[float]) -> tuple[int, int]:
+    """Where the contiguous run with the highest positive sum begins and ends."""
     best = total = 0.0
     start, span = 0, (0, 0)
-    for k, t in enumerate(tokens):
-        if t.apart and t.setting != "apart":
-            continue
-        key = t.setting, t.text is not None
-        total += weights.get(key, _unlearnt(*key)) * t.size
+    for k, amount in enumerate(amounts):
+        total += amount
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
             best, span = total, (start, k + 1)
+    return span
+
+
+def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
+    def amount(t: Token) -> float:
+        if t.apart and t.setting != "apart":
+            return 0.0
+        key = t.setting, t.text is not None
+        return weights.get(key, _unlearnt(*key)) * t.size
+
+    tokens = page_tokens(page)
+    span = best_run([amount(t) for t in tokens])
     blocks, block = [], []
     for t in tokens[slice(*span)]:
         if t.text is None:
@@ -223,7 +244,7 @@ def main_text(page: str, weights: dict[tuple[str, bool], float]) -> str:
 
 def fit_weights(pages: DataFrame, sample: int = 1000, html_column: str = "html") -> dict[tuple[str, bool], float]:
     """Learn from at most ``sample`` different pages, chosen by a hash of their
-    mark-up.  Without any labelled page, all words score WORD and all tags TAG."""
+    mark-up.  Without any labelled page, all have fixed scores."""
     def count(batches):
         seen = set()
         for batch in batches:
