@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, sentence
 from thermocline.llm import decontamination
-from thermocline.llm.decontamination import best_alignment, find_contamination
+from thermocline.llm.decontamination import best_alignment, find_contamination, without_passages
 
 
 def edited(rng, text, edits):
@@ -57,6 +58,38 @@ def test_whole_and_edited_passages_are_found_in_place(spark, monkeypatch, items,
     assert sum(r.doc_id == n + 2 for r in rows) == 2
 
 
+def test_short_items_are_found_between_word_boundaries(spark):
+    rng = random.Random(3)
+    short = ["ka", "ka lo", "Mi?", "2+2=4", "é", "lo ka mi"]
+    texts = [" ".join(rng.choices(["ka", "lo", "mi?", "kalo", "é", "né", "2+2=4", "2+2=42", "x"], k=60)) for _ in range(30)] + [None, "", "KA\nLO"]
+    found = {(r.doc_id, r.item_id, r.start, r.end) for r in find_contamination(documents(spark, texts), table(spark, short)).collect()}
+    want = set()
+    for doc, text in enumerate(texts):
+        text = (text or "").replace("\n", " ").lower()
+        for k, item in enumerate(short):
+            bounded = (r"(?<!\w)" if item[0].isalnum() else "") + re.escape(item.lower()) + (r"(?!\w)" if item[-1].isalnum() else "")
+            want |= {(doc, k, m.start(1), m.end(1)) for m in re.finditer(f"(?=({bounded}))", text)}
+    assert found == want
+    assert without_passages(documents(spark, texts), table(spark, short)).count() == len(texts)
+
+
+def test_recall_against_all_alignments(spark, items):
+    rng = random.Random(12)
+    texts = [sentence(rng, 20) + edited(rng, rng.choice(items), rng.randint(0, 25)) + sentence(rng, 20) for _ in range(40)]
+    found = {(r.doc_id, r.item_id) for r in find_contamination(documents(spark, texts), table(spark, items)).collect()}
+    want = set()
+    for doc, text in enumerate(texts):
+        for k, item in enumerate(items):
+            row = [0] * (len(text.encode()) + 1)  # a stretch may begin anywhere
+            for i, x in enumerate(item.encode(), 1):
+                before, row[0] = row[0], i
+                for j, y in enumerate(text.encode(), 1):
+                    before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+            if min(row) <= int(len(item.encode()) * 0.06):
+                want.add((doc, k))
+    assert found <= want and len(found) >= 0.95 * len(want) > 5
+
+
 def test_alignment_equals_the_edit_distance_of_the_best_stretch():
     rng = np.random.default_rng(1)
     for _ in range(30):

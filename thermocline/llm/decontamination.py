@@ -11,14 +11,18 @@ and any ASCII white space counts as a blank.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.llm.textscan import LOWER, TextChunk, column_chunks
+from thermocline.llm.tables import written
+from thermocline.llm.textscan import LOWER, WORD_BYTES, TextChunk, column_chunks
 
 Q = 12
 TABLE_BITS = 20
@@ -129,31 +133,82 @@ class PassageIndex:
         return out
 
 
-def benchmark_indexes(items: DataFrame, edit_rate: float = 0.06, least_chars: int = 24,
-                      id_column: str = "item_id", text_column: str = "text") -> list[PassageIndex]:
-    """Indexes over all passages, each of a bounded size.  Passages shorter than
-    ``least_chars``, nulls included, would be met by chance and are left out."""
-    usable = items.where(F.length(text_column) >= max(least_chars, Q)).select(id_column, text_column).distinct()
-    total = usable.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0]
-    parts = math.ceil(total / INDEX_BYTES)
-    return [PassageIndex.of([(i, t) for i, t in usable.where(F.pmod(F.xxhash64(text_column), F.lit(parts)) == k).collect()], edit_rate)
-            for k in range(parts)]
+@dataclass
+class ShortItems:
+    """Items too short for edits: found only as they are, between word boundaries."""
+    ids: list[int]
+    items: list[bytes]
+    search: ahocorasick.Automaton | None = None
+
+    def find(self, chunk: TextChunk) -> list[list[dict]]:
+        data = FOLDED[chunk.data]
+        joined, inside = data.tobytes().decode("latin-1"), WORD_BYTES[data] != 0
+        if self.search is None:
+            self.search = ahocorasick.Automaton()
+            for item in set(self.items):
+                self.search.add_word(item.decode("latin-1"), (len(item), [i for i, same in zip(self.ids, self.items) if same == item]))
+            self.search.make_automaton()
+        out: list[list[dict]] = [[] for _ in range(len(chunk))]
+        for last, (length, ids) in self.search.iter(joined):
+            start, end = last + 1 - length, last + 1
+            row = int(np.searchsorted(chunk.offsets, start, "right")) - 1
+            from_, to = int(chunk.offsets[row]), int(chunk.offsets[row + 1])
+            if end <= to and not (start > from_ and inside[start - 1] and inside[start]) and not (end < to and inside[end - 1] and inside[end]):
+                first = int(np.count_nonzero(chunk.data[from_:start] & 0xC0 != 0x80))
+                size = int(np.count_nonzero(chunk.data[start:end] & 0xC0 != 0x80))
+                out[row] += [{"item_id": i, "start": first, "end": first + size, "edits": 0} for i in ids]
+        return out
+
+
+def benchmark_indexes(items: DataFrame, edit_rate: float = 0.06, least_chars: int = 24, short: bool = True,
+                      id_column: str = "item_id", text_column: str = "text") -> Iterator[PassageIndex | ShortItems]:
+    """Indexes over all passages, each of a bounded size and made when it is asked
+    for.  Passages shorter than ``least_chars`` have indexes of their own, unless
+    ``short`` is off; null and blank ones are never found."""
+    folded = F.btrim(F.regexp_replace(text_column, r"[ \t-\r]", " "))
+    is_long = F.length(text_column) >= max(least_chars, Q)
+    usable = items.where(F.length(folded) > 0)
+    for rows, make, most in ((usable.where(is_long).select(id_column, text_column), lambda found: PassageIndex.of(found, edit_rate), INDEX_BYTES),
+                             (usable.where(~is_long).select(id_column, folded.alias(text_column)), _short_items, INDEX_BYTES >> 4)):
+        rows = rows.distinct()
+        total = rows.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0] if short or make is not _short_items else 0
+        parts = math.ceil(total / most)
+        for k in range(parts):
+            if found := rows.where(F.pmod(F.xxhash64(text_column), F.lit(parts)) == k).collect():
+                yield make([(i, t) for i, t in found])
+
+
+def _short_items(found: list[tuple[int, str]]) -> ShortItems:
+    return ShortItems([i for i, _ in found], [FOLDED[np.frombuffer(t.encode(), np.uint8)].tobytes() for _, t in found])
 
 
-def benchmark_passages(text: Column, indexes: list[PassageIndex]) -> Column:
+def benchmark_passages(text: Column, index: PassageIndex | ShortItems) -> Column:
     """Array of (item_id, start, end, edits) for each text, in code points.
     Null and empty texts have none."""
-    def search(index: PassageIndex):
-        shared = F.arrow_udf(lambda texts: pa.array([row for chunk in column_chunks(texts) for row in index.find(chunk)], FOUND),
-                             "array<struct<item_id:long,start:long,end:long,edits:int>>")
-        return shared(text)
-    none = F.expr("array()").cast("array<struct<item_id:long,start:long,end:long,edits:int>>")
-    return F.concat(none, *map(search, indexes))
+    return F.arrow_udf(lambda texts: pa.array([row for chunk in column_chunks(texts) for row in index.find(chunk)], FOUND),
+                       "array<struct<item_id:long,start:long,end:long,edits:int>>")(text)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, edit_rate: float = 0.06,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per benchmark passage found in a document: (id, item_id, start,
-    end, edits).  Documents without one have no row; repeated rows repeat theirs."""
-    found = benchmark_passages(F.col(text_column), benchmark_indexes(items, edit_rate))
-    return docs.select(id_column, F.explode(found).alias("found")).select(id_column, "found.*")
+    end, edits).  Documents without one have no row; repeated rows repeat theirs.
+    A benchmark that takes several indexes is searched for in as many passes."""
+    results = []
+    for index in benchmark_indexes(items, edit_rate):
+        if results:
+            results[-1] = written(results[-1], "passages")
+        found = benchmark_passages(F.col(text_column), index)
+        results.append(docs.select(id_column, F.explode(found).alias("found")).select(id_column, "found.*"))
+    if not results:
+        none = F.expr("array()").cast("array<struct<item_id:long,start:long,end:long,edits:int>>")
+        return docs.select(id_column, F.explode(none).alias("found")).select(id_column, "found.*")
+    return reduce(DataFrame.union, results)
+
+
+def without_passages(docs: DataFrame, items: DataFrame, edit_rate: float = 0.06, text_column: str = "text") -> DataFrame:
+    """The documents that hold no passage of the benchmark.  Short items, which any
+    text may hold by chance, don't count."""
+    for k, index in enumerate(benchmark_indexes(items, edit_rate, short=False)):
+        docs = (written(docs, "clean") if k else docs).where(F.size(benchmark_passages(F.col(text_column), index)) <= 0)
+    return docs
