@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm.decontamination import benchmark_indexes, benchmark_passages
+from thermocline.llm.decontamination import without_passages
 from thermocline.llm.jobs import LEAST_QUALITY
 from thermocline.llm.near_duplicates import near_duplicate_classes
 from thermocline.llm.packing import pack_documents
@@ -35,8 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    indexes = benchmark_indexes(corpus_table(spark, folder, "benchmark"))
-    return docs.where(F.size(benchmark_passages(F.col("text"), indexes)) == 0)
+    return without_passages(docs, corpus_table(spark, folder, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
