@@ -30,6 +30,7 @@ def brute_force(conversations):
 
 
 def made_up_conversations(rng, number, choices=3, longest=6):
+    # chat turns made up for the test
     return {conv: tuple((rng.choice(["user", "assistant"]), rng.choice(["hi", "", "né", "ok then"][:choices])) for _ in range(rng.randint(0, longest)))
             for conv in rng.sample(range(-50, 10 * number), number)}
 
@@ -50,6 +51,7 @@ def test_equals_plain_trie(spark, stretch_chars, choices, longest):
 
 
 def test_odd_rows(spark):
+    # turns made up for the test
     turns = spark.createDataFrame([(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "b"), (None, 0, "user", "b"), (2, 5, "", ""),
                                    (3, 1, "use", "rb"), (3, 0, "", "")], TURNS).selectExpr("*", "1 as depth", "2 as path")
     found = Counter(tuple(r) for r in prefix_trie(turns).collect())
