@@ -76,11 +76,14 @@ def test_ingest_survives_restart(spark, small, tmp_path):
     assert same(ingest.ingested_readings(spark, paths), readings.parse_readings(spark, small))
 
 
-def test_running_count_takes_late_lines_in_their_place(spark, small, tmp_path):
+@pytest.mark.parametrize("job,batch_job", [(ingest.keyed_running_count_stream, readings.keyed_running_count),
+                                           (ingest.running_total_stream, readings.operator_state_running_count)],
+                         ids=lambda job: job.__name__)
+def test_running_count_takes_late_lines_in_their_place(spark, small, tmp_path, job, batch_job):
     # files are cut by text, so later files hold lines with smaller numbers
     _, counts = landed_in_two_runs(spark, small, tmp_path, "reading_lines", "value",
-                                   lambda base, p: ingest.keyed_running_count_stream(spark, base, p, max_files_per_trigger=1))
-    assert same(counts, readings.keyed_running_count(spark, small))
+                                   lambda base, p: job(spark, base, p, max_files_per_trigger=1, stretch_rows=701))
+    assert same(counts, batch_job(spark, small))
 
 
 def test_recent_history_survives_restart(spark, small, tmp_path, monkeypatch):

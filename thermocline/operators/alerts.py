@@ -39,10 +39,11 @@ def jump_alerts(b: Bucketed, key: str, seq_cols: list[str], value: str = "temper
     A NaN difference never alerts; an infinite one does.  Every reading is
     the next one's previous, whether or not it alerted.
     """
-    return _jumps(previous_value(b, value, "previous").withColumnRenamed(value, "current"), key, seq_cols, threshold)
+    return jumps_between(previous_value(b, value, "previous").withColumnRenamed(value, "current"), key, seq_cols, threshold)
 
 
-def _jumps(pairs: DataFrame, key: str, seq_cols: list[str], threshold: float) -> DataFrame:
+def jumps_between(pairs: DataFrame, key: str, seq_cols: list[str], threshold: float = 10.0) -> DataFrame:
+    """:func:`jump_alerts` from rows with the values ``previous`` and ``current``."""
     diff = F.abs(F.col("current") - F.col("previous"))
     hit = F.col("previous").isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold))
     return pairs.where(hit).select(*seq_cols, key, "previous", "current")
@@ -63,7 +64,7 @@ def with_previous(b: Bucketed, key: str, now: str, value: str = "temperature") -
 def jumps_of_pairs(pairs: Pairs, key: str, seq_cols: list[str], threshold: float = 10.0) -> DataFrame:
     """:func:`jump_alerts` from pairs that other alerts use too."""
     values = pairs.scan.df.withColumns({"previous": F.col("_prev.v"), "current": F.col("_at.v")})
-    return _jumps(values, key, seq_cols, threshold)
+    return jumps_between(values, key, seq_cols, threshold)
 
 
 class _Runs:

@@ -21,6 +21,7 @@ from thermocline.sources.files import stream_text_lines
 from thermocline.sources.tables import stream_table
 from thermocline.streaming import runner
 from thermocline.streaming.runner import StoredTable, StreamPaths
+from thermocline.streaming.running import STRETCH_ROWS, RunningTable, position
 
 READINGS_SCHEMA = "line_seq bigint, id string, timestamp bigint, temperature double"
 
@@ -68,15 +69,28 @@ def checkpointed_ingest_restart(spark: SparkSession, base: str) -> DataFrame:
     return ingested_readings(spark, paths)
 
 
+def _positions(spark: SparkSession, base: str, job: str, columns: dict[str, str], keys: list[str], paths: StreamPaths | None,
+               max_files_per_trigger: int | None, stretch_rows: int) -> DataFrame:
+    """Put newly landed readings in their places among the stored ones, bad lines in
+    quarantine, and return the position of every reading as ``n``."""
+    paths = paths or runner.new_paths(spark, job)
+    counts = RunningTable(paths.output("positions"), columns, keys, ["line_seq"], position(), stretch_rows)
+
+    writer = runner.idempotent_batch_writer(
+        {"quarantine": lambda b: b.where(F.col("_reading").isNull()).select("line_seq", "value")}, paths,
+        also=lambda b, batch_id: counts.add(b.where(F.col("_reading").isNotNull()).select("line_seq", "_reading.*"), batch_id))
+    lines = stream_table(spark, base, "reading_lines", max_files_per_trigger).select("line_seq", "value")
+    runner.run_foreach_batch(lines.withColumn("_reading", reading_struct(F.col("value"))), writer, paths.checkpoint)
+    return counts.read(spark, "n")
+
+
 def keyed_running_count_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of readings per sensor while lines stream in.  Counts are
-    taken over the readings stored so far, so a line that comes late takes its
-    place by ``line_seq`` and raises the counts behind it."""
-    paths = paths or runner.new_paths(spark, "keyed_running_count_stream")
-    ingest_readings(spark, base, paths, max_files_per_trigger)
-    counted = running_count(plan_buckets(ingested_readings(spark, paths).select("line_seq", "id"), ["id"], ["line_seq"]), "n")
-    return counted.select("line_seq", "id", "n")
+                               max_files_per_trigger: int | None = None, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Running count of readings per sensor while lines stream in.  A line that comes
+    late takes its place by ``line_seq`` and raises the counts behind it; only its own
+    stretch of lines is counted again."""
+    return _positions(spark, base, "keyed_running_count_stream", {"line_seq": "bigint", "id": "string"}, ["id"],
+                      paths, max_files_per_trigger, stretch_rows)
 
 
 def keyed_recent_history_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
@@ -101,12 +115,10 @@ def keyed_recent_history_stream(spark: SparkSession, base: str, paths: StreamPat
 
 
 def running_total_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of all readings while lines stream in, carried on after a
-    stop: each reading's position among those stored so far."""
-    paths = paths or runner.new_paths(spark, "running_total_stream")
-    ingest_readings(spark, base, paths, max_files_per_trigger)
-    return running_count(plan_buckets(ingested_readings(spark, paths).select("line_seq"), [], ["line_seq"]), "n").select("line_seq", "n")
+                         max_files_per_trigger: int | None = None, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Running count of all readings while lines stream in, carried on from saved
+    totals after a stop: each reading's position among all so far."""
+    return _positions(spark, base, "running_total_stream", {"line_seq": "bigint"}, [], paths, max_files_per_trigger, stretch_rows)
 
 
 def text_folder_word_count(spark: SparkSession, base: str, paths: StreamPaths | None = None) -> DataFrame:

@@ -5,14 +5,16 @@ Each job reads the topic as a stream (here a replay of recorded topic rows under
 the messages that are there, and returns its stored result.  Run again with the
 same ``paths``, it goes on from its checkpoint.
 
-Results that depend on the order of messages are taken over the stored readings,
-by offset and then partition.  So they don't depend on how the stream was cut or
-in which order partitions were read, and a sensor with very many messages is
-spread over tasks by the bucketed scans.
+Results that depend on the order of messages are taken by offset and then
+partition, over the stored readings or stretch by stretch.  So they don't depend on
+how the stream was cut or in which order partitions were read, and a sensor with
+very many messages is spread over tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from thermocline.sources import topic as topic_src
 from thermocline.sources.tables import read_table
 from thermocline.streaming import runner
 from thermocline.streaming.runner import StoredTable, StreamPaths
+from thermocline.streaming.running import STRETCH_ROWS, Running, RunningTable, highest, previous
 
 ARRIVAL_ORDER = ["offset", "partition"]
 READINGS = "partition int, offset bigint, received_at timestamp, id string, timestamp bigint, temperature double"
@@ -37,6 +40,14 @@ def sensor_stream(spark: SparkSession, base: str, max_files_per_trigger: int | N
     return topic_src.of_topic(topic_src.topic_replay_stream(spark, base, max_files_per_trigger=max_files_per_trigger))
 
 
+def with_quarantine(paths: StreamPaths, use: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that sets messages without a reading aside and
+    hands the others to ``use``: partition, offset and the reading."""
+    return runner.idempotent_batch_writer(
+        {"quarantine": lambda b: b.where(F.col("_reading").isNull()).select("partition", "offset", "value")}, paths,
+        also=lambda b, batch_id: use(b.where(F.col("_reading").isNotNull()).select("partition", "offset", "_reading.*"), batch_id))
+
+
 def stored_readings(spark: SparkSession, base: str, job: str, paths: StreamPaths | None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse new messages into the job's ``readings`` and ``quarantine`` tables,
@@ -106,16 +117,38 @@ def topic_group_count_avg_stream(spark: SparkSession, base: str, paths: StreamPa
     return current.read(spark)
 
 
-def best_so_far(readings: DataFrame) -> DataFrame:
-    best = rolling.running_best(_scan(readings, "id", "timestamp", "temperature"), "temperature", [*ARRIVAL_ORDER, "timestamp"])
-    return best.select("partition", "offset", "id", F.col("_best.partition").alias("best_partition"),
-                       F.col("_best.offset").alias("best_offset"), F.col("_best.timestamp").alias("timestamp"),
-                       F.col("_best._v").alias("temperature"))
+def running_results(spark: SparkSession, base: str, paths: StreamPaths, out: str, running: Running,
+                    max_files_per_trigger: int | None, stretch_rows: int) -> DataFrame:
+    """Put new readings in their places among their sensor's stored ones, and return
+    all with their running result as ``out``."""
+    columns = {"partition": "int", "offset": "bigint", "id": "string", "timestamp": "bigint", "temperature": "double"}
+    table = RunningTable(paths.output("running"), columns, ["id"], ARRIVAL_ORDER, running, stretch_rows)
+    records = sensor_stream(spark, base, max_files_per_trigger).withColumn("_reading", topic_src.message_reading(F.col("value")))
+    runner.run_foreach_batch(records, with_quarantine(paths, table.add), paths.checkpoint)
+    return table.read(spark, out)
 
 
 def topic_rolling_max_by_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    return best_so_far(stored_readings(spark, base, "topic_rolling_max_by_stream", paths, max_files_per_trigger))
+                                max_files_per_trigger: int | None = None, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """The warmest reading of its sensor so far for every message, the earlier one of
+    equal ones.  Run again, it reads the new messages and their stretches of the order."""
+    paths = paths or runner.new_paths(spark, "topic_rolling_max_by_stream")
+    warmest = F.struct(F.col("temperature"), (-F.col("offset")).alias("back"), (-F.col("partition")).alias("back_partition"), F.col("timestamp"))
+    kind = "struct<temperature:double,back:bigint,back_partition:int,timestamp:bigint>"
+    best = running_results(spark, base, paths, "best", highest(warmest, kind), max_files_per_trigger, stretch_rows)
+    return best.select("partition", "offset", "id", (-F.col("best.back_partition")).alias("best_partition"),
+                       (-F.col("best.back")).alias("best_offset"), "best.timestamp", "best.temperature")
+
+
+def topic_jump_alert_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                            max_files_per_trigger: int | None = None, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Jumps between consecutive readings of a sensor.  Run again, it reads the new
+    messages and their stretches of the order; a late message corrects the alerts
+    around it."""
+    paths = paths or runner.new_paths(spark, "topic_jump_alert_stream")
+    before = previous("temperature", "double", ARRIVAL_ORDER)
+    pairs = running_results(spark, base, paths, "previous", before, max_files_per_trigger, stretch_rows)
+    return alerts.jumps_between(pairs.withColumnRenamed("temperature", "current"), "id", ["partition", "offset"], JUMP_THRESHOLD)
 
 
 def jumps(readings: DataFrame) -> DataFrame:
@@ -123,11 +156,6 @@ def jumps(readings: DataFrame) -> DataFrame:
     return found.select("partition", "offset", "id", "previous", "current")
 
 
-def topic_jump_alert_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    return jumps(stored_readings(spark, base, "topic_jump_alert_stream", paths, max_files_per_trigger))
-
-
 def topic_spike_filter_stream(spark: SparkSession, base: str, paths: StreamPaths | None = None,
                               max_files_per_trigger: int | None = None, cap: int = 10, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """Tell spikes from clean readings: a spike differs by ``threshold`` or more from
@@ -154,13 +182,10 @@ def topic_measurement_gap_stream(spark: SparkSession, base: str, paths: StreamPa
     times = StoredTable(paths.output("times"), "id string, timestamp bigint", ("id", "timestamp"), runner.TABLE_PARTS)
     records = sensor_stream(spark, base, max_files_per_trigger).withColumn("_reading", topic_src.message_reading(F.col("value")))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        runner.idempotent_batch_writer(
-            {"quarantine": lambda b: b.where(F.col("_reading").isNull()).select("partition", "offset", "value")}, paths)(batch, batch_id)
-        times.merge(batch.where(F.col("_reading").isNotNull()).select("_reading.id", "_reading.timestamp"), batch_id,
-                    lambda known, rows: known.union(rows).distinct())
+    def add(readings: DataFrame, batch_id: int) -> None:
+        times.merge(readings.select("id", "timestamp"), batch_id, lambda known, rows: known.union(rows).distinct())
 
-    runner.run_foreach_batch(records, add, paths.checkpoint)
+    runner.run_foreach_batch(records, with_quarantine(paths, add), paths.checkpoint)
     followed = alerts.next_value(plan_buckets(times.read(spark), ["id"], ["timestamp"]), "timestamp", "gap_end")
     return followed.where(exact(F.col("gap_end")) - exact(F.col("timestamp")) >= least_seconds).select(
         "id", F.col("timestamp").alias("gap_start"), "gap_end")

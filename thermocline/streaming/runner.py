@@ -64,12 +64,14 @@ def run_foreach_batch(stream: DataFrame, func: Callable[[DataFrame, int], None],
 
 
 def idempotent_batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                            paths: StreamPaths, fmt: str = "parquet"
+                            paths: StreamPaths, fmt: str = "parquet",
+                            also: Callable[[DataFrame, int], None] | None = None
                             ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing several outputs per micro-batch.
 
     The batch is persisted once and each output is written to
     ``<output>/batch_id=<n>``; a replayed batch overwrites its own folder.
+    ``also`` gets the persisted batch after that.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -77,6 +79,8 @@ def idempotent_batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]
             for name, make in outputs.items():
                 (make(batch).write.mode("overwrite").format(fmt)
                  .save(f"{paths.output(name)}/{BATCH_ID}={batch_id}"))
+            if also:
+                also(batch, batch_id)
         finally:
             batch.unpersist()
     return write
@@ -108,17 +112,22 @@ class StoredTable:
     so replaying it changes nothing, and a version counts once it is complete, so a
     stop at any point does no harm.  Parts that this object wrote and that no replay
     can need any more are removed.  Choose ``parts`` by the size that the table will
-    have; it can't change later.
+    have; it can't change later.  With ``named_parts`` the only key, a whole number
+    without nulls, names the part, and merging may move rows to new parts.
     """
     path: str
     schema: str
     keys: tuple[str, ...] = ()
     parts: int = 1
+    named_parts: bool = False
     written: list[tuple[int, set[int]]] = field(default_factory=list)
 
     def _folder(self, version: int, part: int | None = None) -> str:
         return f"{self.path}/version={version}" + ("" if part is None else f"/{PART}={part}")
 
+    def known_parts(self, spark: SparkSession, before: int | None = None) -> set[int]:
+        return set(self._newest(spark, before))
+
     def _newest(self, spark: SparkSession, before: int | None) -> dict[int, int]:
         """The version of each part that is there."""
         found = _matching(spark, f"{self.path}/version=*/{{{COMPLETE},{PART}=*}}")
@@ -137,44 +146,55 @@ class StoredTable:
         folders = [self._folder(version, part) for part, version in self._newest(spark, before).items() if parts is None or part in parts]
         return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
 
-    def _part(self) -> Column:
+    @property
+    def is_cut(self) -> bool:
+        return self.parts > 1 or self.named_parts
+
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        if self.named_parts:
+            return F.col(self.keys[0])
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int") if self.parts > 1 else F.lit(0)
 
     def parts_of(self, rows: DataFrame) -> set[int]:
-        return {part for part, in rows.select(self._part()).distinct().collect()} if self.parts > 1 else {0}
+        return {part for part, in rows.select(self.part()).distinct().collect()} if self.is_cut else {0}
 
-    def _write(self, rows: DataFrame, version: int, parts: set[int]) -> None:
-        spark, parted = rows.sparkSession, rows.withColumn(PART, self._part())
-        (parted.repartition(PART) if self.parts > 1 else parted).write.mode("overwrite").partitionBy(PART).parquet(self._folder(version))
+    def _write(self, rows: DataFrame, version: int, parts: set[int]) -> set[int]:
+        """Write a version of ``parts``, and return these and any new ones."""
+        spark, parted = rows.sparkSession, rows.withColumn(PART, self.part())
+        (parted.repartition(PART) if self.is_cut else parted).write.mode("overwrite").partitionBy(PART).parquet(self._folder(version))
         # a part that has become empty takes the place of its older versions too
         filled = {int(name.split("=")[1]) for *_, name in _matching(spark, f"{self._folder(version)}/{PART}=*")}
         for mark in [*(f"{PART}={part}/{COMPLETE}" for part in parts - filled), COMPLETE]:
             path = spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder(version)}/{mark}")
             path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
+        return parts | filled
 
     def start_with(self, rows: DataFrame) -> None:
         """Contents before the first micro-batch, unless there are some already."""
         if not self._newest(rows.sparkSession, None):
             self._write(rows, -1, set())
 
-    def merge(self, rows: DataFrame, batch_id: int, how: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write ``how(rows so far, rows)`` for the parts that ``rows`` belong to."""
+    def merge(self, rows: DataFrame, batch_id: int, how: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
+        """Write ``how(rows so far, rows)`` for the parts that ``rows`` belong to, and
+        return these."""
         spark = rows.sparkSession
-        if self.parts > 1:
+        if self.is_cut:
             rows = rows.persist()
         try:
             touched = self.parts_of(rows)
-            self._write(how(self.read(spark, batch_id, touched), rows), batch_id, touched)
+            touched = self._write(how(self.read(spark, batch_id, touched), rows), batch_id, touched)
         finally:
-            if self.parts > 1:
+            if self.is_cut:
                 rows.unpersist()
-        self.written.append((batch_id, touched))
+        self.written.append((batch_id, set(touched)))
         for version, parts in self.written:
             for part in [p for p in parts if any(version < later < batch_id and p in newer for later, newer in self.written)]:
                 parts.remove(part)
                 folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder(version, part))
                 folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
         self.written = [(version, parts) for version, parts in self.written if parts]
+        return touched
 
 
 def _matching(spark: SparkSession, pattern: str) -> list[list[str]]:
