@@ -48,17 +48,50 @@ def test_scores_follow_from_the_counts_and_not_from_the_size_of_the_head(spark,
     found = []
     for size in (0, 30, 1 << 17):
         monkeypatch.setattr(language_model, "HEAD_WORDS", size)
-        found.append({r.doc_id: r.score for r in score_documents(documents(spark, texts), held).collect()})
+        found.append({r.doc_id: r.score for r in score_documents(documents(spark, texts), held, bits_per_entry=60).collect()})
     for other in found[1:]:
         assert all(math.isclose(score, other[doc], rel_tol=0.01) for doc, score in found[0].items())
-    counts = Counter(w for t in texts[:59] for w in t.split())
-    once = sum(n == 1 for n in counts.values())
-    quantised = {w: language_model.LEVEL_BASE ** (math.floor(math.log(n) / math.log(language_model.LEVEL_BASE) + 1e-9) + 0.5) for w, n in counts.items()}
-    total = counts.total() + 1 + 60
-    known = (counts.total() - once / 2) / total / sum(quantised.values())
+    want = plain_scores(texts[:59], texts[:59])
     for doc in range(59):
-        want = sum(math.log10(quantised[w] * known) for w in texts[doc].split()) + math.log10(60 / total)
-        assert math.isclose(found[0][doc], want, rel_tol=1e-6)
+        assert math.isclose(found[0][doc], want[doc], rel_tol=1e-6)
+
+
+def plain_scores(learnt, texts):
+    """Scores of texts of known words, from exact counts of their n-grams."""
+    base = language_model.LEVEL_BASE
+    corpus, tokens = ([[*t.split(), None] for t in part] for part in (learnt, texts))
+    counts = [Counter(tuple(ts[k:k + n]) for ts in corpus for k in range(len(ts) - n + 1)) for n in (1, 2, 3)]
+    quantised = [{gram: base ** (math.floor(math.log(n) / math.log(base) + 1e-9) + 0.5) for gram, n in found.items()} for found in counts]
+    known = [1 - (sum(n == 1 for n in found.values()) + 1) / (found.total() + 2) for found in counts]
+    once = sum(n == 1 for n in counts[0].values())
+    total, ends = counts[0].total() + 2, len(learnt)
+    share = (counts[0].total() - ends - once / 2) / total / sum(q for gram, q in quantised[0].items() if gram != (None,))
+
+    def likely(gram):
+        if len(gram) == 1:
+            return (ends + 1) / total if gram == (None,) else quantised[0][gram] * share
+        shorter, context = likely(gram[1:]), quantised[len(gram) - 2].get(gram[:-1])
+        if not context:
+            return shorter
+        trust = known[len(gram) - 1] * context / (context + 1)
+        return trust * quantised[len(gram) - 1].get(gram, 0) / context + (1 - trust) * shorter
+
+    return [sum(math.log10(likely(tuple(ts[max(0, k - 2):k + 1]))) for k in range(len(ts))) for ts in tokens]
+
+
+def test_order_of_words_counts_in_any_number_of_blocks_and_shards(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [sentence(rng, rng.randint(1, 200)) for _ in range(60)]
+    shuffled = texts[3].split()
+    rng.shuffle(shuffled)
+    texts += [texts[3], " ".join(shuffled)]
+    want, held = plain_scores(texts[:60], texts), F.col("doc_id") >= 60
+    for block, shard in ((1 << 20, 1 << 20), (3000, 7000)):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block)
+        monkeypatch.setattr(language_model, "SHARD_BYTES", shard)
+        found = {r.doc_id: r.score for r in score_documents(documents(spark, texts), held, bits_per_entry=60).collect()}
+        assert all(math.isclose(found[doc], want[doc], rel_tol=1e-6) for doc in range(62))
+    assert found[60] > found[61] + 50
 
 
 def test_nothing_to_learn_from_and_empty_tables(spark):
