@@ -53,3 +53,10 @@ def test_few_merges():
     window, values = SlidingWindow(1000, longest), random.Random(1).choices(range(10**6), k=20_000)
     assert [window.add(v) for v in values] == [max(values[max(0, k - 999):k + 1]) for k in range(len(values))]
     assert merges <= 3 * len(values)
+
+
+def test_partitions_grow_with_the_buckets(table):
+    rows, df = table
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = plan_buckets(df, ["k"], ["seq"], rows_per_bucket=max(1, len(rows) // (3 * usual)))
+    assert b.df.rdd.getNumPartitions() >= min(3 * usual, b.spec.buckets) > usual

@@ -31,6 +31,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermocline.session import spread
+
 BUCKET = "_bucket"
 # Rows per order-range bucket.  A bucket is the largest unit one task handles
 # in a scan, so it bounds per-task memory and time whatever the key skew.
@@ -49,6 +51,10 @@ class BucketSpec:
     widths: tuple[int, ...] = (0,)
     ranges: int = 1
 
+    @property
+    def buckets(self) -> int:
+        return len(self.lows) * self.ranges
+
     def column(self, order_col: str) -> Column:
         """Bucket number, growing with the order column."""
         if not self.bounds:
@@ -131,9 +137,12 @@ class Bucketed:
 
 def bucketize(df: DataFrame, keys: list[str], order: list[str],
               spec: BucketSpec) -> Bucketed:
-    """Assign buckets on the first order column and partition by (keys, bucket)."""
+    """Assign buckets on the first order column and partition by (keys, bucket).
+
+    There are at least as many partitions as buckets, so a task sorts about one
+    bucket's rows however many there are in all."""
     with_bucket = df.withColumn(BUCKET, spec.column(order[0]))
-    return Bucketed(with_bucket.repartition(*keys, BUCKET), keys, order, spec)
+    return Bucketed(spread(with_bucket, spec.buckets, *keys, BUCKET), keys, order, spec)
 
 
 def plan_buckets(df: DataFrame, keys: list[str], order: list[str],
